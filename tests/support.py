@@ -1,13 +1,15 @@
-"""Helpers for comparing Spark's results with DuckDB's and for building small inputs."""
+"""Helpers for comparing Spark's results with DuckDB's, and for looking at sessions and files."""
 
 import math
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.sources.tables import TABLE_SCHEMAS
+from trendlens.sql_definitions import with_common_tables
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -18,6 +20,24 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the common tables of the SQL definitions."""
+    return duck(data_dir).sql(with_common_tables(statement)).fetchall()
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of its own, so that the settings reach no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def plain(value):
     """A value of either engine as nested tuples of plain Python values."""
     if isinstance(value, dict):

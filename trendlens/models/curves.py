@@ -53,7 +53,7 @@ def cluster_view_curves(
         F.expr("count(*) AS videos"), *(F.expr(f"avg({name}) AS {name}") for name in SHARES)
     )
     cells = store(assembler.transform(cells).select("features", "videos"), "curve-cells")
-    if cells.isEmpty():
+    if cells.limit(2).count() < 2:
         return curves.selectExpr("*", "0L AS cluster")
 
     attempts = [KMeans(k=clusters, weightCol="videos", seed=seed) for seed in range(restarts)]

@@ -1,9 +1,10 @@
 """Topics finer than the categories, found in the videos' text, and their share of the chart."""
 
+import math
+
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ def video_topics(
 ) -> DataFrame:
     """Each video's `topic`, a number from 0, and the `top_terms` that describe that topic.
 
-    Videos are clustered by k-means on the unit TF-IDF vectors of their latest title, tags and
-    description. The model is `vocabulary_size` numbers per topic, whatever the number of videos.
+    Videos are clustered by spherical k-means on the TF-IDF vectors of their latest title, tags and
+    description; one without any telling word has no topic. The model is `vocabulary_size` numbers
+    per topic, whatever the number of videos.
     """
     texts = ["title", "tags", "description"]
     latest = first_per_group(
@@ -40,30 +42,48 @@ def video_topics(
 
     vocabulary = _telling_words(videos, vocabulary_size)
     if not vocabulary:
-        return videos.selectExpr("video_id", "0L AS topic", "'' AS top_terms")
-    model = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=topics, maxIter=10, seed=0),
-        ]
-    ).fit(videos)
+        return videos.selectExpr("video_id", "bigint(NULL) AS topic", "string(NULL) AS top_terms")
+    vectors = store(_tf_idf(videos, vocabulary), "video-vectors")
+    centres, assigned = _cluster(vectors, topics)
+    names = np.array(list(vocabulary))
     descriptions = [
-        " ".join(vocabulary[index] for index in np.argsort(-centre)[:top_terms] if centre[index] > 0)
-        for centre in model.stages[-1].clusterCenters()
+        " ".join(names[np.argsort(-centre)[: min(top_terms, np.count_nonzero(centre))]])
+        for centre in centres
     ]
-    topic = F.col("prediction")
-    return model.transform(videos).select(
-        "video_id", topic.cast("long").alias("topic"), F.lit(descriptions)[topic].alias("top_terms")
-    )
+    described = assigned.withColumn("top_terms", F.lit(descriptions)[F.col("topic")])
+    return videos.select("video_id").join(described, "video_id", "left")
 
 
-def _telling_words(videos: DataFrame, limit: int) -> list[str]:
-    most = max(_MAX_SHARE_PER_WORD * videos.count(), 10 * _MIN_VIDEOS_PER_WORD)
+def _telling_words(videos: DataFrame, limit: int) -> dict[str, float]:
+    """The commonest words that tell videos apart, each with its inverse document frequency."""
+    all_videos = videos.count()
+    most = max(_MAX_SHARE_PER_WORD * all_videos, 10 * _MIN_VIDEOS_PER_WORD)
     counts = videos.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
     telling = counts.where(f"count BETWEEN {_MIN_VIDEOS_PER_WORD} AND {most}")
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(limit)]
+    commonest = telling.orderBy(F.desc("count"), "word").take(limit)
+    return {word: math.log((all_videos + 1) / count) for word, count in commonest}
+
+
+def _tf_idf(videos: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
+    """The vectors of the videos that have any word of the vocabulary."""
+    counting = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts")
+    weighting = ElementwiseProduct(
+        scalingVec=list(vocabulary.values()), inputCol="counts", outputCol="features"
+    )
+    counted = counting.transform(videos).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
+    return weighting.transform(counted).select("video_id", "features")
+
+
+def _cluster(vectors: DataFrame, topics: int) -> tuple[list[np.ndarray], DataFrame]:
+    """The centres of the topics, and each video's topic."""
+    # k-means fails on vectors that all point the same way.
+    directions = Normalizer(inputCol="features", outputCol="direction").transform(vectors)
+    first = directions.select("direction", F.xxhash64("direction").alias("hash")).first()
+    if directions.where(F.xxhash64("direction") != first.hash).isEmpty():
+        return [first.direction.toArray()], vectors.selectExpr("video_id", "0L AS topic")
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=10, seed=0).fit(vectors)
+    assigned = model.transform(vectors).selectExpr("video_id", "bigint(prediction) AS topic")
+    return model.clusterCenters(), assigned
 
 
 def topic_shares(

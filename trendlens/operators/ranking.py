@@ -34,7 +34,7 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     Sorting is fastest with the most selective key first.
     """
     if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        return rank_all(rows, keys, order).where(f"position <= {k}")
+        return rank_all(rows, keys, order).where(f"position <= {k}").drop("group_size")
     numbered = _keep_first(rows, keys, order, k)
     return numbered.withColumn("position", F.expr("bigint(_number)")).drop("_number")
 

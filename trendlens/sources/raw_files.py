@@ -11,9 +11,9 @@ _PLAIN_FILE_NAME = r"\A[^._/:][^/:]*\z"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, without the escapes of its URI."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+def source_file_name(uri: str = "_metadata.file_path") -> Column:
+    """The plain file name in a column of URIs; by default, of the file a row was read from."""
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
 
 
 def watch_options(files_per_batch: int | None = None) -> dict[str, str]:

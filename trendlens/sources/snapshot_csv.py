@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trendlens.sources.large_csv import join_lines, read_lines
 from trendlens.sources.raw_files import source_file_name, watch_options
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
 
@@ -27,37 +28,52 @@ EXPORT_HEADER = (
     "description",
 )
 
-# Quotes are escaped by doubling, so a backslash is plain text. With enforceSchema off, a file
-# whose header disagrees with the schema is an error instead of having its columns mixed up.
+# A larger file is worth the shuffles that it takes to share it among tasks.
+LARGE_FILE_BYTES = 1024**3
+
+# Quotes are escaped by doubling, so a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"'}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "enforceSchema": "false"}
+_FILE_OPTIONS = {
+    **_DIALECT,
+    "header": "true",
+    "multiLine": "true",
+    # A file whose header disagrees with the schema is an error, not a mix-up of columns.
+    "enforceSchema": "false",
+}
 
 # One record without its line end: quoted stretches, and anything but a line end between them.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files at `path`, taken from the first line of one of them."""
-    first = spark.read.text(path).where("_metadata.file_block_start = 0").first()
-    return next(csv.reader([first.value])) if first else list(EXPORT_HEADER)
-
-
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """Every column of the CSV files at `path` as text, after `file_name`.
 
-    Empty and missing fields are null; surplus fields and blank lines are ignored.
+    Empty and missing fields are null; surplus fields and blank lines are ignored. The files have
+    to agree in their header. Each is read by one task, unless it exceeds `large_file_bytes`.
+
+    Values are unchanged, with one exception that Spark's reader offers no way around while it
+    detects line ends: in a small file whose records end in CRLF, a CRLF inside quotes becomes LF.
     """
-    header = read_header(spark, path)
-    records = spark.read.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(path)
-    return records.select(source_file_name().alias("file_name"), "*")
+    lines = read_lines(spark, path)
+    first_line = lines.where("_metadata.file_block_start = 0").first()
+    header = next(csv.reader([first_line.value])) if first_line else EXPORT_HEADER
+    is_large = F.col("_metadata.file_size") > large_file_bytes
 
+    whole_files = spark.read.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(path)
+    records = whole_files.where(~is_large).select(source_file_name().alias("file_name"), "*")
+    if lines.where(is_large).isEmpty():
+        return records
+    joined = join_lines(lines.where(is_large)).withColumn("file", source_file_name("file"))
+    return records.union(_parse_records(joined, header))
 
-def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name` and the ten raw snapshot columns, picked by their header names.
 
-    The files may have any further columns, in any order, but have to agree with each other.
-    """
-    records = read_csv_records(spark, path)
+def read_snapshot_csv(
+    spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """`file_name` and the ten raw snapshot columns, picked by name from among any others."""
+    records = read_csv_records(spark, path, large_file_bytes)
     _require_snapshot_columns(records.columns, path)
     return records.selectExpr("file_name", *SNAPSHOT_COLUMNS)
 
@@ -82,21 +98,21 @@ def parse_snapshot_csv(files: DataFrame, header: Sequence[str] = EXPORT_HEADER)
     """
     _require_snapshot_columns(header, "the table of files")
     others = [column for column in files.columns if column != "content"]
-    records = files.select(
-        *others,
-        F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("index", "record"),
-    )
+    pieces = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    records = files.select(*others, pieces).selectExpr(*others, "pos = 0 AS is_header", "col AS record")
+    return _parse_records(records, header).selectExpr(*others, *SNAPSHOT_COLUMNS)
+
+
+def _parse_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Replace `record` by its fields, and drop each row that `is_header` after checking it."""
+    fields = F.from_csv("record", _text_schema(header).toDDL(), _DIALECT)
     is_data = (
-        F.when(F.col("index") > 0, True)
-        .when(F.col("record") == ",".join(header), False)
+        F.when(~F.col("is_header"), True)
+        .when(fields == F.struct(*map(F.lit, header)), False)
         .otherwise(F.raise_error(F.concat(F.lit("unexpected CSV header: "), "record")))
     )
-    fields = F.from_csv("record", _text_schema(header).toDDL(), _DIALECT)
-    return (
-        records.where(is_data)
-        .select(*others, F.inline(F.array(fields)))
-        .selectExpr(*others, *SNAPSHOT_COLUMNS)
-    )
+    parsed = records.where(is_data).select("*", F.inline(F.array(fields)))
+    return parsed.drop(records["is_header"], records["record"])
 
 
 def _text_schema(header: Sequence[str]) -> StructType:
