@@ -3,6 +3,7 @@
 Values come from small pools, so that nearly every tie-breaker decides something.
 """
 
+import json
 import random
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta, timezone
@@ -10,8 +11,9 @@ from pathlib import Path
 
 from tests.tables import category_json, csv_text, day, snapshot, write_tables
 
-# The last two sort differently by code point than by UTF-16 unit.
-TEXTS = ["", " ", "a", "A", "a ", 'say "hi", ok', "two\nlines", "end\\", "é", "é", "～", "🌵"]
+TEXTS = ["", " ", "a", "A", "a ", 'say "hi", ok', "two\nlines", "end\\"]
+# Two forms of one letter, and two signs that sort differently by code point than by UTF-16 unit.
+TEXTS += ["é", "e\N{COMBINING ACUTE ACCENT}", "～", "🌵"]
 TAGS = ["", " pop", "pop", "Pop", "[no tags]", "～", "🌵", *(f"t{n}" for n in range(24))]
 CATEGORY_IDS = ["1", "1", "1", "2", "10", "01", " 1", "99", ""]
 BAD_DATES = ["", "pending", "24.30.02", "2024-03-18", "24.5.03", "24.18.03 ", "24.18.03\n"]
@@ -36,7 +38,9 @@ def awkward_snapshots(rng: random.Random, videos: int) -> list[dict]:
     return rows
 
 
-def _life_of(video_id: str, rng: random.Random, theme: list[str], channels: list[str]) -> list[dict]:
+def _life_of(
+    video_id: str, rng: random.Random, theme: list[str], channels: list[str]
+) -> list[dict]:
     def tag_text() -> str:
         first, *others = rng.sample(theme, rng.choice([1, 9, 10, 11])) + rng.choices(TAGS, k=1)
         return "|".join([first, *(f'"{tag}"' for tag in others)])
@@ -87,10 +91,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     for number, market in enumerate(["xa", "xa", "xb", "xc", "xd"], start=1):
         end = "\r\n" if number % 2 else "\n"
         tail = ["short,24.18.03", f"long,24.19.03{',x' * 14}{end}", end][number % 3]
-        exports[f"{market}_videos_{number}.csv"] = csv_text(awkward_snapshots(rng, 15), end=end) + tail
+        records = csv_text(awkward_snapshots(rng, 15), end=end)
+        exports[f"{market}_videos_{number}.csv"] = records + tail
+    escaped = {"snippet": {"title": "é\n"}, "id": "2"}
     documents = {
         "xa": category_json(),
-        "xb": '{"items": [{"id": "1", "extra": [1]}, {"snippet": {"title": "\\u00e9\\n"}, "id": "2"}]}',
+        "xb": json.dumps({"items": [{"id": "1", "extra": [1]}, escaped]}),
         "xc": category_json()[:-20],
         "xe": "<p>Try again later</p>",
         "xf": '{"items": []}',

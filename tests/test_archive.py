@@ -32,7 +32,8 @@ def test_loading_partitions_by_day_and_quarantines_raw_text(spark, tmp_path):
     stored = TypedSnapshots(spark, str(tmp_path))
     for _ in range(2):
         stored.load(raw_frame(spark, rows))
-        assert rows_of(stored.accepted.read(), "trending_date", "views") == [(day(0), 5), (day(1), 6)]
+        accepted = rows_of(stored.accepted.read(), "trending_date", "views")
+        assert accepted == [(day(0), 5), (day(1), 6)]
         assert rows_of(stored.quarantine.read(), "reject_reason", "views") == [
             ("bad_counter", "12K"),
             ("bad_date", None),
@@ -51,10 +52,12 @@ def test_a_merge_rewrites_only_its_weeks_and_survives_a_stop(spark, tmp_path):
     archive = KeyedArchive(spark, str(tmp_path))
     archive.load(typed_frame(spark, [snapshot("a", n, 10, title="old") for n in (0, 7, 8)]))
     loaded, files = rows_of(archive.read()), files_in(tmp_path)
-    feed = feed_frame(spark, [delivery(1, 9, "a", 7, 5), delivery(2, 8, "a", 7, 99), delivery(3, 0, "b", 8)])
+    deliveries = [delivery(1, 9, "a", 7, 5), delivery(2, 8, "a", 7, 99), delivery(3, 0, "b", 8)]
+    feed = feed_frame(spark, deliveries)
+    failing = feed.drop("title").selectExpr("*", "string(raise_error('power cut')) AS title")
 
     with pytest.raises(Exception, match="power cut"):
-        archive.merge(feed.drop("title").selectExpr("*", "string(raise_error('power cut')) AS title"))
+        archive.merge(failing)
     assert rows_of(archive.read()) == loaded
 
     archive.merge(feed)
@@ -77,7 +80,8 @@ def test_merges_can_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
 
 def test_a_refresh_rewrites_only_its_weeks(spark, tmp_path):
     stored = WeeklyTotals(spark, str(tmp_path))
-    stored.load(typed_frame(spark, [snapshot("a", 0, 10), snapshot("a", 1, 15), snapshot("a", 7, 20)]))
+    archived = [snapshot("a", 0, 10), snapshot("a", 1, 15), snapshot("a", 7, 20)]
+    stored.load(typed_frame(spark, archived))
     files = files_in(tmp_path)
     feed = feed_frame(spark, [delivery(1, 0, "a", 8, 27), *[delivery(2, 0, "b", 8, 1)] * 2])
     for _ in range(2):

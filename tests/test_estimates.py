@@ -33,7 +33,8 @@ def test_summaries_can_be_added_in_overlapping_parts(spark, awkward_dir, tmp_pat
     summaries = estimates.ReachSummaries(spark, str(tmp_path))
     summaries.add(snapshots.where("video_id <= 'hot'"))
     summaries.add(snapshots.where("video_id >= 'hot'"))
-    assert rows_of(summaries.estimate()) == rows_of(estimates.run_distinct_reach(spark, awkward_dir))
+    at_once = estimates.run_distinct_reach(spark, awkward_dir)
+    assert rows_of(summaries.estimate()) == rows_of(at_once)
 
 
 def test_view_quantiles(spark, data_dir):
@@ -88,7 +89,8 @@ def test_heavy_tags_among_far_more_tags_than_the_sketch_tracks(spark):
 def assert_overlaps(reported, vocabularies):
     expected = {}
     for a, b in combinations(sorted(vocabularies), 2):
-        either, both = len(vocabularies[a] | vocabularies[b]), len(vocabularies[a] & vocabularies[b])
+        either = len(vocabularies[a] | vocabularies[b])
+        both = len(vocabularies[a] & vocabularies[b])
         expected[a, b] = pytest.approx((either, both), abs=max(0.05 * either, 2))
     assert {row[:2]: row[2:] for row in reported} == expected
     assert all(0 <= shared <= either for *_, either, shared in reported)
@@ -97,8 +99,8 @@ def assert_overlaps(reported, vocabularies):
 def test_category_tag_overlap(spark, data_dir):
     truth = exact(
         data_dir,
-        """SELECT category_id, list(DISTINCT tag) FROM tag_pieces JOIN categories USING (category_id)
-           GROUP BY ALL""",
+        """SELECT category_id, list(DISTINCT tag)
+           FROM tag_pieces JOIN categories USING (category_id) GROUP BY ALL""",
     )
     reported = rows_of(estimates.run_category_tag_overlap(spark, data_dir))
     assert_overlaps(reported, {category: set(tags) for category, tags in truth})

@@ -14,6 +14,7 @@ from trendlens.functions.ordering import asc, desc, sort_columns, sortable
 from trendlens.functions.parsing import parse_counter, parse_date
 from trendlens.functions.ratings import like_ratio, wilson_lower_bound
 from trendlens.functions.tags import split_tags
+from trendlens.sources.snapshots import COUNTERS, type_archive, type_snapshots
 
 
 def apply(spark, expression, values):
@@ -32,6 +33,16 @@ def test_anything_else_is_no_date(spark):
     assert apply(spark, parse_date("x"), texts) == [None] * len(texts)
 
 
+def test_looking_dates_up_is_the_same_as_parsing_them(spark):
+    two_digits = "format_string('%02d.%02d.%02d', id DIV 462, id DIV 14 % 33, id % 14)"
+    texts = spark.range(46_200).selectExpr(f"{two_digits} AS trending_date")
+    texts = texts.union(frame(spark, "trending_date", zip([*BAD_DATES, None])))
+    raw = texts.selectExpr("*", "trending_date AS text", *(f"'1' AS {name}" for name in COUNTERS))
+    looked_up = dict(type_archive(raw).select("text", "trending_date").collect())
+    assert looked_up == dict(type_snapshots(raw).select("text", "trending_date").collect())
+    assert len(set(looked_up.values()) - {None}) == 36_525
+
+
 def test_counters_are_signed_64_bit_integers(spark):
     readings = {" 12 ": 12, "0012": 12, "+7": 7, "-1": -1, str(2**63 - 1): 2**63 - 1}
     readings |= dict.fromkeys([*BAD_COUNTERS, str(2**63), "+", "1 2", "12\n", "12L", None])

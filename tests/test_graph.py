@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import rows_of
 from tests.tables import frame
+from trendlens.operators import graph
 from trendlens.operators.graph import connected_components, page_rank, propagate_labels
 
 
@@ -16,7 +17,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert rows_of(connected_components(frame(spark, "a b", links))) == expected
 
 
-def test_page_rank_of_a_weighted_path(spark):
+@pytest.fixture(params=[0, graph.MAX_BROADCAST_NODES], ids=["shuffled", "broadcast"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", request.param)
+
+
+def test_page_rank_of_a_weighted_path(spark, either_join):
     links = frame(spark, "a b weight", [(1, 2, 3), (2, 3, 1)])
     left = middle = right = 1 / 3
     for _ in range(7):
@@ -30,7 +36,7 @@ def test_page_rank_of_a_weighted_path(spark):
     ]
 
 
-def test_labels_stay_within_dense_groups(spark):
+def test_labels_stay_within_dense_groups(spark, either_join):
     triangles = [(1, 2, 5), (2, 3, 5), (1, 3, 5), (4, 5, 5), (5, 6, 5), (4, 6, 5)]
     links = frame(spark, "a b weight", [*triangles, (3, 4, 1), (7, 8, 2)])
     labels = dict(rows_of(propagate_labels(links, iterations=3)))

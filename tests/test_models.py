@@ -13,6 +13,7 @@ from tests.support import exact, rows_of
 from tests.tables import snapshot, typed_frame, write_tables
 from trendlens.models import category, curves, forecast, longevity, recommendations, topics
 from trendlens.registry import find_jobs
+from trendlens.sources.snapshots import COUNTERS
 from trendlens.sources.tables import read_categories, read_snapshots
 
 FIRST_ROWS = """
@@ -61,7 +62,8 @@ def test_forecasts_beat_unchanged_views(spark, data_dir):
         data_dir,
         """WITH days AS (SELECT * FROM daily_views WHERE views > 0)
            SELECT today.*, tomorrow.views FROM days AS today LEFT JOIN days AS tomorrow
-             ON today.video_id = tomorrow.video_id AND today.trending_date + 1 = tomorrow.trending_date
+             ON today.video_id = tomorrow.video_id
+             AND today.trending_date + 1 = tomorrow.trending_date
            WHERE (SELECT max(trending_date) FROM days) - today.trending_date < 28""",
     )
     forecasts = rows_of(forecast.run_forecast_next_day_views(spark, data_dir))
@@ -107,7 +109,7 @@ def test_the_chance_of_lasting_ignores_later_days(spark, sample_dir):
     snapshots = read_snapshots(spark, sample_dir)
     honest = longevity.predict_long_trending(snapshots)
     debut = "min(trending_date) OVER (PARTITION BY video_id)"
-    hidden = {name: F.expr(f"IF(trending_date = {debut}, {name}, NULL)") for name in ("views", "likes")}
+    hidden = {name: F.expr(f"IF(trending_date = {debut}, {name}, NULL)") for name in COUNTERS}
     blind = longevity.predict_long_trending(snapshots.withColumns(hidden))
     columns = ("video_id", "probability")
     assert dict(rows_of(blind, *columns)) == pytest.approx(dict(rows_of(honest, *columns)))
@@ -127,7 +129,8 @@ def test_curves_form_four_tight_clusters(spark, data_dir):
         for video, v in weeks
         if v == sorted(v) and v[6] > v[0]
     )
-    points, labels = np.array([row[1:6] for row in clustered]), np.array([row[6] for row in clustered])
+    points = np.array([row[1:6] for row in clustered])
+    labels = np.array([row[6] for row in clustered])
     assert set(labels) <= {0, 1, 2, 3}
     if len(points) >= 100:
         assert len(set(labels)) == 4
@@ -200,6 +203,7 @@ def test_topics_refine_the_categories_that_they_never_saw(spark, large_dir):
 @pytest.mark.parametrize("job", [job for job in find_jobs() if job.startswith("models.")])
 @pytest.mark.parametrize("days", [0, 1, 70])
 def test_models_run_on_next_to_nothing(spark, tmp_path, job, days):
-    rows = [snapshot("a", n, 100 + n, channel_title="c", category_id="1", tags="t") for n in range(days)]
+    texts = {"channel_title": "c", "category_id": "1", "tags": "t"}
+    rows = [snapshot(video, n, 100 + n, **texts) for video in "axy" for n in range(days)]
     rows += [snapshot("b", n) for n in range(40, days)]
     find_jobs()[job](spark, write_tables(tmp_path, rows)).collect()

@@ -26,7 +26,7 @@ def lines_of(report: catalog.Report, output_dir) -> list[dict]:
 def command(spark, tmp_path):
     (tmp_path / "videos.csv").write_text(csv_text(ROWS, end="\r\n"), encoding="utf-8", newline="")
     (tmp_path / "categories.json").write_text(category_json())
-    inputs = ["--snapshots", f"{tmp_path}/videos.csv", "--categories", f"{tmp_path}/categories.json"]
+    inputs = [f"--snapshots={tmp_path}/videos.csv", f"--categories={tmp_path}/categories.json"]
     return ["reports", *inputs, "--output", f"{tmp_path}/out"]
 
 

@@ -36,7 +36,8 @@ def categories(spark):
 
 def test_longest_trending_shows_the_latest_reading_not_the_highest(snapshots):
     report = reports.longest_trending(snapshots, limit=3)
-    assert rows_of(report, "position", "video_id", "title", "latest_views", "trending_days.views") == [
+    columns = ("position", "video_id", "title", "latest_views", "trending_days.views")
+    assert rows_of(report, *columns) == [
         (1, "A", "A2", 400, (100, 250, 400)),
         (2, "B", "B1", 200_000, (100_000, 300_000, 200_000)),
         (3, "C", "C1", 400_000, (150_000, 400_000)),
@@ -93,7 +94,8 @@ def test_ratio_needs_more_than_100000_views_but_no_dislikes(snapshots, categorie
 
 @pytest.mark.parametrize("report", REPORTS[:5], ids=lambda report: report.name)
 def test_pages_hold_the_same_report(spark, awkward_dir, report):
-    whole = {row[:-1]: row[-1] for row in rows_of(report.compute(archive_inputs(spark, awkward_dir)))}
+    unpaged = rows_of(report.compute(archive_inputs(spark, awkward_dir)))
+    whole = {row[:-1]: row[-1] for row in unpaged}
     pages = report.compute(archive_inputs(spark, awkward_dir, page_size=3)).collect()
     joined = defaultdict(tuple)
     for *entry, items, _page in map(plain, sorted(pages, key=lambda row: row.page)):

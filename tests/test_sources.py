@@ -22,8 +22,9 @@ from trendlens.sources.snapshot_csv import (
 )
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
 
-HARD_TEXTS = [*TEXTS, '"', '""', '\\"', '",', ',"', "\n", "\n\n#x\n", "#x", "\t", "null", "x" * 20_000]
-HARD_TEXTS += ["NaN", "\\N", " ", "\x00", ",".join(EXPORT_HEADER)]
+BOM = "\N{BYTE ORDER MARK}"
+HARD_TEXTS = [*TEXTS, '"', '""', '\\"', '",', ',"', "\n", "\n\n#x\n", "#x", "\t", "x" * 20_000]
+HARD_TEXTS += ["null", "NaN", "\\N", "\N{LINE SEPARATOR}", "\x00", ",".join(EXPORT_HEADER)]
 HARD_ROWS = [dict.fromkeys(SNAPSHOT_COLUMNS, text) for text in HARD_TEXTS]
 
 
@@ -96,7 +97,7 @@ def test_records_that_span_many_blocks_of_a_large_file(spark, tmp_path):
 def test_columns_go_by_header_name(spark, tmp_path):
     rows = [snapshot("v", 0, 5, title="t", description="d")]
     header = [*reversed(SNAPSHOT_COLUMNS), "other.column", "one more"]
-    write(tmp_path, {"a.csv": "﻿" + csv_text(rows, header, "\r\n")})
+    write(tmp_path, {"a.csv": BOM + csv_text(rows, header, "\r\n")})
     assert rows_of(read_snapshot_csv(spark, f"{tmp_path}/a.csv")) == as_read("a.csv", rows)
 
 
@@ -119,7 +120,7 @@ def test_only_whole_documents_are_readable(spark, tmp_path, caplog):
     good = category_json({"1": "Songs"})
     documents = {
         "good": good,
-        "marked": "﻿" + good,
+        "marked": BOM + good,
         "bare": '{"items": [{"id": "7"}]}',
         "none": "{}",
         "cut": good[:-1],
@@ -148,6 +149,8 @@ def test_files_are_restored_byte_for_byte(spark, tmp_path):
         restore_files(frame(spark, "file_name content", files.items()), str(tmp_path / "in box"))
     restored = {path.name: path.read_bytes().decode() for path in (tmp_path / "in box").iterdir()}
     assert restored == files
+    with pytest.raises(Exception, match="exists with other content"):
+        restore_files(frame(spark, "file_name content", [("empty", "x")]), str(tmp_path / "in box"))
 
 
 def test_file_names_cannot_leave_the_folder(spark, tmp_path):

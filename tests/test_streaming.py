@@ -112,7 +112,7 @@ def test_each_export_is_loaded_once_across_restarts(spark, tmp_path, inbox):
         (inbox / name).write_text(text)
         main(command)
     job = intake.CsvIngest(spark, f"{tmp_path}/job")
-    assert rows_of(job.read(), "file_name", "views") == [("xa_videos_1.csv", 1), ("xa_videos_2.csv", 1)]
+    assert rows_of(job.read(), "file_name", "views") == [(f"xa_videos_{n}.csv", 1) for n in (1, 2)]
     assert rows_of(job.quarantine.read(), "trending_date") == [("pending",)] * 2
 
 

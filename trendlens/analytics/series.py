@@ -89,9 +89,8 @@ def view_spikes(
     """The days on which a video gained more than `factor` times its own recent median gain."""
     days_before = steps.video_timeline().rangeBetween(-lookback_days, -1)
     # The mean of the two middle gains, which for an odd count are the same one.
-    median = (
-        "(double(get(recent, int((size(recent) - 1) / 2))) + get(recent, int(size(recent) / 2))) / 2"
-    )
+    low, high = "get(recent, int((size(recent) - 1) / 2))", "get(recent, int(size(recent) / 2))"
+    median = f"(double({low}) + {high}) / 2"
     return (
         _with_gain(steps.daily_views(snapshots))
         .where("gain IS NOT NULL")

@@ -12,7 +12,8 @@ exits AS (
 SELECT today.trending_date, count(*) AS videos,
        count(*) FILTER (today.debut = today.trending_date) AS entered,
        count(previous.video_id) AS stayed,
-       count(*) FILTER (today.debut < today.trending_date AND previous.video_id IS NULL) AS came_back,
+       count(*) FILTER (today.debut < today.trending_date AND previous.video_id IS NULL)
+           AS came_back,
        coalesce(any_value(exits.videos), 0) AS dropped
 FROM charts AS today
 LEFT JOIN charts AS previous

@@ -10,5 +10,7 @@ SELECT days.video_id, day AS calendar_date, earlier.trending_date = day AS obser
        earlier.views + CAST(later.views - earlier.views AS DOUBLE) * (day - earlier.trending_date)
            / greatest(later.trending_date - earlier.trending_date, 1) AS estimated_views
 FROM days
-ASOF JOIN daily_views AS earlier ON days.video_id = earlier.video_id AND day >= earlier.trending_date
-ASOF JOIN daily_views AS later ON days.video_id = later.video_id AND day <= later.trending_date
+ASOF JOIN daily_views AS earlier
+  ON days.video_id = earlier.video_id AND day >= earlier.trending_date
+ASOF JOIN daily_views AS later
+  ON days.video_id = later.video_id AND day <= later.trending_date

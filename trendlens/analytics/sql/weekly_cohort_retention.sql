@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT DISTINCT video_id, week_start, min(week_start) OVER (PARTITION BY video_id) AS cohort_week
+    SELECT DISTINCT video_id, week_start,
+           min(week_start) OVER (PARTITION BY video_id) AS cohort_week
     FROM dated
 ),
 weeks AS (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.calendar import PERIOD_DAYS, day_bit, day_block, period_end
 from trendlens.functions.ordering import asc, desc
+from trendlens.operators.counters import counter_growth
 from trendlens.operators.joins import join_null_safe
 from trendlens.operators.ranking import top_k_per_group
 from trendlens.plans import steps
@@ -98,25 +99,9 @@ def distinctive_tags(snapshots: DataFrame, categories: DataFrame, limit: int = 1
 def weekly_top_tags_by_views(snapshots: DataFrame, limit: int = 10) -> DataFrame:
     """Each week's tags ranked by the views that their videos gained in it."""
     video_week = ["video_id", "start_date"]
-    texts = (
-        steps.with_week(steps.dated(snapshots))
-        .groupBy(*video_week, "tags")
-        .agg(
-            F.expr("count(views) AS readings"),
-            F.expr("min(views) AS min_views"),
-            F.expr("max(views) AS max_views"),
-        )
-        .where("readings > 0")
-    )
-    gains = (
-        texts.groupBy(*video_week)
-        .agg(
-            F.expr("sum(readings) AS all_readings"),
-            F.expr("max(max_views) - min(min_views) AS views_gained"),
-        )
-        .where("all_readings >= 2")
-    )
-    credited = join_null_safe(texts, gains, video_week)
+    readings = steps.with_week(steps.dated(snapshots, "views"))
+    texts = readings.selectExpr(*video_week, "tags").distinct()
+    credited = join_null_safe(texts, counter_growth(readings, video_week, "views"), video_week)
     totals = (
         steps.explode_tags(credited.selectExpr(*video_week, "views_gained", "tags"))
         .distinct()

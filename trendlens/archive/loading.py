@@ -2,32 +2,27 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.concurrency import run_together
 from trendlens.sources.snapshots import (
-    COUNTERS,
     RAW_SCHEMA,
+    SNAPSHOT_COLUMNS,
     TYPED_SCHEMA,
-    parsed_columns,
+    type_archive,
     type_snapshots,
 )
 from trendlens.sources.tables import read_table
 from trendlens.storage.versioned import DatePartitionedTable, VersionedTable
 from trendlens.storage.workspace import new_location
 
-
-def reject_reason() -> Column:
-    """The first thing that is wrong with a raw snapshot, or null if it is acceptable."""
-    parsed = parsed_columns()
-    views, likes, dislikes = (parsed[counter] for counter in COUNTERS)
-    return (
-        F.when(F.expr("video_id IS NULL OR video_id = ''"), "no_video_id")
-        .when(parsed["trending_date"].isNull(), "bad_date")
-        .when(views.isNull() | likes.isNull() | dislikes.isNull(), "bad_counter")
-        .when(F.least(views, likes, dislikes) < 0, "negative_counter")
-    )
+# What a typed snapshot has to satisfy. A rejected one is given the name of the first rule it fails.
+_RULES = {
+    "no_video_id": "video_id != ''",
+    "bad_date": "trending_date IS NOT NULL",
+    "bad_counter": "views IS NOT NULL AND likes IS NOT NULL AND dislikes IS NOT NULL",
+    "negative_counter": "views >= 0 AND likes >= 0 AND dislikes >= 0",
+}
 
 
 class TypedSnapshots:
@@ -43,9 +38,12 @@ class TypedSnapshots:
 
     def load(self, raw: DataFrame) -> None:
         """Replace both tables. Every raw row ends up in exactly one of them."""
-        judged = raw.withColumn("reject_reason", reject_reason())
-        accepted = type_snapshots(judged.where("reject_reason IS NULL")).drop("reject_reason")
-        rejected = judged.where("reject_reason IS NOT NULL")
+        failures = (f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in _RULES.items())
+        judged = type_archive(raw.selectExpr("*", "struct(*) AS raw")).selectExpr(
+            "*", f"CASE {' '.join(failures)} END AS reject_reason"
+        )
+        accepted = judged.where("reject_reason IS NULL").selectExpr(*SNAPSHOT_COLUMNS)
+        rejected = judged.where("reject_reason IS NOT NULL").selectExpr("raw.*", "reject_reason")
         run_together(
             raw.sparkSession,
             [partial(self.accepted.replace, accepted), partial(self.quarantine.replace, rejected)],

@@ -1,4 +1,6 @@
-WITH variants AS (SELECT * EXCLUDE (week_start, period_start), count(*) AS n FROM dated GROUP BY ALL)
+WITH variants AS (
+    SELECT * EXCLUDE (week_start, period_start), count(*) AS n FROM dated GROUP BY ALL
+)
 SELECT * EXCLUDE (n), CAST(sum(n) OVER same_day AS BIGINT) AS readings,
        count(*) OVER same_day > 1 AS conflicting
 FROM variants

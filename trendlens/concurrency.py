@@ -1,4 +1,4 @@
-"""Independent Spark actions, submitted side by side so that one's idle stages are another's gain."""
+"""Independent Spark actions, submitted side by side so that they fill each other's idle time."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor

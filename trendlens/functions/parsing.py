@@ -1,9 +1,13 @@
 """Strict parsing of the text in raw snapshots. Unreadable text becomes null, never an error."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Dates are written yy.dd.MM, day before month: 24.05.03 is 5 March 2024.
+# Dates are written day before month: 24.05.03 is 5 March 2024.
+DATE_FORMAT = "yy.dd.MM"
+FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2099, 12, 31)
 DATE_PATTERN = r"\A[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"
 COUNTER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 

@@ -30,7 +30,7 @@ _NEGLIGIBLE_ERROR = 0.005
 
 
 def forecast_next_day_views(
-    snapshots: DataFrame, test_days: int = 28, reweightings: int = 2
+    snapshots: DataFrame, test_days: int = 28, reweightings: int = 1
 ) -> DataFrame:
     """For each video and each of the last `test_days`, the next day's actual and forecast views.
 

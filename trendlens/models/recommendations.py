@@ -17,6 +17,8 @@ from trendlens.sources.tables import read_snapshots
 from trendlens.storage.workspace import store
 
 _PAIR = ["channel_title", "tag"]
+# A few imagined members of average taste keep a small circle from overrating its quirks.
+_IMAGINED_MEMBERS = 5
 
 
 def recommend_channel_tags(
@@ -57,6 +59,7 @@ def suggest_tags(
     chosen = store(top_k_per_group(offered, ["channel_title"], best_first, limit), "chosen-tags")
 
     short = channels.join(chosen.where(f"position = {limit}"), "channel_title", "left_anti")
+    short = store(short, "short-channels")
     taken = used.selectExpr(*_PAIR).union(chosen.selectExpr(*_PAIR))
     extra = _popular_untaken(short, taken, candidates, limit)
     return top_k_per_group(
@@ -73,14 +76,15 @@ def _peer_offers(used: DataFrame, all_channels: int, circles: int, offers: int)
         memberships.join(used, "channel_title")
         .groupBy("circle", "tag", "channels")
         .agg(F.expr("count(*) AS members"))
-        # A few imagined members of average taste keep a small circle from overrating its quirks.
-        .selectExpr("circle", "tag", f"members + 5 * channels / {all_channels} AS support")
-    )
-    shares = top_k_per_group(profiles, ["circle"], desc("support") + asc("tag"), offers).selectExpr(
-        "circle", "tag", "support / (max(support) OVER (PARTITION BY circle) + 5) AS share"
+        .selectExpr("*", f"members + {_IMAGINED_MEMBERS} * channels / {all_channels} AS support")
     )
+    # Every member uses the circle's own tag, so the highest support tells the circle's size.
+    size = f"max(support) OVER (PARTITION BY circle) + {_IMAGINED_MEMBERS}"
+    common = top_k_per_group(profiles, ["circle"], desc("support") + asc("tag"), offers)
+    shares = common.selectExpr("circle", "tag", f"support / ({size}) AS share")
     offered = join_null_safe(memberships, shares, ["circle"])
-    return offered.groupBy(*_PAIR).agg(F.expr("double(sum(decimal(share * 1e9))) AS score"))
+    # Whole numbers add up the same in any order, so equal scores stay equal.
+    return offered.groupBy(*_PAIR).agg(F.expr("sum(bigint(share * 1e9)) AS score"))
 
 
 def _popular_untaken(
@@ -91,17 +95,18 @@ def _popular_untaken(
     In the ranking of all candidates they lie at the top or closely behind a taken one.
     """
     ranking = rank_all(candidates, [], desc("channels") + asc("tag")).select("tag", "position")
-    taken_places = (
+    taken_places = store(
         taken.join(channels, "channel_title", "left_semi")
         .join(ranking, "tag")
         .select("channel_title", "position")
-        .union(channels.selectExpr("channel_title", "0L"))
+        .union(channels.selectExpr("channel_title", "0L")),
+        "taken-places",
     )
     behind = taken_places.selectExpr(
         "channel_title", f"explode(sequence(position + 1, position + {limit})) AS position"
     )
     free = behind.subtract(taken_places).join(ranking, "position")
-    return free.selectExpr(*_PAIR, "-double(position) AS score")
+    return free.selectExpr(*_PAIR, "-position AS score")
 
 
 def run_recommend_channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:

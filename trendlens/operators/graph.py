@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from trendlens.operators.joins import join_null_safe
 from trendlens.storage.workspace import checkpoint, store
 
-# Iterations that run as one Spark query, sharing one shuffle of the links, between checkpoints.
+# Iterations that run as one Spark query between two checkpoints.
 _ITERATIONS_PER_CHECKPOINT = 5
+# Up to this many nodes, their state of two numbers each is broadcast and the edges stay in place.
+MAX_BROADCAST_NODES = 500_000
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,13 +21,14 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     edges = _both_directions(links)
     degrees = [F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")]
     nodes = checkpoint(edges.groupBy("node").agg(*degrees))
-    even_share = 1 / max(nodes.count(), 1)
+    node_count = nodes.count()
+    even_share = 1 / max(node_count, 1)
     score = ((1 - damping) * even_share + damping * F.expr("sum(flow * weight)")).alias("score")
 
     scores = nodes.withColumn("score", F.lit(even_share))
     for iteration in range(iterations):
-        flows = scores.selectExpr("node AS neighbour", "score / strength AS flow")
-        received = edges.join(_cut_lineage(flows, iteration), "neighbour")
+        flows = scores.selectExpr("node", "score / strength AS flow")
+        received = _from_neighbours(edges, flows, node_count, iteration)
         scores = received.groupBy("node").agg(*degrees, score)
     return scores
 
@@ -37,15 +40,15 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     weight of its heaviest link, which keeps pairs from swapping labels. Ties go to the smallest.
     """
     edges = _both_directions(links)
-    own_votes = edges.groupBy("node").agg(F.expr("node AS neighbour"), F.max("weight"))
-    own_votes = store(own_votes.toDF(*edges.columns), "own-votes")
+    heaviest = edges.groupBy("node").agg(F.expr("max(weight) AS weight"))
+    own_votes = checkpoint(heaviest.selectExpr("node", "node AS neighbour", "weight"))
+    node_count = own_votes.count()
     voters = edges.union(own_votes)
 
     labels = own_votes.selectExpr("node", "node AS label")
     for iteration in range(iterations):
-        held = _cut_lineage(labels.selectExpr("node AS neighbour", "label"), iteration)
         labels = (
-            voters.join(held, "neighbour")
+            _from_neighbours(voters, labels, node_count, iteration)
             .groupBy("node", "label")
             .agg(F.expr("sum(weight) AS votes"))
             .groupBy("node")
@@ -60,28 +63,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternating the large-star and small-star steps (Kiveris et al., SoCC 2014) shortens every
     chain by a constant factor, so even very long ones take few iterations.
     """
-    edges = checkpoint(
-        links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    )
-    while True:
-        # Large star: point every edge at the smallest neighbour of its lower end.
-        onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-        shortened = join_null_safe(edges, onward, ["low"], "left").selectExpr(
-            "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
-        )
+    ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = checkpoint(ordered.distinct())
+    while not _only_stars(edges):
         # Small star: hand a node's other lower neighbours over to its smallest.
-        edges = checkpoint(
-            join_null_safe(shortened, _smallest_neighbours(shortened), ["high"])
-            .selectExpr(
-                "IF(low = smallest, high, low) AS high",
-                "smallest AS low",
-                "moved OR low != smallest AS moved",
-            )
-            .groupBy("high", "low")
-            .agg(F.expr("any(moved) AS changed"))
+        edges = join_null_safe(edges, _smallest_neighbours(edges), ["high"]).selectExpr(
+            "IF(low = smallest, high, low) AS high", "smallest AS low"
         )
-        if edges.where("changed").isEmpty():
-            return edges.selectExpr("high AS node", "low AS component")
+        # Large star: point every edge at the smallest neighbour of its lower end.
+        onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+        edges = join_null_safe(edges, onward, ["low"], "left")
+        edges = checkpoint(edges.selectExpr("high", "coalesce(smallest, low) AS low").distinct())
+    return edges.selectExpr("high AS node", "low AS component")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -89,10 +89,18 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
+    """The edges, stored close to the others of their node so that tasks can sum most of them."""
     directed = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
-    return store(directed, "edges")
-
-
-def _cut_lineage(state: DataFrame, iteration: int) -> DataFrame:
-    due = iteration > 0 and iteration % _ITERATIONS_PER_CHECKPOINT == 0
-    return checkpoint(state) if due else state
+    return store(directed.hint("rebalance", "node").sortWithinPartitions("node"), "edges")
+
+
+def _from_neighbours(
+    edges: DataFrame, state: DataFrame, node_count: int, iteration: int
+) -> DataFrame:
+    """The edges, each with the state that its `neighbour` has at the start of an iteration."""
+    if iteration > 0 and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        state = checkpoint(state)
+    state = state.withColumnRenamed("node", "neighbour")
+    if node_count <= MAX_BROADCAST_NODES:
+        return edges.join(F.broadcast(state), "neighbour")
+    return join_null_safe(edges, state.hint("merge"), ["neighbour"])

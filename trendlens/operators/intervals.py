@@ -20,7 +20,9 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], aggregates: Sequence[Colu
         .withColumn("_run", F.count_if("_after_gap").over(in_order))
         .groupBy(*keys, "_run")
         .agg(
-            F.expr("min(start_date) AS start_date"), F.expr("max(end_date) AS end_date"), *aggregates
+            F.expr("min(start_date) AS start_date"),
+            F.expr("max(end_date) AS end_date"),
+            *aggregates,
         )
         .drop("_run")
     )

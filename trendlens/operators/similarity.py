@@ -1,6 +1,6 @@
 """Exact Jaccard similarity joins that don't compare all pairs of sets.
 
-The search rests on four facts.
+The search rests on five facts.
 
 * If two sets are cut into pieces by the same hash, some two matching pieces are at least as
   similar as the sets. So long sets are handled as short pieces, and none has to fit into a row.
@@ -9,6 +9,8 @@ The search rests on four facts.
   pieces with a common signature meet. Very common items seldom get into one.
 * The smaller of the two pieces has the signature within a shorter prefix still (Xiao et al., WWW
   2008). Pieces that have it only later, the fringe, needn't meet each other.
+* Two pieces that share an item which a signature skips have met under an earlier signature. So
+  copies meet once, not under every signature that they have.
 * A one-word bitmap of each piece limits their overlap, which rejects most that do meet.
 
 The pieces with one signature are divided into slices of even size, so that a popular signature is
@@ -26,6 +28,9 @@ from trendlens.operators.ranking import top_k_per_group
 from trendlens.operators.vocabulary import number_items, set_sizes
 from trendlens.storage.workspace import checkpoint, store
 
+# A signature with no more slices than this is searched whole at the first attempt.
+_FEW_SLICES = 16
+
 
 def similar_pairs(
     members: DataFrame,
@@ -39,7 +44,7 @@ def similar_pairs(
     Gives owner_a < owner_b, size_a, size_b, shared and similarity.
     """
     search = _Search(members, threshold, min_size, piece_size, slice_size)
-    return search.matches(search.entries, "a.owner < b.owner")
+    return search.matches(search.entries, "a.owner < b.owner", "sequence(0L, slices - 1)")
 
 
 def some_similar(
@@ -48,32 +53,32 @@ def some_similar(
     limit: int,
     min_size: int = 1,
     piece_size: int = 32,
-    slice_size: int = 32,
+    slice_size: int = 16,
 ) -> DataFrame:
     """For each set `owner_a`, `limit` similar sets `owner_b`, or all there are if they are fewer.
 
-    A set first looks into a few slices of each of its signatures. Only if it still lacks partners
+    A set first looks into just one slice of a popular signature. Only if it still lacks partners
     does it look into more, until it has seen them all. Members of a large group of near copies are
     served at once, so the group costs its size rather than its square, yet nobody comes up short.
     """
     search = _Search(members, threshold, min_size, piece_size, slice_size)
     closest_first = desc("similarity") + asc("owner_b")
-    seekers, found, visits = search.entries, None, range(4)
+    seekers, found, seen, goal = search.entries, None, 0, 1
     while True:
-        matches = search.matches(seekers, "a.owner != b.owner", visits)
+        last = f"IF(slices <= {_FEW_SLICES}, slices, least(slices, {goal})) - 1"
+        matches = search.matches(seekers, "a.owner != b.owner", f"sequence({seen}L, {last})")
         if found is not None:
             matches = matches.unionByName(found).distinct()
-        found = checkpoint(
-            top_k_per_group(matches, ["owner_a"], closest_first, limit).drop("position")
-        )
-        served = found.groupBy(F.expr("owner_a AS owner")).count().where(f"count = {limit}")
-        unfinished = seekers.where(f"slices > {visits.stop}")
-        if unfinished.isEmpty():
-            return found
-        seekers = checkpoint(unfinished.join(served, "owner", "left_anti"))
+        closest = top_k_per_group(matches, ["owner_a"], closest_first, limit)
+        found = checkpoint(closest.drop("position"))
+
+        seen, goal = goal, goal * 8
+        seekers = seekers.where(f"slices > {max(seen, _FEW_SLICES)}")
+        if not seekers.isEmpty():
+            served = found.groupBy(F.expr("owner_a AS owner")).count().where(f"count = {limit}")
+            seekers = checkpoint(join_null_safe(seekers, served, ["owner"], "left_anti"))
         if seekers.isEmpty():
             return found
-        visits = range(visits.stop, visits.stop * 8)
 
 
 class _Search:
@@ -89,16 +94,20 @@ class _Search:
         self._pieces = store(self._cut_into_pieces(members, min_size, piece_size), "set-pieces")
         self.entries = checkpoint(_assign_slices(self._signatures(), slice_size))
 
-    def matches(self, seekers: DataFrame, which: str, visits: range | None = None) -> DataFrame:
-        """The similar sets that some entries find in all their slices, or in those of `visits`."""
-        first, last = (0, "slices") if visits is None else (visits.start, visits.stop)
-        visitors = seekers.selectExpr(
-            "*", f"explode(sequence({first}L, least({last}, slices) - 1)) AS visit"
-        ).withColumn("slice", F.expr("pmod(first_slice + visit, slices)"))
+    def matches(self, seekers: DataFrame, which: str, visits: str) -> DataFrame:
+        """The similar sets that some entries find.
+
+        `visits` is SQL for the array of slices that an entry looks into, counted from its first.
+        `which` is an SQL condition on the seeking entry `a` and the found one `b`.
+        """
+        visitors = seekers.selectExpr("*", f"explode({visits}) AS visit").withColumn(
+            "slice", F.expr("pmod(first_slice + visit, slices)")
+        )
         by_bitmap = "(a.shareable + b.shareable - bit_count(a.bitmap ^ b.bitmap)) DIV 2"
         could_match = self._enough(f"least(a.reach, b.reach, {by_bitmap})", "a.length + b.length")
         meet = f"""a.signature = b.signature AND a.slice = b.slice AND a.parts = b.parts
-                   AND (a.at_home OR b.at_home) AND {could_match} AND {which}"""
+                   AND (a.at_home OR b.at_home) AND (a.skipped = b.skipped) IS NOT TRUE
+                   AND {could_match} AND {which}"""
         candidates = (
             visitors.alias("a")
             .join(self.entries.alias("b").hint("merge"), F.expr(meet))
@@ -137,7 +146,11 @@ class _Search:
         )
 
     def _signatures(self) -> DataFrame:
-        """One row per piece and signature. `reach` is the overlap that can still follow from it."""
+        """One row per piece and signature, made of the items at its places i and j.
+
+        `reach` is the most that the piece can share with one whose first common items these are,
+        and `skipped` is its last item before j that isn't part of the signature.
+        """
         needed = f"int((length * {self._part}L + {self._whole - 1}) DIV {self._whole})"
         # A piece so short that one common item may be enough also signs with single items.
         second = "explode(sequence(i + int(needed > 1), least(spare + 1, size(ids) - 1))) AS j"
@@ -154,6 +167,7 @@ class _Search:
                 "length",
                 "bitmap",
                 "size(ids) AS shareable",
+                "get(ids, IF(j > i + 1, j, i) - 1) AS skipped",
                 "size(ids) - j + int(i < j) AS reach",
                 f"NOT {self._enough('reach', '2 * length')} AS fringe",
             )
@@ -183,16 +197,18 @@ def _assign_slices(signatures: DataFrame, slice_size: int) -> DataFrame:
     with `first_slice`. The fringe has slices of its own at the end, which it doesn't look into.
     """
     in_one = f"count(*) <= {slice_size}"
+    all_have_met = "count(skipped) = count(*) AND min(skipped) = max(skipped)"
+    futile = f"count(*) = 1 OR every(fringe) OR NOT any(at_home) OR ({all_have_met})"
     layouts = (
         signatures.groupBy("signature")
         .agg(
-            F.expr("count(*) > 1 AND NOT every(fringe) AND any(at_home) AS promising"),
+            F.expr(f"{futile} AS futile"),
             F.expr(f"ceil(count_if(NOT fringe) / {slice_size}) AS core"),
             F.expr(f"IF({in_one}, 0, ceil(count_if(fringe) / {slice_size})) AS outer_slices"),
         )
-        .where("promising")
+        .where("NOT futile")
     )
-    return join_null_safe(signatures, layouts, ["signature"]).selectExpr(
+    return join_null_safe(signatures, layouts.hint("merge"), ["signature"]).selectExpr(
         *signatures.columns,
         "IF(fringe, core, core + outer_slices) AS slices",
         "pmod(xxhash64(owner), core) AS first_slice",

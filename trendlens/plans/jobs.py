@@ -14,6 +14,8 @@ from trendlens.sources.market_files import restore_category_files, restore_snaps
 from trendlens.sources.tables import read_categories, read_snapshots
 from trendlens.storage.workspace import new_location
 
+PAGE_SIZE = 1000
+
 
 def archive_inputs(spark: SparkSession, data_dir: str, page_size: int | None = None) -> Inputs:
     """The home market's archive and categories."""
@@ -83,6 +85,16 @@ def run_channels_by_days_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channels_by_days_once(read_snapshots(spark, data_dir))
 
 
+def run_period_top_tags_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag report with each list of videos in pages, so that no row grows with the data."""
+    return catalog.PERIOD_TOP_TAGS.compute(archive_inputs(spark, data_dir, PAGE_SIZE))
+
+
+def run_channels_by_views_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel report with each list of videos in pages, so that no row grows with the data."""
+    return catalog.CHANNELS_BY_VIEWS.compute(archive_inputs(spark, data_dir, PAGE_SIZE))
+
+
 def run_all_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, names_from: str = "xa"
 ) -> DataFrame:

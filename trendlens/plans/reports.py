@@ -15,10 +15,12 @@ from trendlens.operators.nesting import RecordList, ValueList, nest, select_with
 from trendlens.operators.ranking import top_k
 from trendlens.plans import steps
 from trendlens.sources.categories import with_category_name
+from trendlens.sources.snapshots import COUNTERS
 
 TRENDING_DAY = ("date", "likes", "dislikes", "views")
+TRENDING_DAYS = RecordList("trending_days", TRENDING_DAY, asc(*TRENDING_DAY))
+LATEST_DESCRIBED = steps.LATEST_READING + asc("title", "description")
 
-_TRENDING_DAYS = RecordList("trending_days", TRENDING_DAY, asc(*TRENDING_DAY))
 _VIDEO_IDS = ValueList("video_ids", "video_id")
 _VIDEOS_VIEWS = RecordList("videos_views", ("video_id", "views"), asc("video_id"))
 _VIDEOS_DAYS = RecordList(
@@ -62,13 +64,11 @@ def longest_trending(
 
 
 def _histories(snapshots: DataFrame, keys: list[str], page_size: int | None) -> DataFrame:
-    rows = snapshots.selectExpr(
-        *keys, "title", "description", "trending_date AS date", "likes", "dislikes", "views"
-    )
-    latest_first = desc("date") + steps.HIGHEST_READING + asc("title", "description")
-    latest = F.min(sortable(rows, latest_first, ["views", "likes", "dislikes"])).alias("latest")
+    rows = snapshots.selectExpr(*keys, *(key.column for key in LATEST_DESCRIBED))
+    rows = rows.selectExpr("*", "trending_date AS date")
+    latest = F.min(sortable(rows, LATEST_DESCRIBED, COUNTERS)).alias("latest")
     return select_with_page(
-        nest(rows, keys, _TRENDING_DAYS, [latest], page_size),
+        nest(rows, keys, TRENDING_DAYS, [latest], page_size),
         *keys,
         "latest.title",
         "latest.description",

@@ -1,4 +1,4 @@
 SELECT video_id,
        list({'date': trending_date, 'likes': likes, 'dislikes': dislikes, 'views': views}
-            ORDER BY trending_date, likes, dislikes, views) AS trending_days
-FROM snapshots WHERE video_id IS NOT NULL GROUP BY video_id
+            ORDER BY trending_date) AS trending_days
+FROM daily_readings GROUP BY video_id

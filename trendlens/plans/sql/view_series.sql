@@ -1,3 +1,3 @@
 SELECT video_id, list(trending_date ORDER BY trending_date) AS dates,
-       list(views ORDER BY trending_date, likes, dislikes, views) AS views
-FROM snapshots WHERE video_id IS NOT NULL GROUP BY video_id
+       list(views ORDER BY trending_date) AS views
+FROM daily_readings GROUP BY video_id

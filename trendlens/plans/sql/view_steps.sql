@@ -1,8 +1,6 @@
 WITH readings AS (
-    SELECT video_id, views, lead(views) OVER history AS next_views,
-           row_number() OVER history AS place
-    FROM snapshots WHERE video_id IS NOT NULL
-    WINDOW history AS (PARTITION BY video_id ORDER BY trending_date, likes, dislikes, views)
+    SELECT *, lead(views) OVER (PARTITION BY video_id ORDER BY trending_date) AS next_views
+    FROM daily_readings
 )
-SELECT video_id, list({'views': views, 'next_views': next_views} ORDER BY place) AS steps
+SELECT video_id, list({'views': views, 'next_views': next_views} ORDER BY trending_date) AS steps
 FROM readings GROUP BY video_id

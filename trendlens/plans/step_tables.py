@@ -11,6 +11,7 @@ from trendlens.functions.calendar import period_end, week_end
 from trendlens.functions.parsing import parse_counter, parse_date
 from trendlens.functions.tags import split_tags, strip_quotes
 from trendlens.operators.nesting import ValueList, nest
+from trendlens.operators.ranking import first_per_group
 from trendlens.plans import catalog, reports, steps
 from trendlens.plans.jobs import archive_inputs
 from trendlens.plans.publishing import Layout, lay_out
@@ -122,14 +123,23 @@ def run_trending_day_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.select("video_id", F.struct(*reports.TRENDING_DAY).alias("trending_day"))
 
 
-def run_video_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entry that every video would have in the report: its latest metrics and history."""
-    return reports.video_histories(read_snapshots(spark, data_dir))
+def run_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot that supplies each video's title, description and latest counters."""
+    rows = read_snapshots(spark, data_dir).drop("channel_title", "category_id", "tags")
+    return first_per_group(steps.having(rows, "video_id"), ["video_id"], reports.LATEST_DESCRIBED)
 
 
 def run_trending_day_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video's history alone."""
-    return run_video_histories(spark, data_dir).select("video_id", "trending_days")
+    """Every video's highest reading of each day, as a list that the calendar keeps short."""
+    days = steps.daily_readings(read_snapshots(spark, data_dir), steps.HIGHEST_READING)
+    days = days.withColumnRenamed("trending_date", "date")
+    return nest(days, ["video_id"], reports.TRENDING_DAYS)
+
+
+def run_latest_with_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated video's latest snapshot beside that list."""
+    latest = run_latest_readings(spark, data_dir)
+    return latest.join(run_trending_day_lists(spark, data_dir), "video_id")
 
 
 def run_view_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +150,7 @@ def run_view_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_view_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video's readings of views, each paired with the next, to show stalls and falls."""
+    """Every video's daily views, each paired with the next, to show stalls and falls."""
     return (
         run_view_series(spark, data_dir)
         .withColumn("next_views", F.expr("slice(views, 2, size(views))"))

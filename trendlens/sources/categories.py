@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlens.sources.raw_files import source_file_name
 
-ITEMS_SCHEMA = "items array<struct<id: string, snippet: struct<title: string, assignable: boolean>>>"
+ITEMS_SCHEMA = "items array<struct<id string, snippet struct<title string, assignable boolean>>>"
 
 _log = logging.getLogger(__name__)
 
@@ -22,7 +22,8 @@ def read_category_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     # Spark's JSON parser stops after the first value. Put inside a list that has to end with a
     # known element, a document parses only if nothing is missing from it and nothing follows it.
-    enclosed = F.expr(r"""concat('[', ltrim('﻿', value), ', {"_last": true}]')""")
+    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    enclosed = F.concat(F.lit("["), text, F.lit(', {"_last": true}]'))
     schema = f"array<struct<{ITEMS_SCHEMA}, _last boolean>>"
     parsed = F.from_json(enclosed, schema, {"allowSingleQuotes": "false"})
     return (

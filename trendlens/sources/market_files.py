@@ -6,19 +6,19 @@ from trendlens.sources.categories import read_market_categories
 from trendlens.sources.raw_files import restore_files
 from trendlens.sources.snapshot_csv import read_csv_records, read_snapshot_csv
 from trendlens.sources.tables import read_table
-from trendlens.storage.workspace import new_location
+from trendlens.storage.workspace import scratch_location
 
 
 def restore_snapshot_files(spark: SparkSession, data_dir: str) -> str:
     """Restore all CSV exports to a new folder and return its path."""
-    folder = new_location(spark, "snapshot-files")
+    folder = scratch_location(spark, "snapshot-files")
     restore_files(read_table(spark, data_dir, "snapshot_files"), folder)
     return folder
 
 
 def restore_category_files(spark: SparkSession, data_dir: str) -> str:
     """Restore all category documents to a new folder, as `<market>.json`, and return its path."""
-    folder = new_location(spark, "category-files")
+    folder = scratch_location(spark, "category-files")
     files = read_table(spark, data_dir, "category_files")
     restore_files(files.selectExpr("concat(market, '.json') AS file_name", "content"), folder)
     return folder

@@ -27,14 +27,15 @@ def watch_options(files_per_batch: int | None = None) -> dict[str, str]:
 def restore_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to `folder/<file_name>` as UTF-8, from the executors.
 
-    A file takes its name only when it is complete, so a watcher never sees half of one and a
-    retried task merely puts the same bytes there again.
+    A file takes its name only when it is complete, so a watcher never sees half of one. Nothing is
+    overwritten: a retried task skips the files it finds finished, and any other clash is an error.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
     scheme, location = target.uri.split(":", 1)
     uri = location if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
 
+    # Nested and with imports of its own, this runs on executors that lack the package.
     def write(batches):
         import uuid
 
@@ -43,10 +44,16 @@ def restore_files(files: DataFrame, folder: str) -> None:
         filesystem, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                path, data = f"{root}/{name}", content.as_buffer()
+                if filesystem.get_file_info(path).is_file:
+                    with filesystem.open_input_file(path) as existing:
+                        if not existing.read_buffer().equals(data):
+                            raise FileExistsError(f"{path} exists with other content")
+                    continue
                 incomplete = f"{root}/.{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(incomplete, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                filesystem.move(incomplete, f"{root}/{name}")
+                    stream.write(data)
+                filesystem.move(incomplete, path)
             yield batch.select(["file_name"])
 
     checked = files.selectExpr(

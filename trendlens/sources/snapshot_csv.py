@@ -99,7 +99,9 @@ def parse_snapshot_csv(files: DataFrame, header: Sequence[str] = EXPORT_HEADER)
     _require_snapshot_columns(header, "the table of files")
     others = [column for column in files.columns if column != "content"]
     pieces = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
-    records = files.select(*others, pieces).selectExpr(*others, "pos = 0 AS is_header", "col AS record")
+    records = files.select(*others, pieces).selectExpr(
+        *others, "pos = 0 AS is_header", "col AS record"
+    )
     return _parse_records(records, header).selectExpr(*others, *SNAPSHOT_COLUMNS)
 
 

@@ -1,8 +1,9 @@
 """The snapshot: one appearance of a video on the trending chart of one day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendlens.functions.parsing import parse_counter, parse_date
+from trendlens.functions.parsing import DATE_FORMAT, FIRST_DAY, LAST_DAY, parse_counter, parse_date
 
 SNAPSHOT_TYPES = {
     "video_id": "string",
@@ -23,12 +24,30 @@ RAW_SCHEMA = ", ".join(f"{column} string" for column in SNAPSHOT_COLUMNS)
 TYPED_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in SNAPSHOT_TYPES.items())
 
 
-def parsed_columns() -> dict[str, Column]:
-    """The typed value of each raw column that isn't plain text."""
-    counters = {counter: parse_counter(counter) for counter in COUNTERS}
-    return {"trending_date": parse_date("trending_date"), **counters}
-
-
 def type_snapshots(raw: DataFrame) -> DataFrame:
     """Parse the date and the counters. All rows and all other columns stay as they are."""
-    return raw.withColumns(parsed_columns())
+    return raw.withColumns({"trending_date": parse_date("trending_date"), **_parsed_counters()})
+
+
+def type_archive(raw: DataFrame) -> DataFrame:
+    """The same as `type_snapshots`, but faster for millions of rows and slower for a few.
+
+    Dates are looked up in a broadcast calendar of the 36,525 readable ones instead of being parsed
+    row by row. Spark drops the lookup from queries that don't use the date.
+    """
+    calendar = F.broadcast(_calendar(raw.sparkSession))
+    dated = raw.join(calendar, F.expr("trending_date = _text"), "left")
+    typed = dated.withColumns({"trending_date": F.col("_day"), **_parsed_counters()})
+    return typed.drop("_text", "_day")
+
+
+def _parsed_counters() -> dict[str, Column]:
+    return {counter: parse_counter(counter) for counter in COUNTERS}
+
+
+def _calendar(spark: SparkSession) -> DataFrame:
+    offsets = spark.range(0, (LAST_DAY - FIRST_DAY).days + 1, numPartitions=1)
+    days = offsets.selectExpr(f"date_add(DATE '{FIRST_DAY}', int(id)) AS day")
+    # Grouping changes nothing, but proves to Spark that the lookup cannot multiply rows.
+    text = F.expr(f"date_format(day, '{DATE_FORMAT}') AS _text")
+    return days.groupBy(text).agg(F.expr("min(day) AS _day"))

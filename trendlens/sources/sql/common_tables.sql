@@ -62,6 +62,11 @@ daily_views AS (
     SELECT video_id, trending_date, max(views) AS views
     FROM dated WHERE views IS NOT NULL GROUP BY ALL
 ),
+daily_readings AS (
+    SELECT video_id, trending_date, views, likes, dislikes FROM dated
+    QUALIFY row_number() OVER (
+        PARTITION BY video_id, trending_date ORDER BY views DESC, likes DESC, dislikes DESC) = 1
+),
 weekly_gains AS (
     SELECT video_id, category_id, week_start AS start_date, count(*) AS readings,
            min(views) AS min_views, max(views) AS max_views,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.sources.categories import ITEMS_SCHEMA, flatten_categories
 from trendlens.sources.feed import FEED_SCHEMA
-from trendlens.sources.snapshots import RAW_SCHEMA, type_snapshots
+from trendlens.sources.snapshots import RAW_SCHEMA, type_archive
 
 TABLE_SCHEMAS = {
     # The archive of the home market, every column still text.
@@ -26,12 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as typed snapshots."""
-    return type_snapshots(read_table(spark, data_dir, "trending_snapshots"))
+    return type_archive(read_table(spark, data_dir, "trending_snapshots"))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed as typed snapshots with `delivery_id` and `received_at`."""
-    return type_snapshots(read_table(spark, data_dir, "snapshot_feed"))
+    return type_archive(read_table(spark, data_dir, "snapshot_feed"))
 
 
 def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,13 @@ class Folder:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self.uri}")
 
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
     def move_to(self, target: "Folder") -> None:
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):

@@ -1,6 +1,6 @@
 """Intermediate data, kept in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-What is stored there outlives any executor. Clearing the folder is left to whoever owns it.
+What is stored there outlives any executor.
 """
 
 import re
@@ -14,12 +14,17 @@ from trendlens.storage.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = f"file:{tempfile.mkdtemp(prefix='trendlens-')}"
     if not context.getCheckpointDir():
@@ -32,6 +37,13 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}").uri
 
 
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """An unused path, inside a folder that is made for it and removed when the application ends."""
+    folder = Folder(spark, new_location(spark, purpose))
+    folder.create_temporary()
+    return f"{folder.uri}/data"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -40,6 +52,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers skip columns, and Spark knows the true size."""
-    path = new_location(rows.sparkSession, purpose)
+    path = scratch_location(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,12 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.concurrency import run_together
 from trendlens.storage.versioned import VersionedTable
+from trendlens.storage.workspace import is_local
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_SETTINGS = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Upload only what a batch changed, and keep a join's state in one database instead of four.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -62,7 +64,7 @@ class LiveJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with _state_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -89,15 +91,19 @@ def distribute(
     """Compute a batch once and add to each table what its function selects."""
     changes.persist().count()
     try:
-        writes = [partial(table.add, select(changes), batch_id) for table, select in outputs.items()]
+        writes = [partial(table.add, pick(changes), batch_id) for table, pick in outputs.items()]
         run_together(changes.sparkSession, writes)
     finally:
         changes.unpersist()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query copies the session's when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Decide how the queries started meanwhile keep their state, where the session hasn't."""
+    settings = dict(_ROCKSDB_SETTINGS) if spark.conf.get(_PROVIDER, None) is None else {}
+    if is_local(spark):
+        # Every partition opens a database of its own; Spark's 200 are too many for one process.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

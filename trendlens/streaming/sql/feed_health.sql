@@ -6,6 +6,7 @@ SELECT to_timestamp(start_second) AS window_start, to_timestamp(start_second + 8
        count(*) AS rows_received, count(DISTINCT delivery_id) AS deliveries,
        rows_received - deliveries AS resent_rows,
        count(DISTINCT delivery_id)
-           FILTER (video_id IS NULL OR trending_date IS NULL OR views IS NULL) AS invalid_deliveries,
+           FILTER (video_id IS NULL OR trending_date IS NULL OR views IS NULL)
+           AS invalid_deliveries,
        max(lag_days) AS max_lag_days
 FROM windowed GROUP BY start_second
