@@ -16,6 +16,9 @@ from trendlens.storage.workspace import store
 
 SHARES = [f"share_{day}" for day in range(1, 6)]
 
+_GRID_STEPS = 25
+_SUMMARY_POINTS = 20_000
+
 
 def first_week_curves(snapshots: DataFrame) -> DataFrame:
     """How much of its first week's growth each video had after each of the five inner days.
@@ -39,30 +42,38 @@ def first_week_curves(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def cluster_view_curves(
-    snapshots: DataFrame, clusters: int = 4, restarts: int = 3, grid: int = 25
-) -> DataFrame:
+def cluster_view_curves(snapshots: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
     """Each video's curve with the number of its `cluster`, from 0, by k-means.
 
-    The curves are first averaged within the cells of a grid, which limits what the iterations work
-    on regardless of the number of videos. The best of several restarts then assigns every curve.
+    The iterations work on a weighted summary whose size doesn't depend on the number of videos.
+    The best of several restarts then assigns every curve.
     """
     curves = store(first_week_curves(snapshots), "view-curves")
     assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
-    cells = curves.groupBy(*(F.expr(f"floor({name} * {grid})") for name in SHARES)).agg(
-        F.expr("count(*) AS videos"), *(F.expr(f"avg({name}) AS {name}") for name in SHARES)
-    )
-    cells = store(assembler.transform(cells).select("features", "videos"), "curve-cells")
-    if cells.limit(2).count() < 2:
+    cells = store(_grid_cells(curves), "curve-cells")
+    occupied, videos = cells.agg(F.count("*"), F.sum("videos")).first()
+    if occupied < 2:
         return curves.selectExpr("*", "0L AS cluster")
 
-    attempts = [KMeans(k=clusters, weightCol="videos", seed=seed) for seed in range(restarts)]
-    models = run_together(cells.sparkSession, [partial(kmeans.fit, cells) for kmeans in attempts])
+    # k-means picks its first centres without regard to weight, so full cells become several points.
+    points = assembler.transform(cells).selectExpr(
+        "features", "videos", f"int(ceil(videos / {videos} * {_SUMMARY_POINTS})) AS n"
+    )
+    points = points.selectExpr("features", "explode(array_repeat(videos / n, n)) AS weight")
+    attempts = [KMeans(k=clusters, weightCol="weight", seed=seed) for seed in range(restarts)]
+    models = run_together(cells.sparkSession, [partial(kmeans.fit, points) for kmeans in attempts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(assembler.transform(curves))
     return assigned.selectExpr("video_id", *SHARES, "bigint(prediction) AS cluster")
 
 
+def _grid_cells(curves: DataFrame) -> DataFrame:
+    """The number of `videos` and their mean curve in each cell of a grid over the shares."""
+    cell = [F.expr(f"floor({name} * {_GRID_STEPS}) AS {name}_step") for name in SHARES]
+    means = [F.expr(f"avg({name}) AS {name}") for name in SHARES]
+    return curves.groupBy(*cell).agg(F.expr("count(*) AS videos"), *means)
+
+
 def run_cluster_view_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's videos in four types of first-week growth."""
     return cluster_view_curves(read_snapshots(spark, data_dir))

@@ -120,7 +120,7 @@ def frequent_sets(members: DataFrame, min_owners: int, max_size: int) -> DataFra
         )
         levels.append(level.selectExpr("array_append(prefix, item) AS items", "owners"))
         endings = level.groupBy("prefix").agg(F.expr("collect_list(item) AS endings"))
-        open_ends = extended.join(endings, "prefix").selectExpr(
+        open_ends = join_null_safe(extended, endings, ["prefix"]).selectExpr(
             "prefix", "array_intersect(rest, endings) AS rest", "owners"
         )
     return reduce(DataFrame.union, levels)

@@ -25,12 +25,13 @@ TYPED_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in SNAPSHOT_TYPES.i
 
 
 def type_snapshots(raw: DataFrame) -> DataFrame:
-    """Parse the date and the counters. All rows and all other columns stay as they are."""
-    return raw.withColumns({"trending_date": parse_date("trending_date"), **_parsed_counters()})
+    """Parse the date and the counters, where present. All rows and other columns stay unchanged."""
+    parsed = {"trending_date": parse_date("trending_date"), **_parsed_counters()}
+    return raw.withColumns({name: value for name, value in parsed.items() if name in raw.columns})
 
 
 def type_archive(raw: DataFrame) -> DataFrame:
-    """The same as `type_snapshots`, but faster for millions of rows and slower for a few.
+    """`type_snapshots` for whole snapshots: faster for millions of rows, slower for a few.
 
     Dates are looked up in a broadcast calendar of the 36,525 readable ones instead of being parsed
     row by row. Spark drops the lookup from queries that don't use the date.

@@ -33,9 +33,13 @@ class CsvIngest(LiveJob):
         return stream.withColumn("usable", usable)
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
+        def part(rows: DataFrame, condition: str) -> DataFrame:
+            # Many small exports shouldn't become as many small files.
+            return rows.where(condition).drop("usable").hint("rebalance")
+
         outputs = {
-            self.table: lambda rows: type_snapshots(rows.where("usable").drop("usable")),
-            self.quarantine: lambda rows: rows.where("NOT usable").drop("usable"),
+            self.table: lambda rows: type_snapshots(part(rows, "usable")),
+            self.quarantine: lambda rows: part(rows, "NOT usable"),
         }
         distribute(changes, batch_id, outputs)
 
@@ -102,6 +106,8 @@ class DeliveryRouter(LiveJob):
 class FeedHealth(LiveJob):
     """Keeps the feed's volume, resends, invalid deliveries and delay per sliding window."""
 
+    columns = ("delivery_id", "received_at", "video_id", "trending_date", "views")
+
     _SCHEMA = """
         window_start timestamp, window_end timestamp, rows_received bigint, deliveries bigint,
         resent_rows bigint, invalid_deliveries bigint, max_lag_days bigint"""

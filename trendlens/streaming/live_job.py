@@ -9,7 +9,7 @@ at any time. Their state therefore only grows, and is kept on disk by RocksDB.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -33,6 +33,8 @@ class LiveJob(ABC):
     """A streaming query together with the stored tables that it maintains."""
 
     output_mode = "update"
+    # The columns of the stream that the job uses.
+    columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -58,22 +60,23 @@ class LiveJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.changes(stream)
+            self.changes(stream.selectExpr(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.commit)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _state_defaults(self.spark):
+        with _streaming_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return when it is stored."""
-        query = self.start(stream)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with _streaming_defaults(self.spark):
+            query = self.start(stream)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
 
 def record(table: VersionedTable, changes: DataFrame, batch_id: int) -> None:
@@ -98,12 +101,16 @@ def distribute(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Decide how the queries started meanwhile keep their state, where the session hasn't."""
-    settings = dict(_ROCKSDB_SETTINGS) if spark.conf.get(_PROVIDER, None) is None else {}
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for a while, settings that the session leaves open. A query copies them."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Spark would otherwise launch a task for every single file of a batch, just to look at it.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if spark.conf.get(_PROVIDER, None) is None:
+        settings |= _ROCKSDB_SETTINGS
     if is_local(spark):
         # Every partition opens a database of its own; Spark's 200 are too many for one process.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = cores
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -49,6 +49,8 @@ def _overlay(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
 class WeeklyTopCategory(LiveJob):
     """Keeps each week's leading category. A video counts in a week from its second delivery."""
 
+    columns = ("delivery_id", "video_id", "trending_date", "category_id", "views")
+
     _WEEK_CATEGORY = ["start_date", "category_id"]
 
     def __init__(self, spark: SparkSession, path: str, categories: DataFrame):
@@ -106,6 +108,8 @@ class WeeklyTopCategory(LiveJob):
 class PeriodTopTags(LiveJob):
     """Keeps the number of videos per period and tag, and each period's most used tags."""
 
+    columns = ("video_id", "trending_date", "tags")
+
     def __init__(self, spark: SparkSession, path: str, limit: int = 10):
         super().__init__(spark, path)
         self.limit = limit
@@ -141,6 +145,8 @@ class PeriodTopTags(LiveJob):
 class ChannelsByViews(LiveJob):
     """Keeps the channels with most views, counting each video once at its peak so far."""
 
+    columns = ("video_id", "trending_date", "channel_title", "views")
+
     # A channel is tallied by the date of its peaks, so its first and last survive a peak moving.
     _CHANNEL_DAY = ["channel_title", "trending_date"]
 
@@ -199,6 +205,8 @@ class ChannelsByViews(LiveJob):
 class CategoryBestRatio(LiveJob):
     """Keeps each listed category's videos with the best like/dislike ratio."""
 
+    columns = ("video_id", "title", "category_id", "views", "likes", "dislikes")
+
     _BEST_SCHEMA = """
         video_id string, category_id string, video_title string, views bigint,
         ratio_likes_dislikes double"""

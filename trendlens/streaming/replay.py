@@ -29,7 +29,7 @@ def replay_feed(job: LiveJob, deliveries: DataFrame, waves: int = 2) -> DataFram
     """Pass raw deliveries through a new job in the order of their receipt."""
     inbox = _new_inbox(job)
     for wave in _in_waves(deliveries, F.unix_seconds("received_at"), waves):
-        wave.write.mode("append").parquet(inbox)
+        wave.selectExpr(*job.columns).write.mode("append").parquet(inbox)
         job.catch_up(watch_feed(job.spark, inbox))
     return job.read()
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.intervals import merge_spans
 from trendlens.plans import steps
-from trendlens.sources.snapshots import type_snapshots
+from trendlens.sources.snapshots import COUNTERS, type_snapshots
 from trendlens.storage.versioned import KeyedTable, VersionedTable
 from trendlens.streaming.live_job import LiveJob, record
 
@@ -17,6 +17,11 @@ class LatestVideoState(LiveJob):
     wins even with lower counters, and a late row for an earlier day doesn't.
     """
 
+    # In the order in which deliveries are compared; the id settles it.
+    _CURRENT = ("trending_date", "received_at", "delivery_id")
+    _SHOWN = ("title", "channel_title", "category_id", *COUNTERS)
+    columns = ("video_id", *_CURRENT, *_SHOWN)
+
     _SCHEMA = """
         video_id string, delivery_id bigint, trending_date date, title string,
         channel_title string, category_id string, views bigint, likes bigint, dislikes bigint,
@@ -27,15 +32,11 @@ class LatestVideoState(LiveJob):
         self.table = KeyedTable(spark, f"{path}/videos", self._SCHEMA, ["video_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        current = F.expr(
-            """max(struct(trending_date, received_at, delivery_id,
-                          title, channel_title, category_id, views, likes, dislikes)) AS current"""
-        )
         return (
             steps.dated(type_snapshots(stream))
             .groupBy("video_id")
             .agg(
-                current,
+                F.max(F.struct(*self._CURRENT, *self._SHOWN)).alias("current"),
                 F.expr("min(trending_date) AS first_date"),
                 F.expr("max(views) AS peak_views"),
             )
@@ -58,6 +59,7 @@ class TrendingStreaks(LiveJob):
     """
 
     output_mode = "append"
+    columns = ("video_id", "trending_date", "views")
 
     _SCHEMA = """
         video_id string, start_date date, end_date date, streak_days bigint, peak_views bigint"""
@@ -94,6 +96,7 @@ class ViewSurges(LiveJob):
     """
 
     output_mode = "append"
+    columns = ("delivery_id", "video_id", "trending_date", "views")
 
     _SCHEMA = """
         delivery_id bigint, previous_delivery_id bigint, video_id string, trending_date date,
@@ -108,9 +111,7 @@ class ViewSurges(LiveJob):
         self.table = VersionedTable(spark, f"{path}/alerts", self._SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        readings = steps.dated(type_snapshots(stream)).selectExpr(
-            "delivery_id", "video_id", "trending_date", "views"
-        )
+        readings = steps.dated(type_snapshots(stream))
         later = steps.widely_viewed(readings, self.min_views).dropDuplicates(["delivery_id"])
         earlier = (
             readings.where("views > 0")
