@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, rows_of, session_with
+from tests.support import assert_same_rows, rows_of
 from tests.tables import category_json, csv_text, frame, snapshot
 from trendlens.sources.categories import (
     read_category_documents,
@@ -47,8 +47,8 @@ def read(request, spark, tmp_path):
             return parse_snapshot_csv(frame(spark, "file_name content", files.items())).collect()
         if request.param == "whole files":
             return read_snapshot_csv(spark, write(tmp_path, files)).collect()
-        session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "30000"})
-        return read_snapshot_csv(session, write(tmp_path, files), large_file_bytes=0).collect()
+        block_bytes = max(map(len, files.values())) // 100
+        return read_snapshot_csv(spark, write(tmp_path, files), block_bytes).collect()
 
     return read_files
 
@@ -88,10 +88,11 @@ def test_records_that_span_many_blocks_of_a_large_file(spark, tmp_path):
         snapshot(str(n), 0, description="".join(rng.choices(pieces, k=rng.choice([1, 5, 200]))))
         for n in range(40)
     ]
-    write(tmp_path, {"large.csv": csv_text(rows, end="\r\n"), "small.csv": csv_text(rows[:1])})
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "150"})
-    records = read_snapshot_csv(session, str(tmp_path), large_file_bytes=5000).collect()
-    assert_same_rows(records, as_read("large.csv", rows) + as_read("small.csv", rows[:1]))
+    files = {"large.csv": BOM + csv_text(rows, end="\r\n"), "small.csv": csv_text(rows[:1])}
+    write(tmp_path, files)
+    records = read_snapshot_csv(spark, str(tmp_path), block_bytes=100)
+    assert len(files["large.csv"]) > 100 * 100
+    assert_same_rows(records.collect(), as_read("large.csv", rows) + as_read("small.csv", rows[:1]))
 
 
 def test_columns_go_by_header_name(spark, tmp_path):

@@ -16,6 +16,7 @@ from trendlens.sources.tables import read_categories
 from trendlens.sql_definitions import sql_definition
 from trendlens.streaming import intake, rankings, videos
 
+NOW = datetime(2024, 6, 1, tzinfo=timezone.utc)
 FEED_JOBS = {
     "delivery_router": intake.DeliveryRouter,
     "feed_health": intake.FeedHealth,
@@ -43,10 +44,10 @@ def inbox(tmp_path):
 @pytest.fixture
 def deliver(inbox):
     """Hands some snapshots to a job as new deliveries, in a start of its own."""
-    ids, now = count(), datetime(2024, 6, 1, tzinfo=timezone.utc)
+    ids = count()
 
     def run(job, *snapshots):
-        rows = [{"delivery_id": next(ids), "received_at": now, **row} for row in snapshots]
+        rows = [{"delivery_id": next(ids), "received_at": NOW, **row} for row in snapshots]
         pq.write_table(pa.Table.from_pylist(rows, FEED), inbox / f"{next(ids)}.parquet")
         job.catch_up(watch_feed(job.spark, str(inbox)))
 
@@ -116,6 +117,27 @@ def test_each_export_is_loaded_once_across_restarts(spark, tmp_path, inbox):
     assert rows_of(job.quarantine.read(), "trending_date") == [("pending",)] * 2
 
 
+def test_tables_without_their_checkpoint_are_not_continued(session, tmp_path, deliver):
+    job = videos.TrendingStreaks(session, f"{tmp_path}/job")
+    job.table.add(job.read(), 0)
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        deliver(job, snapshot("a", 0, 1))
+
+
+def test_a_running_job_picks_up_new_deliveries(session, tmp_path, inbox):
+    job = videos.LatestVideoState(session, f"{tmp_path}/job")
+    query = job.start(watch_feed(session, str(inbox)), every="100 milliseconds")
+    try:
+        for number in range(2):
+            row = {"delivery_id": number, "received_at": NOW, **snapshot("a", number, 9 - number)}
+            pq.write_table(pa.Table.from_pylist([row], FEED), inbox / ".incomplete")
+            (inbox / ".incomplete").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert rows_of(job.read(), "views", "peak_views") == [(9 - number, 9)]
+    finally:
+        query.stop()
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(session, tmp_path, deliver):
     settings = dict(session.conf.getAll)
     deliver(videos.LatestVideoState(session, f"{tmp_path}/job"), snapshot("a", 0, 1))

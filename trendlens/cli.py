@@ -41,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("trendlens", description="Analytics on trending videos.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page during the job")
     commands = parser.add_subparsers(required=True)
 
     reports = commands.add_parser("reports", help="publish the six reports from CSV and JSON files")
@@ -79,12 +80,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("trendlens").getOrCreate()
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName("trendlens").config("spark.ui.enabled", arguments.ui)
+    return builder.getOrCreate()
 
 
 def _publish(arguments: argparse.Namespace) -> None:
-    files = (_session(), arguments.snapshots, arguments.categories)
+    files = (_session(arguments), arguments.snapshots, arguments.categories)
     layout = Layout(arguments.layout)
     if arguments.resume:
         resume_reports(read_inputs(*files, arguments.page_size), arguments.output, layout)
@@ -93,8 +95,8 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 
 def _list(_arguments: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
-        print(f"{name:42}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in find_jobs().items()}
+    print("".join(f"{name:42}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -103,7 +105,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"unknown job {arguments.job}; see `trendlens list`")
     if arguments.output and "output_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} keeps nothing of its own; use --result")
-    result = job(_session(), arguments.data, *([arguments.output] if arguments.output else []))
+    result = job(_session(arguments), arguments.data, *([arguments.output] if arguments.output else []))
     if arguments.result is None:
         result.show()
     elif arguments.format == "json":
@@ -117,9 +119,12 @@ def _live(arguments: argparse.Namespace) -> None:
     needs_categories = "categories" in inspect.signature(job_class).parameters
     if needs_categories and not arguments.categories:
         raise SystemExit(f"{arguments.job} needs --categories")
-    spark = _session()
+    spark = _session(arguments)
     categories = [read_category_file(spark, arguments.categories)] if needs_categories else []
     job = job_class(spark, arguments.output, *categories)
     watch = watch_snapshot_csv if job_class is intake.CsvIngest else watch_feed
     stream = watch(spark, arguments.inbox, files_per_batch=arguments.files_per_batch)
-    job.start(stream, arguments.every).awaitTermination()
+    if arguments.every:
+        job.start(stream, arguments.every).awaitTermination()
+    else:
+        job.catch_up(stream)

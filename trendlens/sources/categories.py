@@ -22,7 +22,7 @@ def read_category_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     # Spark's JSON parser stops after the first value. Put inside a list that has to end with a
     # known element, a document parses only if nothing is missing from it and nothing follows it.
-    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    text = F.expr("trim(LEADING '\N{BYTE ORDER MARK}' FROM value)")
     enclosed = F.concat(F.lit("["), text, F.lit(', {"_last": true}]'))
     schema = f"array<struct<{ITEMS_SCHEMA}, _last boolean>>"
     parsed = F.from_json(enclosed, schema, {"allowSingleQuotes": "false"})

@@ -1,57 +1,97 @@
-"""Finding the records of one very large multi-line CSV file with many tasks.
+"""Finding the records of very large multi-line CSV files with many tasks and no shuffle of text.
 
 Spark reads such a file in a single task, because a block of it doesn't show whether it begins
-inside a quoted field. But quotes come in pairs, doubled ones included. So the number of quotes in
-the blocks before settles that, and the file can be read as plain lines, block by block.
+inside a quoted field. But quotes come in pairs, doubled ones included: a line break ends a record
+exactly if an even number of quotes precede it. So a first pass counts the quotes of every block,
+which places the bounds between records, and a second reads the ranges between those bounds.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.sources.raw_files import ARROW_SCHEME
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, split at LF only, in the column `value`."""
-    return spark.read.text(path, lineSep="\n")
-
-
-def join_lines(lines: DataFrame) -> DataFrame:
-    """Each `record` in the result of `read_lines`, with its `file` and whether it `is_header`."""
-    block = "PARTITION BY file, block ORDER BY line"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    # A line begins a record if an even number of quotes precede it. Within a block, lines are
-    # counted for both cases: that the blocks before have an even number, or an odd one.
-    counted = (
-        lines.selectExpr(
-            "value",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-        )
-        .selectExpr("*", f"coalesce(sum(quotes) OVER ({block} {earlier}), 0) & 1 AS parity")
-        .selectExpr(
-            "*",
-            f"count_if(parity = 0) OVER ({block}) AS begun_if_even",
-            f"count_if(parity = 1) OVER ({block}) AS begun_if_odd",
-        )
+_BLOCKS_PER_TASK = 8
+
+
+def split_into_records(files: DataFrame, block_bytes: int) -> DataFrame:
+    """From rows of a `file` URI and its `size` to rows of file, is_header and record."""
+    inspect_blocks, read_ranges = _tasks()
+    blocks = files.selectExpr("*", f"explode(sequence(0L, size - 1, {block_bytes}L)) AS start")
+    tasks = max(
+        blocks.count() // _BLOCKS_PER_TASK, files.sparkSession.sparkContext.defaultParallelism
     )
-    before = f"OVER (PARTITION BY file ORDER BY block {earlier})"
-    begun = "IF(in_quotes, begun_if_odd, begun_if_even)"
-    blocks = (
-        counted.groupBy("file", "block")
-        .agg(
-            F.expr("sum(quotes) AS quotes"),
-            F.expr("max(begun_if_even) AS begun_if_even"),
-            F.expr("max(begun_if_odd) AS begun_if_odd"),
-        )
-        .selectExpr("*", f"coalesce(sum(quotes) {before}, 0) & 1 = 1 AS in_quotes")
-        .selectExpr("file", "block", "in_quotes", f"coalesce(sum({begun}) {before}, 0) AS offset")
+
+    def spread(ranges: DataFrame) -> DataFrame:
+        located = ranges.withColumn("uri", F.regexp_replace("file", *ARROW_SCHEME))
+        return located.repartition(tasks)
+
+    blocks = blocks.selectExpr("*", f"least(start + {block_bytes}, size) AS stop")
+    inspected = spread(blocks).mapInArrow(
+        inspect_blocks,
+        "file string, size long, stop long, quotes long, end_if_even long, end_if_odd long",
     )
-    text = "array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')"
-    return (
-        counted.join(blocks, ["file", "block"])
-        .groupBy("file", F.expr(f"offset + {begun} AS number"))
-        .agg(F.regexp_replace(F.expr(text), r"\r\z", "").alias("record"))
-        .where("record != ''")
-        .selectExpr("file", "number = 1 AS is_header", "record")
+    before = """OVER (PARTITION BY file ORDER BY stop
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    last_record_end = f"""CASE WHEN stop = size THEN size
+                               WHEN sum(quotes) {before} & 1 = 1 THEN end_if_odd
+                               ELSE end_if_even END"""
+    ranges = (
+        inspected.selectExpr("file", f"{last_record_end} AS stop")
+        .where("stop IS NOT NULL")
+        .selectExpr("file", f"coalesce(max(stop) {before}, 0) AS start", "stop")
     )
+    records = spread(ranges).mapInArrow(
+        read_ranges, "file string, is_header boolean, record binary"
+    )
+    text = F.expr(r"trim(TRAILING '\r\n' FROM string(record))")
+    return records.withColumn("record", text).where("record != ''")
+
+
+def _tasks():
+    """The two passes. Nested and with imports of their own, they need no package on executors."""
+    import codecs
+
+    import numpy as np
+    import pyarrow as pa
+    from pyarrow.fs import FileSystem
+
+    def with_bytes(batches):
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            filesystem, path = FileSystem.from_uri(row["uri"])
+            with filesystem.open_input_file(path) as file:
+                yield row, file.read_at(row["stop"] - row["start"], row["start"])
+
+    def line_ends(data):
+        """The offset after every line break, and whether an odd number of quotes precede it."""
+        symbols = np.frombuffer(data, np.uint8)
+        breaks = np.flatnonzero(symbols == ord("\n"))
+        quotes_before = np.searchsorted(np.flatnonzero(symbols == ord('"')), breaks)
+        return breaks + 1, (quotes_before & 1).astype(bool)
+
+    def inspect_blocks(batches):
+        for row, data in with_bytes(batches):
+            ends, odd = line_ends(data)
+            found = {"size": row["size"], "stop": row["stop"], "quotes": data.count(b'"')}
+            for name, candidates in {"end_if_even": ends[~odd], "end_if_odd": ends[odd]}.items():
+                found[name] = row["start"] + int(candidates[-1]) if len(candidates) else None
+            numbers = {name: pa.array([value], pa.int64()) for name, value in found.items()}
+            yield pa.record_batch({"file": [row["file"]], **numbers})
+
+    def read_ranges(batches):
+        for row, data in with_bytes(batches):
+            is_first = row["start"] == 0
+            text = data.removeprefix(codecs.BOM_UTF8) if is_first else data
+            ends, odd = line_ends(text)
+            offsets = np.concatenate([[0], ends[~odd], [len(text)]]).astype(np.int32)
+            count = len(offsets) - 1
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
+            yield pa.record_batch(
+                {
+                    "file": pa.repeat(row["file"], count),
+                    "is_header": (np.arange(count) == 0) & is_first,
+                    "record": pa.Array.from_buffers(pa.binary(), count, buffers),
+                }
+            )
+
+    return inspect_blocks, read_ranges

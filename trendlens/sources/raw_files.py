@@ -1,5 +1,8 @@
 """Folders of raw files: naming and watching them, and restoring them from a table."""
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +10,8 @@ from trendlens.storage.filesystem import Folder
 
 # Spark's readers skip names that begin with a dot or an underscore, and cannot open a colon.
 _PLAIN_FILE_NAME = r"\A[^._/:][^/:]*\z"
-# Hadoop's and Arrow's names for the same file system.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The pattern and replacement that turn a URI of Hadoop's into one of Arrow's.
+ARROW_SCHEME = (r"\As3[an]:", "s3:")
 
 
 def source_file_name(uri: str = "_metadata.file_path") -> Column:
@@ -32,8 +35,7 @@ def restore_files(files: DataFrame, folder: str) -> None:
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    scheme, location = target.uri.split(":", 1)
-    uri = location if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
+    uri = re.sub(*ARROW_SCHEME, quote(target.uri, safe=":/@"))
 
     # Nested and with imports of its own, this runs on executors that lack the package.
     def write(batches):

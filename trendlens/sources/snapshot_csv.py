@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trendlens.sources.large_csv import join_lines, read_lines
+from trendlens.sources.large_csv import split_into_records
 from trendlens.sources.raw_files import source_file_name, watch_options
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
 
@@ -28,8 +28,9 @@ EXPORT_HEADER = (
     "description",
 )
 
-# A larger file is worth the shuffles that it takes to share it among tasks.
-LARGE_FILE_BYTES = 1024**3
+BLOCK_BYTES = 16 * 1024**2
+# Sharing a file among tasks takes about three times the work, which pays only for a large one.
+_MAX_BLOCKS_OF_SMALL_FILE = 64
 
 # Quotes are escaped by doubling, so a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"'}
@@ -45,35 +46,37 @@ _FILE_OPTIONS = {
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
 
 
-def read_csv_records(
-    spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every column of the CSV files at `path` as text, after `file_name`.
 
     Empty and missing fields are null; surplus fields and blank lines are ignored. The files have
-    to agree in their header. Each is read by one task, unless it exceeds `large_file_bytes`.
+    to agree in their header. A small or compressed file is read by one task, and a large one in
+    blocks of `block_bytes` by many.
 
     Values are unchanged, with one exception that Spark's reader offers no way around while it
     detects line ends: in a small file whose records end in CRLF, a CRLF inside quotes becomes LF.
     """
-    lines = read_lines(spark, path)
+    lines = spark.read.text(path)
     first_line = lines.where("_metadata.file_block_start = 0").first()
     header = next(csv.reader([first_line.value])) if first_line else EXPORT_HEADER
-    is_large = F.col("_metadata.file_size") > large_file_bytes
+    is_large = F.expr(
+        f"""_metadata.file_size > {block_bytes * _MAX_BLOCKS_OF_SMALL_FILE}
+            AND endswith(_metadata.file_name, '.csv')"""
+    )
 
     whole_files = spark.read.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(path)
     records = whole_files.where(~is_large).select(source_file_name().alias("file_name"), "*")
     if lines.where(is_large).isEmpty():
         return records
-    joined = join_lines(lines.where(is_large)).withColumn("file", source_file_name("file"))
-    return records.union(_parse_records(joined, header))
+    listing = spark.read.format("binaryFile").load(path).where(is_large)
+    large_files = listing.selectExpr("_metadata.file_path AS file", "length AS size")
+    split = split_into_records(large_files, block_bytes)
+    return records.union(_parse_records(split.withColumn("file", source_file_name("file")), header))
 
 
-def read_snapshot_csv(
-    spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def read_snapshot_csv(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`file_name` and the ten raw snapshot columns, picked by name from among any others."""
-    records = read_csv_records(spark, path, large_file_bytes)
+    records = read_csv_records(spark, path, block_bytes)
     _require_snapshot_columns(records.columns, path)
     return records.selectExpr("file_name", *SNAPSHOT_COLUMNS)
 

@@ -152,7 +152,8 @@ class KeyedTable(VersionedTable):
         commits = self.commits(before)
         rows = self._scan([commit.folder for commit in commits])
         if matching is not None and commits:
-            rows = join_null_safe(rows, matching.selectExpr(*self.keys), self.keys, "left_semi")
+            wanted = matching.selectExpr(*self.keys).distinct()
+            rows = join_null_safe(rows, wanted, self.keys, "left_semi")
         if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.concurrency import run_together
+from trendlens.storage.filesystem import Folder
 from trendlens.storage.versioned import VersionedTable
 from trendlens.storage.workspace import is_local
 
@@ -58,6 +59,10 @@ class LiveJob(ABC):
         With an interval such as "5 minutes" it keeps running. Without one it processes what has
         arrived and then stops.
         """
+        home = Folder(self.spark, self.path)
+        if home.glob("*/commit=*") and not home.child("checkpoint").exists():
+            # Batch ids would begin again at 0, and the tables would take them for repeats.
+            raise FileNotFoundError(f"{self.path} has tables but no checkpoint to resume from")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(stream.selectExpr(*self.columns))
