@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
@@ -6,6 +8,26 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables
 
 _JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a `side_by_side` test a few at a time: alone, each leaves most cores idle.
+
+    All cases get the fixtures of the first, so these must be safe to share.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test, pool = pyfuncitem.function, ThreadPoolExecutor(max_workers=6)
+        pyfuncitem.session.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+        shared = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
+        for case in pyfuncitem.session.items:
+            if case.function is test:
+                case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +65,8 @@ def large_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def folders(sample_dir, large_dir, awkward_dir):
+    return {"sample": sample_dir, "large": large_dir, "awkward": awkward_dir}

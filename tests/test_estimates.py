@@ -13,12 +13,10 @@ from trendlens.analytics.tag_network import run_related_videos
 from trendlens.sources.tables import read_snapshots
 
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_distinct_reach(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_distinct_reach(spark, folders, data):
+    data_dir = folders[data]
     truth = exact(
         data_dir,
         """SELECT period_start, category_id, count(DISTINCT video_id), count(DISTINCT channel_title)
@@ -37,7 +35,10 @@ def test_summaries_can_be_added_in_overlapping_parts(spark, awkward_dir, tmp_pat
     assert rows_of(summaries.estimate()) == rows_of(at_once)
 
 
-def test_view_quantiles(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_view_quantiles(spark, folders, data):
+    data_dir = folders[data]
     truth = exact(
         data_dir,
         """SELECT category_id, week_start, list(views ORDER BY views) FROM snapshots
@@ -67,7 +68,10 @@ def assert_heavy_tags(reported, counts):
     assert heavy and heavy <= {row[:2] for row in reported}
 
 
-def test_heavy_tags(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_heavy_tags(spark, folders, data):
+    data_dir = folders[data]
     truth = exact(
         data_dir,
         """SELECT period_start, tag, count(*) FROM tag_pieces
@@ -96,7 +100,10 @@ def assert_overlaps(reported, vocabularies):
     assert all(0 <= shared <= either for *_, either, shared in reported)
 
 
-def test_category_tag_overlap(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_category_tag_overlap(spark, folders, data):
+    data_dir = folders[data]
     truth = exact(
         data_dir,
         """SELECT category_id, list(DISTINCT tag)
@@ -116,9 +123,10 @@ def test_overlap_of_vocabularies_larger_than_the_sketches(spark):
     assert_overlaps(rows_of(overlap), {category: set(span) for category, span in spans.items()})
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_related_videos(request, spark, data):
-    data_dir = request.getfixturevalue(data)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_related_videos(spark, folders, data):
+    data_dir = folders[data]
     truth = exact(
         data_dir,
         """WITH sized AS (SELECT *, count(*) OVER (PARTITION BY video_id) AS n FROM video_tags)

@@ -24,12 +24,10 @@ FIRST_ROWS = """
         PARTITION BY video_id ORDER BY trending_date, category_id, title, tags) = 1"""
 
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_categories_are_predicted_for_new_and_unlisted_videos(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_categories_are_predicted_for_new_and_unlisted_videos(spark, folders, data):
+    data_dir = folders[data]
     videos = exact(data_dir, FIRST_ROWS)
     training = Counter(own for _, own, listed, recent in videos if listed and not recent)
     predicted = rows_of(category.run_predict_video_category(spark, data_dir))
@@ -57,7 +55,10 @@ def test_a_prediction_ignores_the_videos_own_category(spark, sample_dir):
     assert rows_of(blind, *columns) == predicted
 
 
-def test_forecasts_beat_unchanged_views(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_forecasts_beat_unchanged_views(spark, folders, data):
+    data_dir = folders[data]
     truth = exact(
         data_dir,
         """WITH days AS (SELECT * FROM daily_views WHERE views > 0)
@@ -88,7 +89,10 @@ def test_a_forecast_ignores_later_days(spark, sample_dir):
     assert on_first_day(altered) == pytest.approx(on_first_day(honest))
 
 
-def test_first_days_tell_who_lasts(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_first_days_tell_who_lasts(spark, folders, data):
+    data_dir = folders[data]
     truth = exact(
         data_dir,
         """SELECT video_id, debut, bool_or(trending_date - debut BETWEEN 7 AND 13)
@@ -115,7 +119,10 @@ def test_the_chance_of_lasting_ignores_later_days(spark, sample_dir):
     assert dict(rows_of(blind, *columns)) == pytest.approx(dict(rows_of(honest, *columns)))
 
 
-def test_curves_form_four_tight_clusters(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_curves_form_four_tight_clusters(spark, folders, data):
+    data_dir = folders[data]
     weeks = exact(
         data_dir,
         """SELECT video_id, list(views ORDER BY trending_date) FROM (
@@ -141,7 +148,10 @@ def test_curves_form_four_tight_clusters(spark, data_dir):
         assert within <= 0.15 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_suggested_tags_are_new_varied_and_adopted(spark, data_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_suggested_tags_are_new_varied_and_adopted(spark, folders, data):
+    data_dir = folders[data]
     usage = exact(
         data_dir,
         """SELECT DISTINCT channel_title, tag, max(trending_date) OVER () - trending_date < 60
@@ -200,10 +210,12 @@ def test_topics_refine_the_categories_that_they_never_saw(spark, large_dir):
     assert max(counts.total() for counts in by_topic.values()) <= 0.2 * len(found)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", [job for job in find_jobs() if job.startswith("models.")])
 @pytest.mark.parametrize("days", [0, 1, 70])
-def test_models_run_on_next_to_nothing(spark, tmp_path, job, days):
+def test_models_run_on_next_to_nothing(spark, tmp_path_factory, job, days):
     texts = {"channel_title": "c", "category_id": "1", "tags": "t"}
     rows = [snapshot(video, n, 100 + n, **texts) for video in "axy" for n in range(days)]
     rows += [snapshot("b", n) for n in range(40, days)]
-    find_jobs()[job](spark, write_tables(tmp_path, rows)).collect()
+    data_dir = write_tables(tmp_path_factory.mktemp(f"{job}-{days}-"), rows)
+    find_jobs()[job](spark, data_dir).collect()

@@ -45,6 +45,7 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("report", catalog.REPORTS, ids=lambda report: report.name)
 def test_reports_read_only_what_they_need_and_stay_in_the_jvm(as_if_large, awkward_dir, report):
     plan = executed_plan(report.compute(archive_inputs(as_if_large, awkward_dir)))

@@ -92,6 +92,7 @@ def test_ratio_needs_more_than_100000_views_but_no_dislikes(snapshots, categorie
     ]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("report", REPORTS[:5], ids=lambda report: report.name)
 def test_pages_hold_the_same_report(spark, awkward_dir, report):
     unpaged = rows_of(report.compute(archive_inputs(spark, awkward_dir)))

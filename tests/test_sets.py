@@ -41,6 +41,7 @@ def brute_force_pairs(sets, threshold, min_size):
             yield a, b, len(sets[a]), len(sets[b]), shared, shared / either
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("min_shared, block_size", [(1, 16), (3, 1000), (3, 200), (4, 8)])
 def test_pair_counts(spark, min_shared, block_size):
     sets = random_sets(1)
@@ -67,6 +68,7 @@ def test_frequent_sets(spark):
     assert_same_rows(frequent_sets(members_of(spark, sets), min_owners, 4).collect(), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "threshold, min_size, piece_size, slice_size",
     [(0.5, 10, 32, 512), (0.5, 1, 8, 3), (0.3, 1, 16, 5), (0.6, 5, 4, 2), (1, 1, 32, 2)],
@@ -77,6 +79,7 @@ def test_similar_pairs(spark, threshold, min_size, piece_size, slice_size):
     assert_same_rows(found.collect(), brute_force_pairs(sets, threshold, min_size))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("slice_size", [1, 32])
 def test_everyone_gets_as_many_similar_sets_as_it_can(spark, slice_size):
     sets = random_sets(4)

@@ -17,6 +17,7 @@ from trendlens.sql_definitions import sql_definition
 from trendlens.streaming import intake, rankings, videos
 
 NOW = datetime(2024, 6, 1, tzinfo=timezone.utc)
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
 FEED_JOBS = {
     "delivery_router": intake.DeliveryRouter,
     "feed_health": intake.FeedHealth,
@@ -32,7 +33,7 @@ FEED_JOBS = {
 
 @pytest.fixture(scope="module")
 def session(spark):
-    return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    return session_with(spark, FEW_PARTITIONS)
 
 
 @pytest.fixture
@@ -54,10 +55,13 @@ def deliver(inbox):
     return run
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", FEED_JOBS)
-def test_disorder_and_a_crash_change_nothing(session, awkward_dir, inbox, monkeypatch, name):
+def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path_factory, name):
+    session = session_with(spark, FEW_PARTITIONS)
+    inbox, home = (tmp_path_factory.mktemp(f"{name}-{use}") for use in ("inbox", "job"))
     categories = [read_categories(session, awkward_dir)] if "category" in name else []
-    job = FEED_JOBS[name](session, str(inbox.parent / "job"), *categories)
+    job = FEED_JOBS[name](session, str(home), *categories)
     # The table is shuffled, so its thirds are out of order and hold each other's resends.
     feed = pq.read_table(f"{awkward_dir}/snapshot_feed.parquet")
     for number, part in enumerate(feed.to_batches(max_chunksize=len(feed) // 3 + 1)):
@@ -69,9 +73,10 @@ def test_disorder_and_a_crash_change_nothing(session, awkward_dir, inbox, monkey
         if batch_id == 1:
             raise RuntimeError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(job, "commit", crash_after_second_batch)
-        job.catch_up(stream)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job.catch_up(stream)
     job.catch_up(stream)
     assert_matches_sql(job.read(), sql_definition("streaming", name), awkward_dir)
 

@@ -105,7 +105,8 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"unknown job {arguments.job}; see `trendlens list`")
     if arguments.output and "output_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} keeps nothing of its own; use --result")
-    result = job(_session(arguments), arguments.data, *([arguments.output] if arguments.output else []))
+    options = {"output_dir": arguments.output} if arguments.output else {}
+    result = job(_session(arguments), arguments.data, **options)
     if arguments.result is None:
         result.show()
     elif arguments.format == "json":
