@@ -3,7 +3,6 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from tests.support import files_in, rows_of
@@ -86,7 +85,7 @@ def test_nothing_is_written_if_one_report_exists(command, tmp_path):
 
 def test_a_single_report_is_not_overwritten(spark, awkward_dir, tmp_path):
     jobs.run_category_best_ratio(spark, awkward_dir, str(tmp_path))
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="already published"):
         jobs.run_category_best_ratio(spark, awkward_dir, str(tmp_path))
 
 

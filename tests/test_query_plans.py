@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame
 
 from tests.support import session_with
 from trendlens.operators.joins import join_null_safe
-from trendlens.plans import catalog, steps
+from trendlens.plans import catalog, reports, steps
 from trendlens.plans.jobs import archive_inputs
 from trendlens.sources.tables import read_snapshots
 
-# For each report, the columns of each of its scans of the snapshots.
+# For each report, the columns of each scan of the snapshots in its plan. The two that are about
+# the longest-trending videos have scanned the ids before, to find those.
 SCANS = {
-    catalog.LONGEST_TRENDING: [
-        "video_id",
-        "video_id trending_date title views likes dislikes description",
-    ],
+    catalog.LONGEST_TRENDING: ["video_id trending_date title views likes dislikes description"],
     catalog.WEEKLY_TOP_CATEGORY: ["video_id trending_date category_id views"],
     catalog.PERIOD_TOP_TAGS: ["video_id trending_date tags"],
     catalog.CHANNELS_BY_VIEWS: ["video_id trending_date channel_title views"],
-    catalog.CHANNELS_BY_DAYS: ["video_id", "video_id channel_title", "video_id title"],
+    catalog.CHANNELS_BY_DAYS: ["video_id channel_title", "video_id title"],
     catalog.CATEGORY_BEST_RATIO: ["video_id title category_id views likes dislikes"],
 }
 
@@ -60,6 +58,13 @@ def test_filters_on_missing_values_reach_the_scan(as_if_large, awkward_dir):
     assert "IsNotNull(video_id)" in pushed and "IsNotNull(trending_date)" in pushed
 
 
+def test_winners_are_found_from_ids_alone_and_then_filter_the_scan(as_if_large, awkward_dir):
+    snapshots = read_snapshots(as_if_large, awkward_dir)
+    counting = executed_plan(steps.longest_trending_videos(snapshots))
+    assert re.findall(r"ReadSchema: (.*)", counting) == ["struct<video_id:string>"]
+    assert "PushedFilters: [In(video_id" in executed_plan(reports.longest_trending(snapshots))
+
+
 def test_groups_are_trimmed_before_the_shuffle_and_unused_dates_cost_nothing(spark, awkward_dir):
     plan = executed_plan(steps.best_rated_snapshots(read_snapshots(spark, awkward_dir)))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)

@@ -54,7 +54,7 @@ class KeyedArchive:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DatePartitionedTable(spark, path, self._SCHEMA, "week")
+        self.table = DatePartitionedTable(spark, path, self._SCHEMA, "week", sort_by=_KEY)
 
     def load(self, snapshots: DataFrame) -> None:
         """Start the table afresh, with the highest reading of each video and day."""

@@ -30,7 +30,7 @@ class TypedSnapshots:
 
     def __init__(self, spark: SparkSession, path: str):
         self.accepted = DatePartitionedTable(
-            spark, f"{path}/accepted", TYPED_SCHEMA, "trending_date"
+            spark, f"{path}/accepted", TYPED_SCHEMA, "trending_date", sort_by=["video_id"]
         )
         self.quarantine = VersionedTable(
             spark, f"{path}/quarantine", f"{RAW_SCHEMA}, reject_reason string"

@@ -64,6 +64,7 @@ class Report:
         return to_document(entries, RecordList(self.array_name, fields, order))
 
 
+# The names of the folders and of the arrays in them are those that readers of the reports expect.
 LONGEST_TRENDING = Report(
     "top_trending_videos",
     "videos",

@@ -48,6 +48,7 @@ def lay_out(report: Report, inputs: Inputs, layout: Layout) -> DataFrame:
 
 def publish_report(report: Report, inputs: Inputs, output_dir: str, layout: Layout) -> None:
     """Compute and write one report; fail if its folder exists."""
+    require_unpublished(inputs.snapshots.sparkSession, output_dir, [report])
     write_json_lines(lay_out(report, inputs, layout), report.folder(output_dir))
     _log.info("published %s", report.folder(output_dir))
 

@@ -32,8 +32,18 @@ _MOST_TRENDING_CHANNEL = desc("total_trending_days") + asc("channel_title")
 
 
 def snapshots_of_longest_trending(snapshots: DataFrame, limit: int = 10) -> DataFrame:
-    """All snapshots of the longest-trending videos, with their position and num_trending_days."""
-    return rows_of_winners(snapshots, steps.longest_trending_videos(snapshots, limit), ["video_id"])
+    """All snapshots of the longest-trending videos, with their position and num_trending_days.
+
+    The `limit` winners are determined when this is called, from the ids alone. As a filter rather
+    than a join they then reach the scan, which can skip the long texts of all other videos.
+    """
+    winners = sorted(steps.longest_trending_videos(snapshots, limit).collect())
+    ids = [winner.video_id for winner in winners]
+    days = F.lit([winner.num_trending_days for winner in winners]).cast("array<bigint>")
+    position = F.array_position(F.lit(ids).cast("array<string>"), F.col("video_id"))
+    return snapshots.where(F.col("video_id").isin(ids)).withColumns(
+        {"position": position, "num_trending_days": F.get(days, position.cast("int") - 1)}
+    )
 
 
 def top_video_snapshots(snapshots: DataFrame, limit: int = 10) -> DataFrame:
@@ -157,11 +167,10 @@ def channels_by_views(
 
 def channel_day_entries(snapshots: DataFrame, limit: int = 10, top_videos: int = 10) -> DataFrame:
     """The entries of `channels_by_days` as flat rows, each with its channel's place and total."""
-    channel_videos = (
-        snapshots_of_longest_trending(snapshots, top_videos)
-        .selectExpr("channel_title", "video_id", "num_trending_days AS trending_days")
-        .distinct()
-    )
+    rows = snapshots_of_longest_trending(snapshots, top_videos)
+    channel_videos = rows.selectExpr(
+        "channel_title", "video_id", "num_trending_days AS trending_days"
+    ).distinct()
     totals = channel_videos.groupBy("channel_title").agg(
         F.expr("sum(trending_days * trending_days) AS total_trending_days"),
         F.expr("collect_list(struct(video_id, trending_days)) AS videos"),
@@ -170,7 +179,7 @@ def channel_day_entries(snapshots: DataFrame, limit: int = 10, top_videos: int =
     winners = top_k(totals, _MOST_TRENDING_CHANNEL, limit).selectExpr(
         "position", "channel_title", "total_trending_days", "inline(videos)"
     )
-    titles = snapshots.selectExpr("video_id", "title AS video_title")
+    titles = rows.selectExpr("video_id", "title AS video_title")
     return rows_of_winners(titles, winners, ["video_id"])
 
 

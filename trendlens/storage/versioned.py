@@ -101,11 +101,22 @@ class VersionedTable:
 
 
 class DatePartitionedTable(VersionedTable):
-    """A table partitioned by a date, in which added rows replace the partitions they fall in."""
+    """A table partitioned by a date, in which added rows replace the partitions they fall in.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+    Files are sorted by `sort_by`, so that a filter on those columns skips most of their pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str,
+        sort_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def read(self, before: int | None = None, only: Collection[date] | None = None) -> DataFrame:
         """The newest version of every partition, or `only` of some."""
@@ -124,7 +135,9 @@ class DatePartitionedTable(VersionedTable):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        balanced = rows.hint("rebalance", self.partition_by)
+        ordered = balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
+        writer = ordered.write.partitionBy(self.partition_by)
         writer.options(**WRITE_SUCCESS_MARKER).parquet(folder)
 
 
