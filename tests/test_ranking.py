@@ -1,4 +1,4 @@
-"""Rankings, lists and spans against brute force, with a group that holds half of all rows."""
+"""Rankings, lists, joins and spans against brute force, with one group of half of all rows."""
 
 import random
 from collections import defaultdict
@@ -20,6 +20,7 @@ from trendlens.operators.ranking import (
     top_k_per_group,
     with_tie_bounds,
 )
+from trendlens.operators.threshold_join import join_at_least
 
 _rng = random.Random(3)
 ROWS = [
@@ -112,6 +113,18 @@ def test_null_keys_join_each_other_but_not_empty_text(spark):
     assert rows_of(join_null_safe(left, right, ["k"], "left")) == expected
 
 
+def test_threshold_join_finds_every_pair_once(spark):
+    rng = random.Random(4)
+    left, right = (
+        [(rng.choice(["hot", "hot", f"k{n % 9}"]), int(50 ** rng.random()), n) for n in range(200)]
+        for _ in range(2)
+    )
+    sides = frame(spark, "k value x", left), frame(spark, "k bound y", right)
+    expected = [(*a, *b[1:]) for a in left for b in right if a[0] == b[0] and a[1] >= b[1]]
+    joined = join_at_least(*sides, ["k"], "value", "bound", lane_size=3)
+    assert_same_rows(joined.collect(), expected)
+
+
 def test_counter_growth_needs_two_readings(spark):
     readings = [("a", 100), ("a", 400), ("a", 250), ("b", 9), ("c", None), ("c", None)]
     readings += [("d", 5), ("d", 5), ("e", 7), ("e", None)]

@@ -5,7 +5,7 @@ under its batch id, so one that is run again after a stop finishes what is missi
 nothing.
 
 The jobs set no watermark: a snapshot counts however late it comes, and a delivery may be resent
-at any time. Their state therefore only grows, and is kept on disk by RocksDB.
+at any time. Their state therefore only grows, and is kept on disk: by RocksDB, or in their tables.
 """
 
 from abc import ABC, abstractmethod
@@ -24,9 +24,8 @@ from trendlens.storage.workspace import is_local
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Upload only what a batch changed, and keep a join's state in one database instead of four.
+    # Upload only what a batch changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

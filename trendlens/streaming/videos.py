@@ -1,9 +1,13 @@
 """Following single videos through the feed: their state, their streaks and their surges."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.intervals import merge_spans
+from trendlens.operators.joins import join_null_safe
+from trendlens.operators.threshold_join import join_at_least
 from trendlens.plans import steps
 from trendlens.sources.snapshots import COUNTERS, type_snapshots
 from trendlens.storage.versioned import KeyedTable, VersionedTable
@@ -93,6 +97,9 @@ class ViewSurges(LiveJob):
 
     An alert is about two deliveries and is raised when the second of them arrives, whichever day
     it is for. Corrections form alerts of their own and withdraw none.
+
+    A batch is matched against the stored readings of its own videos and neighbouring days. Spark's
+    join of two streams would instead compare all deliveries of a video's day in one task.
     """
 
     output_mode = "append"
@@ -108,26 +115,42 @@ class ViewSurges(LiveJob):
         super().__init__(spark, path)
         self.factor = factor
         self.min_views = min_views
+        self.readings = VersionedTable(
+            spark,
+            f"{path}/readings",
+            "delivery_id bigint, video_id string, trending_date date, views bigint",
+        )
         self.table = VersionedTable(spark, f"{path}/alerts", self._SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        readings = steps.dated(type_snapshots(stream))
-        later = steps.widely_viewed(readings, self.min_views).dropDuplicates(["delivery_id"])
-        earlier = (
-            readings.where("views > 0")
-            .dropDuplicates(["delivery_id"])
-            .selectExpr(
-                "delivery_id AS previous_delivery_id",
-                "video_id",
-                "date_add(trending_date, 1) AS trending_date",
-                "views AS previous_views",
-            )
-        )
-        pairs = later.join(earlier, ["video_id", "trending_date"])
-        return pairs.where(f"views >= {self.factor} * previous_views")
+        return steps.dated(type_snapshots(stream)).where("views > 0")
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
-        record(self.table, changes, batch_id)
+        days = changes.agg(F.collect_set("trending_date")).first()[0]
+        nearby = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
+        known = self.readings.read(before=batch_id).where(F.col("trending_date").isin(nearby))
+        unseen = join_null_safe(changes.distinct(), known, self.columns, "left_anti")
+        self.readings.add(unseen.sortWithinPartitions("trending_date"), batch_id)
+
+        new = self.readings.read_added(batch_id)
+        old = join_null_safe(known, new.select("video_id").distinct(), ["video_id"], "left_semi")
+        readings = new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false"))
+        self.table.add(self._alerts(readings), batch_id)
+
+    def _alerts(self, readings: DataFrame) -> DataFrame:
+        """The surges between readings of which at least one `is_new`."""
+        later = steps.widely_viewed(readings, self.min_views)
+        # Each earlier reading is keyed by the day and the kinds of later ones that it may meet.
+        earlier = readings.selectExpr(
+            "video_id",
+            "date_add(trending_date, 1) AS trending_date",
+            "explode(IF(is_new, array(true, false), array(true))) AS is_new",
+            "delivery_id AS previous_delivery_id",
+            "views AS previous_views",
+            f"{self.factor} * views AS needed",
+        )
+        keys = ["video_id", "trending_date", "is_new"]
+        return join_at_least(later, earlier, keys, "views", "needed").drop("is_new", "needed")
 
     def read(self) -> DataFrame:
         return self.table.read()
