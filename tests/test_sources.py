@@ -97,7 +97,7 @@ def test_records_that_span_many_blocks_of_a_large_file(spark, tmp_path):
 
 def test_columns_go_by_header_name(spark, tmp_path):
     rows = [snapshot("v", 0, 5, title="t", description="d")]
-    header = [*reversed(SNAPSHOT_COLUMNS), "other.column", "one more"]
+    header = ["", *reversed(SNAPSHOT_COLUMNS), "other.column", "one more"]
     write(tmp_path, {"a.csv": BOM + csv_text(rows, header, "\r\n")})
     assert rows_of(read_snapshot_csv(spark, f"{tmp_path}/a.csv")) == as_read("a.csv", rows)
 
