@@ -70,7 +70,9 @@ def test_files_in_six_documents_out(command, tmp_path):
 
 
 def test_pages_from_the_command_line(command, tmp_path):
-    main([*command, "--layout", "rows", "--page-size", "1"])
+    with pytest.raises(ValueError, match="layout 'rows'"):
+        main([*command, "--page-size", "1"])
+    main([*command, "--resume", "--layout", "rows", "--page-size", "1"])
     pages = lines_of(catalog.LONGEST_TRENDING, tmp_path / "out")
     days = {page["page"]: [day["views"] for day in page["trending_days"]] for page in pages}
     assert days == {1: [150_000], 2: [160_000]}

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from tests.support import files_in, rows_of, session_with
 from tests.tables import day, frame
 from trendlens.storage.json_lines import export_json_lines, write_json_lines
 from trendlens.storage.versioned import DatePartitionedTable, KeyedTable, VersionedTable
-from trendlens.storage.workspace import new_location, shared_folder, store
+from trendlens.storage.workspace import checkpoint, new_location, shared_folder, store
 
 SCHEMA = "k string, n bigint"
 
@@ -23,6 +24,23 @@ def test_intermediate_data_goes_to_the_configured_folder(spark, tmp_path):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def lose_executors(spark):
+    """Forget everything that executors hold: their shuffle outputs and cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@pytest.mark.parametrize("keep", [checkpoint, partial(store, purpose="x")])
+def test_intermediate_data_outlives_the_executors(spark, keep):
+    unrepeatable = spark.range(100).selectExpr("reflect('java.util.UUID', 'randomUUID') AS id")
+    shuffled = keep(unrepeatable.repartition(3)).repartition(2)
+    before = sorted(shuffled.collect())
+    lose_executors(spark)
+    assert sorted(shuffled.collect()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -38,6 +38,12 @@ def publish_market_weeks(
     return export_json_lines(weeks, output_dir, partition_by=["market"])
 
 
+def market_category_usage(records: DataFrame, categories: DataFrame) -> DataFrame:
+    """How many records each category id has in each market, and the name it has there, if any."""
+    usage = records.groupBy("market", "category_id").agg(F.expr("count(*) AS snapshots"))
+    return with_category_name(usage, categories, also_on=["market"])
+
+
 def market_video_overlap(snapshots: DataFrame) -> DataFrame:
     """For every two markets that share videos: how many, and which market has them first.
 
@@ -102,6 +108,13 @@ def run_market_weekly_top_category(
     )
 
 
+def run_market_category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category ids in every market's exports, named from that market's JSON document."""
+    records = parse_snapshot_csv(read_table(spark, data_dir, "snapshot_files"))
+    categories = read_market_categories(spark, restore_category_files(spark, data_dir))
+    return market_category_usage(records, categories)
+
+
 def run_market_video_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trending videos the markets share, and who picks them up first."""
     records = parse_snapshot_csv(read_table(spark, data_dir, "snapshot_files"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from trendlens.plans.publishing import Layout, publish_from_files, read_inputs, resume_reports
+from trendlens.plans.publishing import Layout, publish_from_files
 from trendlens.registry import find_jobs
 from trendlens.sources.categories import read_category_file
 from trendlens.sources.feed import watch_feed
@@ -86,12 +86,15 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 
 def _publish(arguments: argparse.Namespace) -> None:
-    files = (_session(arguments), arguments.snapshots, arguments.categories)
-    layout = Layout(arguments.layout)
-    if arguments.resume:
-        resume_reports(read_inputs(*files, arguments.page_size), arguments.output, layout)
-    else:
-        publish_from_files(*files, arguments.output, layout, arguments.page_size)
+    publish_from_files(
+        _session(arguments),
+        arguments.snapshots,
+        arguments.categories,
+        arguments.output,
+        Layout(arguments.layout),
+        arguments.page_size,
+        arguments.resume,
+    )
 
 
 def _list(_arguments: argparse.Namespace) -> None:

@@ -38,8 +38,7 @@ class Layout(Enum):
 
 def lay_out(report: Report, inputs: Inputs, layout: Layout) -> DataFrame:
     """The lines of a report."""
-    if inputs.page_size is not None and layout is not Layout.ROWS:
-        raise ValueError("pages can only be published in the layout 'rows'")
+    _require_rows_for_pages(layout, inputs.page_size)
     rows = report.compute(inputs)
     if layout is Layout.DOCUMENT:
         return report.to_document(rows)
@@ -120,7 +119,21 @@ def publish_from_files(
     output_dir: str,
     layout: Layout = Layout.DOCUMENT,
     page_size: int | None = None,
+    resume: bool = False,
 ) -> None:
-    """The whole batch job: snapshot CSV files and a category JSON file in, six reports out."""
-    require_unpublished(spark, output_dir, REPORTS)
-    publish_reports(read_inputs(spark, snapshot_csv, category_json, page_size), output_dir, layout)
+    """The whole batch job: snapshot CSV files and a category JSON file in, six reports out.
+
+    The options and the output folders are checked before the CSV is read.
+    """
+    _require_rows_for_pages(layout, page_size)
+    if not resume:
+        require_unpublished(spark, output_dir, REPORTS)
+    elif all(Folder(spark, report.folder(output_dir)).is_finished() for report in REPORTS):
+        return
+    publish = resume_reports if resume else publish_reports
+    publish(read_inputs(spark, snapshot_csv, category_json, page_size), output_dir, layout)
+
+
+def _require_rows_for_pages(layout: Layout, page_size: int | None) -> None:
+    if page_size is not None and layout is not Layout.ROWS:
+        raise ValueError("pages can only be published in the layout 'rows'")

@@ -84,6 +84,13 @@ def run_video_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw(spark, data_dir).selectExpr("video_id", *names).distinct()
 
 
+def run_listed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category list as a flat table, with each category's number of snapshots."""
+    usage = _raw(spark, data_dir).groupBy(F.expr("category_id AS id")).count()
+    listed = read_categories(spark, data_dir).join(usage, "id", "left")
+    return listed.selectExpr("id", "title", "assignable", "coalesce(count, 0) AS snapshots")
+
+
 def _categorised(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     pairs = _raw(spark, data_dir).select("video_id", "category_id").distinct()
     return with_category_name(pairs, read_categories(spark, data_dir), how)
