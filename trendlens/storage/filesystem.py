@@ -1,5 +1,8 @@
 """The few folder operations the library needs, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -48,6 +51,15 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def while_needed(self) -> Iterator["Folder"]:
+        """Create the folder, which must be new, and remove it when the block ends."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._path, True)
+
     def move_to(self, target: "Folder") -> None:
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):

@@ -6,6 +6,8 @@ What is stored there outlives any executor.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,13 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{folder.uri}/data"
 
 
+@contextmanager
+def temporary_location(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed, with all that was written into it, when the block ends."""
+    with Folder(spark, new_location(spark, purpose)).while_needed() as folder:
+        yield folder.uri
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
