@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+_DRAWS = 1 << 52
 
 
 def text_or_empty() -> Column:
@@ -37,6 +38,19 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     return firsts.withColumn("digest", text_digest())
 
 
+def seeded_excerpts(
+    documents: DataFrame, share: Column | float, chars: int, seed: int, *carried: str
+) -> DataFrame:
+    """Material for a training sample: about `share` of the rows, each with its random `draw`.
+
+    Their `text` is cut to `chars` characters from a seeded place.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_DRAWS))
+    drawn = documents.select(*carried, text_or_empty().alias("text"), draw.alias("draw"))
+    excerpt = f"substring(text, 1 + int(draw % greatest(length(text) - {chars} + 1, 1)), {chars})"
+    return drawn.where(F.col("draw") / _DRAWS < share).withColumn("text", F.expr(excerpt))
+
+
 def select_rows(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """The documents whose `key` is in `chosen`, each as often as its `copies` there say.
 
