@@ -1,5 +1,6 @@
 """CSV and JSON as they come. The broken files here are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
@@ -13,14 +14,16 @@ from trendlens.sources.categories import (
     read_market_categories,
     report_unreadable,
 )
+from trendlens.sources.csv_text import Escape
 from trendlens.sources.raw_files import restore_files
 from trendlens.sources.snapshot_csv import (
     EXPORT_HEADER,
     parse_snapshot_csv,
+    read_csv_records,
     read_snapshot_csv,
-    watch_snapshot_csv,
 )
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
+from trendlens.streaming import intake
 
 BOM = "\N{BYTE ORDER MARK}"
 HARD_TEXTS = [*TEXTS, '"', '""', '\\"', '",', ',"', "\n", "\n\n#x\n", "#x", "\t", "x" * 20_000]
@@ -38,17 +41,28 @@ def as_read(file_name, rows):
     return [(file_name, *(row[column] or None for column in SNAPSHOT_COLUMNS)) for row in rows]
 
 
-@pytest.fixture(params=["whole files", "blocks", "table"])
-def read(request, spark, tmp_path):
-    """The three ways of reading exports, which have to agree."""
+@pytest.fixture(params=["whole files", "blocks", "compressed", "table", "stream"])
+def read(request, spark, tmp_path, tmp_path_factory, monkeypatch):
+    """All ways of reading exports, which have to agree."""
 
     def read_files(files):
+        block_bytes = max(map(len, files.values())) // 30
         if request.param == "table":
             return parse_snapshot_csv(frame(spark, "file_name content", files.items())).collect()
         if request.param == "whole files":
             return read_snapshot_csv(spark, write(tmp_path, files)).collect()
-        block_bytes = max(map(len, files.values())) // 100
-        return read_snapshot_csv(spark, write(tmp_path, files), block_bytes).collect()
+        if request.param == "blocks":
+            return read_snapshot_csv(spark, write(tmp_path, files), block_bytes).collect()
+        if request.param == "compressed":
+            for name, content in files.items():
+                (tmp_path / f"{name}.gz").write_bytes(gzip.compress(content.encode()))
+            rows = read_snapshot_csv(spark, str(tmp_path), block_bytes).collect()
+            return [(name.removesuffix(".gz"), *values) for name, *values in rows]
+        ingested = []
+        monkeypatch.setattr(intake, "distribute", lambda rows, *_: ingested.extend(rows.collect()))
+        job = intake.CsvIngest(spark, str(tmp_path_factory.mktemp("ingest")), block_bytes)
+        job.catch_up(job.watch(write(tmp_path, files)))
+        return [row[:-1] for row in ingested]
 
     return read_files
 
@@ -62,11 +76,29 @@ def test_values_survive_every_kind_of_line_end(read):
     assert_same_rows(read(files), [row for name in files for row in as_read(name, HARD_ROWS)])
 
 
-def test_crlf_inside_quotes_survives(read, request):
-    if request.node.callspec.params["read"] == "whole files":
-        request.applymarker(pytest.mark.xfail(reason="Spark's reader makes it LF", strict=True))
-    rows = [snapshot("v", 0, description="windows\r\nlines")]
-    assert_same_rows(read({"a.csv": csv_text(rows, end="\r\n")}), as_read("a.csv", rows))
+def test_mixed_line_ends_quoted_crlf_and_a_lone_cr(read):
+    rows = [snapshot("a", 0, description="x\r\ny"), snapshot("b", 1, title="x|y", description="d")]
+    files = {}
+    for name, (first, then) in {"[1].csv": ("\r\n", "\n"), "{2}.csv": ("\n", "\r\n")}.items():
+        later = csv_text(rows, end=then).removeprefix(csv_text([], end=then))
+        files[name] = (csv_text(rows, end=first) + later).replace("|", "\r")
+    rows[1]["title"] = "x\ry"
+    assert_same_rows(read(files), [row for name in files for row in as_read(name, rows * 2)])
+
+
+def test_each_file_has_its_own_header(read):
+    rows = [snapshot("v", 0, 5, title="t", description="d")]
+    header = ["", *reversed(SNAPSHOT_COLUMNS), "other.column", "one\nmore"]
+    files = {"a.csv": csv_text(rows, header, "\r\n"), "b.csv": BOM + csv_text(rows), "c.csv": ""}
+    assert_same_rows(read(files), as_read("a.csv", rows) + as_read("b.csv", rows))
+
+
+@pytest.mark.parametrize("block_bytes", [7, 1000])
+def test_backslash_escapes(spark, tmp_path, block_bytes):
+    text = 'a,b\n"say \\"hi,\n\\\\",c:\\d\n"\\n",""\n'
+    folder = write(tmp_path, {"a.csv": text})
+    records = read_csv_records(spark, folder, ["a", "b"], block_bytes, Escape.BACKSLASH)
+    assert rows_of(records, "a", "b") == [("\\n", None), ('say "hi,\n\\', "c:\\d")]
 
 
 def test_short_long_blank_and_quoted_empty_records(read):
@@ -104,16 +136,14 @@ def test_columns_go_by_header_name(spark, tmp_path):
 
 def test_missing_column_is_named(spark, tmp_path):
     header = [column for column in EXPORT_HEADER if column != "likes"]
-    with pytest.raises(ValueError, match="lacks the columns likes"):
-        read_snapshot_csv(spark, write(tmp_path, {"a.csv": csv_text([], header)}))
-    with pytest.raises(ValueError, match="lacks the columns likes"):
-        watch_snapshot_csv(spark, str(tmp_path), header)
+    with pytest.raises(Exception, match="header of a.csv lacks the columns likes"):
+        read_snapshot_csv(spark, write(tmp_path, {"a.csv": csv_text([], header)})).count()
 
 
 def test_one_bad_header_among_good_ones_is_an_error(read):
     rows = [snapshot("v", 0, 5, likes=1, dislikes=2)]
     header = [column for column in EXPORT_HEADER if column != "likes"]
-    with pytest.raises(Exception, match="header"):
+    with pytest.raises(Exception, match="header of b.csv.* lacks the columns likes"):
         read({"a.csv": csv_text(rows * 9), "b.csv": csv_text(rows, header)})
 
 

@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, rows_of, session_with
 from tests.tables import FEED, csv_text, day, frame, snapshot
 from trendlens.cli import main
-from trendlens.sources.feed import watch_feed
 from trendlens.sources.tables import read_categories
 from trendlens.sql_definitions import sql_definition
 from trendlens.streaming import intake, rankings, videos
@@ -50,7 +49,7 @@ def deliver(inbox):
     def run(job, *snapshots):
         rows = [{"delivery_id": next(ids), "received_at": NOW, **row} for row in snapshots]
         pq.write_table(pa.Table.from_pylist(rows, FEED), inbox / f"{next(ids)}.parquet")
-        job.catch_up(watch_feed(job.spark, str(inbox)))
+        job.catch_up(job.watch(str(inbox)))
 
     return run
 
@@ -66,7 +65,7 @@ def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path_factor
     feed = pq.read_table(f"{awkward_dir}/snapshot_feed.parquet")
     for number, part in enumerate(feed.to_batches(max_chunksize=len(feed) // 3 + 1)):
         pq.write_table(pa.Table.from_batches([part]), inbox / f"{number}.parquet")
-    stream = watch_feed(session, str(inbox), files_per_batch=1)
+    stream = job.watch(str(inbox), files_per_batch=1)
 
     def crash_after_second_batch(changes, batch_id):
         type(job).commit(job, changes, batch_id)
@@ -131,7 +130,7 @@ def test_tables_without_their_checkpoint_are_not_continued(session, tmp_path, de
 
 def test_a_running_job_picks_up_new_deliveries(session, tmp_path, inbox):
     job = videos.LatestVideoState(session, f"{tmp_path}/job")
-    query = job.start(watch_feed(session, str(inbox)), every="100 milliseconds")
+    query = job.start(job.watch(str(inbox)), every="100 milliseconds")
     try:
         for number in range(2):
             row = {"delivery_id": number, "received_at": NOW, **snapshot("a", number, 9 - number)}
@@ -143,8 +142,18 @@ def test_a_running_job_picks_up_new_deliveries(session, tmp_path, inbox):
         query.stop()
 
 
-def test_starting_a_job_leaves_the_session_as_it_was(session, tmp_path, deliver):
-    settings = dict(session.conf.getAll)
-    deliver(videos.LatestVideoState(session, f"{tmp_path}/job"), snapshot("a", 0, 1))
-    assert dict(session.conf.getAll) == settings
-    assert not session.streams.active
+def test_the_callers_session_is_untouched_even_while_a_job_runs(session, tmp_path, deliver):
+    settings, seen = dict(session.conf.getAll), []
+    job = videos.LatestVideoState(session, f"{tmp_path}/job")
+
+    def look_and_commit(changes, batch_id):
+        seen.extend([dict(session.conf.getAll), dict(changes.sparkSession.conf.getAll)])
+        type(job).commit(job, changes, batch_id)
+
+    job.commit = look_and_commit
+    deliver(job, snapshot("a", 0, 1))
+    callers, own = seen
+    assert callers == settings == dict(session.conf.getAll)
+    assert "RocksDB" in own["spark.sql.streaming.stateStore.providerClass"]
+    assert FEW_PARTITIONS.items() <= own.items()
+    assert not job.spark.streams.active

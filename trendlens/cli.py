@@ -13,8 +13,6 @@ from pyspark.sql import SparkSession
 from trendlens.plans.publishing import Layout, publish_from_files
 from trendlens.registry import find_jobs
 from trendlens.sources.categories import read_category_file
-from trendlens.sources.feed import watch_feed
-from trendlens.sources.snapshot_csv import watch_snapshot_csv
 from trendlens.storage.json_lines import write_json_lines
 from trendlens.streaming import intake, rankings, videos
 
@@ -126,8 +124,7 @@ def _live(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     categories = [read_category_file(spark, arguments.categories)] if needs_categories else []
     job = job_class(spark, arguments.output, *categories)
-    watch = watch_snapshot_csv if job_class is intake.CsvIngest else watch_feed
-    stream = watch(spark, arguments.inbox, files_per_batch=arguments.files_per_batch)
+    stream = job.watch(arguments.inbox, arguments.files_per_batch)
     if arguments.every:
         job.start(stream, arguments.every).awaitTermination()
     else:

@@ -1,22 +1,39 @@
-"""Finding the records of very large multi-line CSV files with many tasks and no shuffle of text.
+"""Cuts large multi-line CSV files into small ones, with many tasks and no shuffle of text.
 
-Spark reads such a file in a single task, because a block of it doesn't show whether it begins
-inside a quoted field. But quotes come in pairs, doubled ones included: a line break ends a record
-exactly if an even number of quotes precede it. So a first pass counts the quotes of every block,
-which places the bounds between records, and a second reads the ranges between those bounds.
+A block of such a file doesn't show whether it begins inside a quoted field. But quotes come in
+pairs, doubled ones included: a line break ends a record exactly if an even number of quotes
+precede it. So a first pass counts the quotes of every block, which places the bounds between
+records, and a second reads the ranges between those bounds. A compressed file, or one that escapes
+by backslash, can only be read from its start; one task does that, a block at a time.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.shipping import ship_library
+from trendlens.sources.csv_text import Escape
 from trendlens.sources.raw_files import ARROW_SCHEME
 
+COMPRESSED = r"\.(gz|bz2|zst)\z"
+
 _BLOCKS_PER_TASK = 8
+_HEADER_BYTES = 4096
+_PARTS = "file string, content binary"
+_BLOCKS = "file string, size long, stop long, quotes long, end_if_even long, end_if_odd long"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
-def split_into_records(files: DataFrame, block_bytes: int) -> DataFrame:
-    """From rows of a `file` URI and its `size` to rows of file, is_header and record."""
-    inspect_blocks, read_ranges = _tasks()
+def split_into_parts(files: DataFrame, block_bytes: int, escape: Escape) -> DataFrame:
+    """From rows of a `file` URI and its `size` to rows of whole records after their header."""
+    ship_library(files.sparkSession)
+    in_sequence = F.col("file").rlike(COMPRESSED) | F.lit(escape is Escape.BACKSLASH)
     blocks = files.selectExpr("*", f"explode(sequence(0L, size - 1, {block_bytes}L)) AS start")
     tasks = max(
         blocks.count() // _BLOCKS_PER_TASK, files.sparkSession.sparkContext.defaultParallelism
@@ -26,72 +43,78 @@ def split_into_records(files: DataFrame, block_bytes: int) -> DataFrame:
         located = ranges.withColumn("uri", F.regexp_replace("file", *ARROW_SCHEME))
         return located.repartition(tasks)
 
-    blocks = blocks.selectExpr("*", f"least(start + {block_bytes}, size) AS stop")
-    inspected = spread(blocks).mapInArrow(
-        inspect_blocks,
-        "file string, size long, stop long, quotes long, end_if_even long, end_if_odd long",
-    )
+    blocks = blocks.where(~in_sequence).selectExpr("*", f"least(start + {block_bytes}, size) stop")
     before = """OVER (PARTITION BY file ORDER BY stop
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     last_record_end = f"""CASE WHEN stop = size THEN size
                                WHEN sum(quotes) {before} & 1 = 1 THEN end_if_odd
                                ELSE end_if_even END"""
     ranges = (
-        inspected.selectExpr("file", f"{last_record_end} AS stop")
+        spread(blocks)
+        .mapInArrow(_inspect_blocks, _BLOCKS)
+        .selectExpr("file", f"{last_record_end} AS stop")
         .where("stop IS NOT NULL")
         .selectExpr("file", f"coalesce(max(stop) {before}, 0) AS start", "stop")
     )
-    records = spread(ranges).mapInArrow(
-        read_ranges, "file string, is_header boolean, record binary"
-    )
-    text = F.expr(r"trim(TRAILING '\r\n' FROM string(record))")
-    return records.withColumn("record", text).where("record != ''")
-
-
-def _tasks():
-    """The two passes. Nested and with imports of their own, they need no package on executors."""
-    import codecs
-
-    import numpy as np
-    import pyarrow as pa
-    from pyarrow.fs import FileSystem
-
-    def with_bytes(batches):
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            filesystem, path = FileSystem.from_uri(row["uri"])
-            with filesystem.open_input_file(path) as file:
-                yield row, file.read_at(row["stop"] - row["start"], row["start"])
-
-    def line_ends(data):
-        """The offset after every line break, and whether an odd number of quotes precede it."""
-        symbols = np.frombuffer(data, np.uint8)
-        breaks = np.flatnonzero(symbols == ord("\n"))
-        quotes_before = np.searchsorted(np.flatnonzero(symbols == ord('"')), breaks)
-        return breaks + 1, (quotes_before & 1).astype(bool)
-
-    def inspect_blocks(batches):
-        for row, data in with_bytes(batches):
-            ends, odd = line_ends(data)
-            found = {"size": row["size"], "stop": row["stop"], "quotes": data.count(b'"')}
-            for name, candidates in {"end_if_even": ends[~odd], "end_if_odd": ends[odd]}.items():
-                found[name] = row["start"] + int(candidates[-1]) if len(candidates) else None
-            numbers = {name: pa.array([value], pa.int64()) for name, value in found.items()}
-            yield pa.record_batch({"file": [row["file"]], **numbers})
-
-    def read_ranges(batches):
-        for row, data in with_bytes(batches):
-            is_first = row["start"] == 0
-            text = data.removeprefix(codecs.BOM_UTF8) if is_first else data
-            ends, odd = line_ends(text)
-            offsets = np.concatenate([[0], ends[~odd], [len(text)]]).astype(np.int32)
-            count = len(offsets) - 1
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
-            yield pa.record_batch(
-                {
-                    "file": pa.repeat(row["file"], count),
-                    "is_header": (np.arange(count) == 0) & is_first,
-                    "record": pa.Array.from_buffers(pa.binary(), count, buffers),
-                }
-            )
-
-    return inspect_blocks, read_ranges
+    read_whole = partial(_read_in_sequence, block_bytes=block_bytes, escape=escape)
+    whole = spread(files.where(in_sequence)).mapInArrow(read_whole, _PARTS)
+    return spread(ranges).mapInArrow(_read_ranges, _PARTS).union(whole)
+
+
+def _inspect_blocks(batches: _Batches) -> _Batches:
+    for row, file in _opened(batches, "open_input_file"):
+        data = file.read_at(row["stop"] - row["start"], row["start"])
+        ends, odd = _line_ends(data)
+        found = {"size": row["size"], "stop": row["stop"], "quotes": data.count(b'"')}
+        for name, candidates in {"end_if_even": ends[~odd], "end_if_odd": ends[odd]}.items():
+            found[name] = row["start"] + int(candidates[-1]) if len(candidates) else None
+        numbers = {name: pa.array([value], pa.int64()) for name, value in found.items()}
+        yield pa.record_batch({"file": [row["file"]], **numbers})
+
+
+def _read_ranges(batches: _Batches) -> _Batches:
+    for row, file in _opened(batches, "open_input_file"):
+        header = next(_records(file, _HEADER_BYTES, Escape.DOUBLED)) if row["start"] else b""
+        content = header + file.read_at(row["stop"] - row["start"], row["start"])
+        yield pa.record_batch({"file": [row["file"]], "content": [content]})
+
+
+def _read_in_sequence(batches: _Batches, block_bytes: int, escape: Escape) -> _Batches:
+    for row, stream in _opened(batches, "open_input_stream"):
+        parts = _records(stream, block_bytes, escape)
+        header = next(parts)
+        for part in parts:
+            yield pa.record_batch({"file": [row["file"]], "content": [header + part]})
+
+
+def _opened(batches: _Batches, opener: str) -> Iterator[tuple[dict, pa.NativeFile]]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        filesystem, path = FileSystem.from_uri(row["uri"])
+        with getattr(filesystem, opener)(path) as file:
+            yield row, file
+
+
+def _records(stream: pa.NativeFile, block_bytes: int, escape: Escape) -> Iterator[bytes]:
+    """First the header, then at least one run of whole records."""
+    rest, has_header = b"", False
+    while block := stream.read(block_bytes):
+        rest += block
+        plain = rest
+        if escape is Escape.BACKSLASH:
+            plain = rest.replace(b"\\\\", b"..").replace(b'\\"', b"..")
+        ends, odd = _line_ends(plain)
+        if len(ends := ends[~odd]):
+            start = 0 if has_header else ends[0]
+            if not has_header:
+                yield rest[:start]
+            yield rest[start : ends[-1]]
+            rest, has_header = rest[ends[-1] :], True
+    yield from (rest, b"")
+
+
+def _line_ends(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offset after every line break, and whether an odd number of quotes precede it."""
+    symbols = np.frombuffer(data, np.uint8)
+    breaks = np.flatnonzero(symbols == ord("\n"))
+    quotes_before = np.searchsorted(np.flatnonzero(symbols == ord('"')), breaks)
+    return breaks + 1, (quotes_before & 1).astype(bool)

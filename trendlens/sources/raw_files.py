@@ -19,6 +19,11 @@ def source_file_name(uri: str = "_metadata.file_path") -> Column:
     return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def watch_options(files_per_batch: int | None = None) -> dict[str, str]:
     """Options for streaming from a folder, such that no file is skipped for being old."""
     options = {"maxFileAge": "36500d"}

@@ -1,13 +1,12 @@
 """Snapshot exports: comma-separated files with a header, in which quoted fields span lines."""
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from trendlens.sources.large_csv import split_into_records
+from trendlens.sources.csv_text import Escape, parse_csv
+from trendlens.sources.large_csv import COMPRESSED, split_into_parts
 from trendlens.sources.raw_files import source_file_name, watch_options
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
 
@@ -29,102 +28,49 @@ EXPORT_HEADER = (
 )
 
 BLOCK_BYTES = 16 * 1024**2
-# Sharing a file among tasks takes about three times the work, which pays only for a large one.
-_MAX_BLOCKS_OF_SMALL_FILE = 64
+_FILES_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# Quotes are escaped by doubling, so a backslash is plain text.
-_DIALECT = {"quote": '"', "escape": '"'}
-_FILE_OPTIONS = {
-    **_DIALECT,
-    "header": "true",
-    "multiLine": "true",
-    # A file whose header disagrees with the schema is an error, not a mix-up of columns.
-    "enforceSchema": "false",
-}
 
-# One record without its line end: quoted stretches, and anything but a line end between them.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
-
-
-def read_csv_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Every column of the CSV files at `path` as text, after `file_name`.
-
-    Empty and missing fields are null; surplus fields and blank lines are ignored. The files have
-    to agree in their header. A small or compressed file is read by one task, and a large one in
-    blocks of `block_bytes` by many.
-
-    Values are unchanged, with one exception that Spark's reader offers no way around while it
-    detects line ends: in a small file whose records end in CRLF, a CRLF inside quotes becomes LF.
-    """
-    lines = spark.read.text(path)
-    first_line = lines.where("_metadata.file_block_start = 0").first()
-    header = next(csv.reader([first_line.value])) if first_line else EXPORT_HEADER
-    is_large = F.expr(
-        f"""_metadata.file_size > {block_bytes * _MAX_BLOCKS_OF_SMALL_FILE}
-            AND endswith(_metadata.file_name, '.csv')"""
-    )
-
-    whole_files = spark.read.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(path)
-    records = whole_files.where(~is_large).select(source_file_name().alias("file_name"), "*")
-    if lines.where(is_large).isEmpty():
-        return records
-    listing = spark.read.format("binaryFile").load(path).where(is_large)
-    large_files = listing.selectExpr("_metadata.file_path AS file", "length AS size")
-    split = split_into_records(large_files, block_bytes)
-    return records.union(_parse_records(split.withColumn("file", source_file_name("file")), header))
-
-
-def read_snapshot_csv(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """`file_name` and the ten raw snapshot columns, picked by name from among any others."""
-    records = read_csv_records(spark, path, block_bytes)
-    _require_snapshot_columns(records.columns, path)
-    return records.selectExpr("file_name", *SNAPSHOT_COLUMNS)
-
-
-def watch_snapshot_csv(
+def read_csv_records(
     spark: SparkSession,
-    folder: str,
-    header: Sequence[str] = EXPORT_HEADER,
-    files_per_batch: int | None = None,
+    path: str | list[str],
+    columns: Sequence[str] = EXPORT_HEADER,
+    block_bytes: int = BLOCK_BYTES,
+    escape: Escape = Escape.DOUBLED,
 ) -> DataFrame:
-    """Like `read_snapshot_csv`, as a stream of the files arriving in a folder."""
-    _require_snapshot_columns(header, folder)
-    reader = spark.readStream.schema(_text_schema(header))
-    records = reader.options(**_FILE_OPTIONS, **watch_options(files_per_batch)).csv(folder)
-    return records.select(source_file_name().alias("file_name"), *SNAPSHOT_COLUMNS)
-
-
-def parse_snapshot_csv(files: DataFrame, header: Sequence[str] = EXPORT_HEADER) -> DataFrame:
-    """Replace each row's `content`, the text of an export, by a row of raw columns per record.
+    """`file_name` and the given columns of every record of the CSV files at `path`, as text.
 
-    This reads exports that are kept in a table without restoring them to files first.
+    A file above `block_bytes` is first cut into parts of about that size, which many tasks share.
+    That changes no row: all text goes through `parse_csv`.
     """
-    _require_snapshot_columns(header, "the table of files")
-    others = [column for column in files.columns if column != "content"]
-    pieces = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
-    records = files.select(*others, pieces).selectExpr(
-        *others, "pos = 0 AS is_header", "col AS record"
+    files = spark.read.format("binaryFile").load(path)
+    needs_cutting = F.expr(
+        f"_metadata.file_size > {block_bytes} OR _metadata.file_name RLIKE r'{COMPRESSED}'"
     )
-    return _parse_records(records, header).selectExpr(*others, *SNAPSHOT_COLUMNS)
+    parts = files.where(~needs_cutting).selectExpr("_metadata.file_path AS file", "content")
+    large = files.where(needs_cutting).selectExpr("_metadata.file_path AS file", "length AS size")
+    if not large.isEmpty():
+        parts = parts.union(split_into_parts(large, block_bytes, escape))
+    texts = parts.select(source_file_name("file").alias("file_name"), F.col("content").cast("string"))
+    return parse_csv(texts, columns, escape)
 
 
-def _parse_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Replace `record` by its fields, and drop each row that `is_header` after checking it."""
-    fields = F.from_csv("record", _text_schema(header).toDDL(), _DIALECT)
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(fields == F.struct(*map(F.lit, header)), False)
-        .otherwise(F.raise_error(F.concat(F.lit("unexpected CSV header: "), "record")))
-    )
-    parsed = records.where(is_data).select("*", F.inline(F.array(fields)))
-    return parsed.drop(records["is_header"], records["record"])
+def read_snapshot_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    block_bytes: int = BLOCK_BYTES,
+    escape: Escape = Escape.DOUBLED,
+) -> DataFrame:
+    """`file_name` and the ten raw snapshot columns, picked by name from among any others."""
+    return read_csv_records(spark, path, SNAPSHOT_COLUMNS, block_bytes, escape)
 
 
-def _text_schema(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in header])
+def parse_snapshot_csv(files: DataFrame) -> DataFrame:
+    """Like `read_snapshot_csv`, for exports kept in a table of file_name, content and more."""
+    return parse_csv(files, SNAPSHOT_COLUMNS)
 
 
-def _require_snapshot_columns(header: Sequence[str], source: str) -> None:
-    missing = [column for column in SNAPSHOT_COLUMNS if column not in header]
-    if missing:
-        raise ValueError(f"the CSV header of {source} lacks the columns {', '.join(missing)}")
+def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream with the `path` of each file that arrives in a folder. It opens none of them."""
+    reader = spark.readStream.format("binaryFile").schema(_FILES_SCHEMA)
+    return reader.options(**watch_options(files_per_batch)).load(folder).select("path")

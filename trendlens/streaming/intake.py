@@ -8,31 +8,47 @@ from pyspark.sql import functions as F
 from trendlens.functions.calendar import utc_date
 from trendlens.functions.parsing import parse_counter, parse_date
 from trendlens.sources.feed import FEED_SCHEMA
+from trendlens.sources.raw_files import literal_path
+from trendlens.sources.snapshot_csv import BLOCK_BYTES, read_snapshot_csv, watch_exports
 from trendlens.sources.snapshots import RAW_SCHEMA, TYPED_SCHEMA, type_snapshots
 from trendlens.storage.versioned import KeyedTable, VersionedTable
 from trendlens.streaming.live_job import LiveJob, distribute, record
 
+# The paths of a batch's files are collected.
+_MAX_FILES_PER_BATCH = 100_000
+
 
 class CsvIngest(LiveJob):
     """Appends the records of arriving exports to a typed table, each file exactly once.
 
-    Records without a video or a readable date go to a quarantine as they were written.
+    Records without a video or a readable date go to a quarantine as they were written. The stream
+    only announces the files; they are read like any others, a large one by many tasks.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES):
         super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{path}/snapshots", f"file_name string, {TYPED_SCHEMA}")
+        self.block_bytes = block_bytes
+        self.table = VersionedTable(
+            self.spark, f"{path}/snapshots", f"file_name string, {TYPED_SCHEMA}"
+        )
         self.quarantine = VersionedTable(
-            spark, f"{path}/quarantine", f"file_name string, {RAW_SCHEMA}"
+            self.spark, f"{path}/quarantine", f"file_name string, {RAW_SCHEMA}"
         )
 
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        return watch_exports(self.spark, inbox, files_per_batch or _MAX_FILES_PER_BATCH)
+
     def changes(self, stream: DataFrame) -> DataFrame:
-        usable = F.isnotnull("video_id") & parse_date("trending_date").isNotNull()
-        return stream.withColumn("usable", usable)
+        return stream
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
+        # Spark lists a batch's files several times if their names look like patterns.
+        paths = sorted({literal_path(file.path) for file in changes.collect()})
+        usable = F.isnotnull("video_id") & parse_date("trending_date").isNotNull()
+        records = read_snapshot_csv(self.spark, paths, self.block_bytes)
+
         def part(rows: DataFrame, condition: str) -> DataFrame:
             # Many small exports shouldn't become as many small files.
             return rows.where(condition).drop("usable").hint("rebalance")
@@ -41,7 +57,7 @@ class CsvIngest(LiveJob):
             self.table: lambda rows: type_snapshots(part(rows, "usable")),
             self.quarantine: lambda rows: part(rows, "NOT usable"),
         }
-        distribute(changes, batch_id, outputs)
+        distribute(records.withColumn("usable", usable), batch_id, outputs)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -70,9 +86,10 @@ class DeliveryRouter(LiveJob):
         super().__init__(spark, path)
         self.max_lag_days = max_lag_days
         typed = f"delivery_id bigint, received_at timestamp, {TYPED_SCHEMA}, lag_days bigint"
-        self.on_time = VersionedTable(spark, f"{path}/on_time", typed)
-        self.late = VersionedTable(spark, f"{path}/late", typed)
-        self.invalid = VersionedTable(spark, f"{path}/invalid", f"{FEED_SCHEMA}, lag_days bigint")
+        self.on_time = VersionedTable(self.spark, f"{path}/on_time", typed)
+        self.late = VersionedTable(self.spark, f"{path}/late", typed)
+        raw = f"{FEED_SCHEMA}, lag_days bigint"
+        self.invalid = VersionedTable(self.spark, f"{path}/invalid", raw)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return _inspect(stream.dropDuplicates(["delivery_id"]))
@@ -118,7 +135,7 @@ class FeedHealth(LiveJob):
         super().__init__(spark, path)
         self.length = length
         self.slide = slide
-        self.table = KeyedTable(spark, f"{path}/windows", self._SCHEMA, ["window_start"])
+        self.table = KeyedTable(self.spark, f"{path}/windows", self._SCHEMA, ["window_start"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         rows = _inspect(stream).selectExpr("delivery_id", "received_at", "lag_days", "valid")

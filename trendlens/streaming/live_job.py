@@ -9,14 +9,14 @@ at any time. Their state therefore only grows, and is kept on disk: by RocksDB,
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.concurrency import run_together
+from trendlens.sources.feed import watch_feed
 from trendlens.storage.filesystem import Folder
 from trendlens.storage.versioned import VersionedTable
 from trendlens.storage.workspace import is_local
@@ -30,16 +30,23 @@ _ROCKSDB_SETTINGS = {
 
 
 class LiveJob(ABC):
-    """A streaming query together with the stored tables that it maintains."""
+    """A streaming query together with the stored tables that it maintains.
+
+    It runs in a session of its own, so its settings never reach the caller's queries.
+    """
 
     output_mode = "update"
     # The columns of the stream that the job uses.
     columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = _own_session(spark)
         self.path = path
 
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """The stream of what arrives in a folder, opened in the job's session."""
+        return watch_feed(self.spark, inbox, files_per_batch=files_per_batch)
+
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming query: from raw arrivals to the rows that are new or changed."""
@@ -63,24 +70,22 @@ class LiveJob(ABC):
             # Batch ids would begin again at 0, and the tables would take them for repeats.
             raise FileNotFoundError(f"{self.path} has tables but no checkpoint to resume from")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.changes(stream.selectExpr(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.commit)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        with _streaming_defaults(self.spark):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return when it is stored."""
-        with _streaming_defaults(self.spark):
-            query = self.start(stream)
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+        query = self.start(stream)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def record(table: VersionedTable, changes: DataFrame, batch_id: int) -> None:
@@ -104,22 +109,17 @@ def distribute(
         changes.unpersist()
 
 
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in, for a while, settings that the session leaves open. A query copies them."""
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, and streaming defaults where those leave room."""
     cores = str(spark.sparkContext.defaultParallelism)
     # Spark would otherwise launch a task for every single file of a batch, just to look at it.
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if spark.conf.get(_PROVIDER, None) is None:
-        settings |= _ROCKSDB_SETTINGS
+        defaults |= _ROCKSDB_SETTINGS
     if is_local(spark):
         # Every partition opens a database of its own; Spark's 200 are too many for one process.
-        settings["spark.sql.shuffle.partitions"] = cores
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        defaults["spark.sql.shuffle.partitions"] = cores
+    session = spark.newSession()
+    for key, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

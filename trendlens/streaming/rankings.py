@@ -58,14 +58,14 @@ class WeeklyTopCategory(LiveJob):
         self.categories = categories
         keys = "start_date date, category_id string"
         self.gains = KeyedTable(
-            spark,
+            self.spark,
             f"{path}/gains",
             f"video_id string, {keys}, views bigint",
             ["video_id", *self._WEEK_CATEGORY],
         )
-        self.tallies = VersionedTable(spark, f"{path}/tallies", f"{keys}, {_TALLY_SCHEMA}")
+        self.tallies = VersionedTable(self.spark, f"{path}/tallies", f"{keys}, {_TALLY_SCHEMA}")
         self.winners = VersionedTable(
-            spark,
+            self.spark,
             f"{path}/winners",
             """start_date date, end_date date, category_id string, category_name string,
                number_of_videos bigint, total_views bigint""",
@@ -114,13 +114,13 @@ class PeriodTopTags(LiveJob):
         super().__init__(spark, path)
         self.limit = limit
         self.counts = KeyedTable(
-            spark,
+            self.spark,
             f"{path}/counts",
             "start_date date, tag string, number_of_videos bigint",
             ["tag", "start_date"],
         )
         self.leaders = VersionedTable(
-            spark,
+            self.spark,
             f"{path}/leaders",
             "start_date date, end_date date, position bigint, tag string, number_of_videos bigint",
         )
@@ -155,16 +155,16 @@ class ChannelsByViews(LiveJob):
         self.limit = limit
         keys = "channel_title string, trending_date date"
         self.peaks = KeyedTable(
-            spark,
+            self.spark,
             f"{path}/peaks",
             f"video_id string, {keys}, views bigint",
             ["video_id", "channel_title"],
         )
         self.tallies = KeyedTable(
-            spark, f"{path}/tallies", f"{keys}, {_TALLY_SCHEMA}", ["channel_title"]
+            self.spark, f"{path}/tallies", f"{keys}, {_TALLY_SCHEMA}", ["channel_title"]
         )
         self.leaders = VersionedTable(
-            spark,
+            self.spark,
             f"{path}/leaders",
             """position bigint, channel_name string, start_date date, end_date date,
                total_views bigint, videos bigint""",
@@ -223,9 +223,9 @@ class CategoryBestRatio(LiveJob):
         self.categories = categories
         self.limit = limit
         self.min_views = min_views
-        self.best = KeyedTable(spark, f"{path}/best", self._BEST_SCHEMA, ["video_id"])
+        self.best = KeyedTable(self.spark, f"{path}/best", self._BEST_SCHEMA, ["video_id"])
         self.leaders = VersionedTable(
-            spark, f"{path}/leaders", f"{self._BEST_SCHEMA}, position bigint"
+            self.spark, f"{path}/leaders", f"{self._BEST_SCHEMA}, position bigint"
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:

@@ -8,9 +8,7 @@ which lies in `output_dir` or else in a new location in the shared checkpoint fo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.sources.feed import watch_feed
 from trendlens.sources.raw_files import restore_files
-from trendlens.sources.snapshot_csv import watch_snapshot_csv
 from trendlens.sources.tables import read_categories, read_table
 from trendlens.storage.filesystem import Folder
 from trendlens.storage.workspace import new_location
@@ -30,7 +28,7 @@ def replay_feed(job: LiveJob, deliveries: DataFrame, waves: int = 2) -> DataFram
     inbox = _new_inbox(job)
     for wave in _in_waves(deliveries, F.unix_seconds("received_at"), waves):
         wave.selectExpr(*job.columns).write.mode("append").parquet(inbox)
-        job.catch_up(watch_feed(job.spark, inbox))
+        job.catch_up(job.watch(inbox))
     return job.read()
 
 
@@ -39,7 +37,7 @@ def replay_exports(job: LiveJob, files: DataFrame, waves: int = 2) -> DataFrame:
     inbox = _new_inbox(job)
     for wave in _in_waves(files, F.hash("file_name"), waves):
         restore_files(wave, inbox)
-        job.catch_up(watch_snapshot_csv(job.spark, inbox))
+        job.catch_up(job.watch(inbox))
     return job.read()
 
 

@@ -33,7 +33,7 @@ class LatestVideoState(LiveJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/videos", self._SCHEMA, ["video_id"])
+        self.table = KeyedTable(self.spark, f"{path}/videos", self._SCHEMA, ["video_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
@@ -70,7 +70,7 @@ class TrendingStreaks(LiveJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/streaks", self._SCHEMA, ["video_id"])
+        self.table = KeyedTable(self.spark, f"{path}/streaks", self._SCHEMA, ["video_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return steps.dated(type_snapshots(stream)).selectExpr(
@@ -116,11 +116,11 @@ class ViewSurges(LiveJob):
         self.factor = factor
         self.min_views = min_views
         self.readings = VersionedTable(
-            spark,
+            self.spark,
             f"{path}/readings",
             "delivery_id bigint, video_id string, trending_date date, views bigint",
         )
-        self.table = VersionedTable(spark, f"{path}/alerts", self._SCHEMA)
+        self.table = VersionedTable(self.spark, f"{path}/alerts", self._SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return steps.dated(type_snapshots(stream)).where("views > 0")
