@@ -20,6 +20,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 @pytest.fixture(params=[0, graph.MAX_BROADCAST_NODES], ids=["shuffled", "broadcast"])
 def either_join(request, monkeypatch):
     monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", request.param)
+    monkeypatch.setattr(graph, "LANE_EDGES", 1)
 
 
 def test_page_rank_of_a_weighted_path(spark, either_join):

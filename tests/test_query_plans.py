@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import session_with
+from trendlens.functions.ordering import asc
+from trendlens.operators import graph, ranking
 from trendlens.operators.joins import join_null_safe
 from trendlens.plans import catalog, reports, steps
 from trendlens.plans.jobs import archive_inputs
@@ -71,6 +73,33 @@ def test_groups_are_trimmed_before_the_shuffle_and_unused_dates_cost_nothing(spa
     assert "Join" not in plan
 
 
+def shuffles(result: DataFrame) -> list[str]:
+    return re.findall(r"- Exchange (\w+partitioning.*)", executed_plan(result))
+
+
+def test_counting_tags_once_takes_no_further_shuffle(as_if_large, awkward_dir):
+    snapshots = read_snapshots(as_if_large, awkward_dir)
+    assert len(shuffles(steps.period_tag_mentions(snapshots, count_once=True))) == 1
+    plain, once = (reports.period_top_tags(snapshots, count_once=once) for once in (False, True))
+    assert len(shuffles(once)) == len(shuffles(plain))
+
+
+def test_ranked_slices_are_not_shuffled_again(as_if_large, monkeypatch):
+    rows = as_if_large.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
+    assert len(shuffles(ranking.rank_all(rows, ["k"], asc("id")))) == 1
+    monkeypatch.setattr(ranking, "LARGE_GROUP_ROWS", 100)
+    assert "SortMergeJoin" not in executed_plan(ranking.rank_all(rows, ["k"], asc("id")))
+
+
+def test_the_edges_of_a_large_graph_stay_in_place(as_if_large, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 0)
+    links = as_if_large.range(1, 50).selectExpr("id AS a", "id div 2 AS b", "1 AS weight")
+    scores = graph.page_rank(links, iterations=2)
+    # Each iteration sends the state to the edges, and partial sums back to the nodes.
+    assert len(shuffles(scores)) == 4
+    assert executed_plan(scores).count("Bucketed: true") == 2 and "Sort" not in executed_plan(scores)
+
+
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(as_if_large):
     rows = as_if_large.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) k")
     assert "skew=true" in executed_plan(join_null_safe(rows, rows.groupBy("k").count(), ["k"]))

@@ -1,19 +1,21 @@
 """Iterative algorithms on undirected graphs, as joins and aggregates.
 
 A graph is a table of links `a`, `b`, each listed once. No step gathers a node's neighbours: sums
-and minima are combined before the shuffle, and adaptive execution splits the joins of a hub.
+and minima are combined before the shuffle, and the edges of a hub are shared among tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_null_safe
-from trendlens.storage.workspace import checkpoint, store
+from trendlens.storage.workspace import checkpoint, store, store_bucketed
 
 # Iterations that run as one Spark query between two checkpoints.
 _ITERATIONS_PER_CHECKPOINT = 5
 # Up to this many nodes, their state of two numbers each is broadcast and the edges stay in place.
 MAX_BROADCAST_NODES = 500_000
+# Beyond that the edges are stored in buckets, those of a hub in lanes of about this many.
+LANE_EDGES = 100_000
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,15 +23,14 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     edges = _both_directions(links)
     degrees = [F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")]
     nodes = checkpoint(edges.groupBy("node").agg(*degrees))
-    node_count = nodes.count()
-    even_share = 1 / max(node_count, 1)
+    network = _Network(edges, nodes)
+    even_share = 1 / max(network.node_count, 1)
     score = ((1 - damping) * even_share + damping * F.expr("sum(flow * weight)")).alias("score")
 
     scores = nodes.withColumn("score", F.lit(even_share))
     for iteration in range(iterations):
-        flows = scores.selectExpr("node", "score / strength AS flow")
-        received = _from_neighbours(edges, flows, node_count, iteration)
-        scores = received.groupBy("node").agg(*degrees, score)
+        flows = scores.selectExpr("node", "neighbours", "score / strength AS flow")
+        scores = network.from_neighbours(flows, iteration).groupBy("node").agg(*degrees, score)
     return scores
 
 
@@ -40,21 +41,23 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     weight of its heaviest link, which keeps pairs from swapping labels. Ties go to the smallest.
     """
     edges = _both_directions(links)
-    heaviest = edges.groupBy("node").agg(F.expr("max(weight) AS weight"))
-    own_votes = checkpoint(heaviest.selectExpr("node", "node AS neighbour", "weight"))
-    node_count = own_votes.count()
-    voters = edges.union(own_votes)
+    own = [F.expr("max(weight) AS weight"), F.expr("count(*) + 1 AS neighbours")]
+    nodes = checkpoint(edges.groupBy("node").agg(*own))
+    network = _Network(edges.union(nodes.selectExpr("node", "node", "weight")), nodes)
 
-    labels = own_votes.selectExpr("node", "node AS label")
+    labels = nodes.selectExpr("node", "neighbours", "node AS label")
     for iteration in range(iterations):
         labels = (
-            _from_neighbours(voters, labels, node_count, iteration)
+            network.from_neighbours(labels, iteration)
             .groupBy("node", "label")
-            .agg(F.expr("sum(weight) AS votes"))
+            .agg(F.expr("sum(weight) AS votes"), F.expr("count(*) AS voters"))
             .groupBy("node")
-            .agg(F.expr("min_by(label, struct(-votes, label)) AS label"))
+            .agg(
+                F.expr("sum(voters) AS neighbours"),
+                F.expr("min_by(label, struct(-votes, label)) AS label"),
+            )
         )
-    return labels
+    return labels.drop("neighbours")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -94,13 +97,27 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return store(directed.hint("rebalance", "node").sortWithinPartitions("node"), "edges")
 
 
-def _from_neighbours(
-    edges: DataFrame, state: DataFrame, node_count: int, iteration: int
-) -> DataFrame:
-    """The edges, each with the state that its `neighbour` has at the start of an iteration."""
-    if iteration > 0 and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-        state = checkpoint(state)
-    state = state.withColumnRenamed("node", "neighbour")
-    if node_count <= MAX_BROADCAST_NODES:
-        return edges.join(F.broadcast(state), "neighbour")
-    return join_null_safe(edges, state.hint("merge"), ["neighbour"])
+class _Network:
+    """Edges laid out once, so that an iteration moves only the state of the nodes to them."""
+
+    def __init__(self, edges: DataFrame, nodes: DataFrame):
+        self.node_count = nodes.count()
+        self._is_small = self.node_count <= MAX_BROADCAST_NODES
+        self._lanes = f"ceil(neighbours / {LANE_EDGES})"
+        if not self._is_small:
+            degrees = nodes.selectExpr("node AS neighbour", "neighbours")
+            laned = join_null_safe(edges, degrees, ["neighbour"]).selectExpr(
+                *edges.columns, f"pmod(hash(node), {self._lanes}) AS lane"
+            )
+            edges = store_bucketed(laned, ["neighbour", "lane"], "edges")
+        self._edges = edges
+
+    def from_neighbours(self, state: DataFrame, iteration: int) -> DataFrame:
+        """The edges, each with the state of its `neighbour`, which counts its own `neighbours`."""
+        if iteration > 0 and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            state = checkpoint(state)
+        state = state.withColumnRenamed("node", "neighbour")
+        if self._is_small:
+            return self._edges.join(F.broadcast(state.drop("neighbours")), "neighbour")
+        laned = state.selectExpr("*", f"explode(sequence(0, {self._lanes} - 1)) AS lane")
+        return self._edges.join(laned.drop("neighbours").hint("shuffle_hash"), ["neighbour", "lane"])

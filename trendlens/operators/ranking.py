@@ -11,6 +11,9 @@ from trendlens.storage.workspace import checkpoint
 
 # Up to this k, Spark trims every group to k rows before it shuffles them for a window.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# A group with more rows is ranked by many tasks. The keys of the largest such groups are broadcast.
+LARGE_GROUP_ROWS = 200_000
+_MAX_LARGE_GROUPS = 100_000
 
 
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:
@@ -58,17 +61,47 @@ def rank_all(
 ) -> DataFrame:
     """Give every row its `position` within its group, and the group's `group_size`.
 
-    A window would sort each group in one task. Here the rows are cut into even, sorted slices
-    regardless of groups, and only one summary per group and slice is combined to tell where each
-    slice begins. `sums` names further outputs, each the sum of a column over the whole group.
-
-    The slices are checkpointed when this is called, because their bounds come from sampling and
-    both uses of them have to agree.
+    `sums` names further outputs, each the sum of a column over the whole group. A window would
+    sort each group in one task, so the groups are counted first and the large ones are ranked in
+    slices. Either way a row is shuffled once. The rows are checkpointed when this is called.
     """
+    sums = sums or {}
     if not keys:
         one_group = rows.selectExpr("*", "0 AS _group")
-        return rank_all(one_group, ["_group"], order, sums, position).drop("_group")
-    sums = sums or {}
+        return _rank_in_slices(one_group, ["_group"], order, sums, position).drop("_group")
+    rows = checkpoint(rows)
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {LARGE_GROUP_ROWS}")
+    if sizes.isEmpty():
+        return _rank_in_windows(rows, keys, order, sums, position)
+    largest = F.broadcast(sizes.orderBy(F.desc("_rows"), *keys).limit(_MAX_LARGE_GROUPS))
+    large, small = (join_null_safe(rows, largest, keys, how) for how in ("semi", "anti"))
+    return _rank_in_windows(small, keys, order, sums, position).union(
+        _rank_in_slices(large, keys, order, sums, position)
+    )
+
+
+def _rank_in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, str], position: str
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        F.row_number().over(group).cast("long").alias(position),
+        F.count("*").over(whole).alias("group_size"),
+        *(F.sum(column).over(whole).alias(name) for name, column in sums.items()),
+    )
+
+
+def _rank_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, str], position: str
+) -> DataFrame:
+    """Cut the rows of a limited number of groups into even, sorted slices regardless of groups.
+
+    One summary per group and slice tells where each begins; there are no more of them than groups
+    and slices together, so they are broadcast. The slices are checkpointed, because their bounds
+    come from sampling and both uses of them have to agree.
+    """
     columns = sort_columns(asc(*keys) + list(order))
     sliced = checkpoint(
         rows.repartitionByRange(*columns)
@@ -90,7 +123,7 @@ def rank_all(
             **{name: F.sum(name).over(whole) for name in sums},
         }
     )
-    return join_null_safe(sliced, placed, [*keys, "_slice"]).selectExpr(
+    return join_null_safe(sliced, F.broadcast(placed), [*keys, "_slice"]).selectExpr(
         *rows.columns,
         f"(_rows_so_far - _rows) + (_row - _first_row) + 1 AS {position}",
         "group_size",

@@ -140,8 +140,15 @@ def period_tag_mentions(
 
     A video counts again for a tag that it repeats or keeps in an edited list, unless `count_once`.
     """
-    mentions = explode_tags(period_tag_texts(snapshots, period_days))
-    return mentions.distinct() if count_once else mentions
+    if not count_once:
+        return explode_tags(period_tag_texts(snapshots, period_days))
+    # One video's few texts of a period are united before they are split, so no tag is shuffled.
+    # Rows without a video belong to no one, and stay apart.
+    tagged = with_period(having(snapshots, "trending_date", "tags"), period_days)
+    videos = tagged.groupBy("video_id", "start_date", F.expr("IF(video_id IS NULL, tags, NULL)"))
+    united = videos.agg(F.array_join(F.collect_set("tags"), "|").alias("tags"))
+    tag = F.explode(F.array_distinct(split_tags("tags"))).alias("tag")
+    return united.select("video_id", "start_date", tag)
 
 
 def count_tags(mentions: DataFrame) -> DataFrame:

@@ -64,3 +64,17 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_location(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_bucketed(rows: DataFrame, keys: list[str], purpose: str) -> DataFrame:
+    """Like `store`, laid out so that later joins on the keys never shuffle these rows."""
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Only the catalog can describe buckets. The entry isn't needed once the table is open.
+    name = f"trendlens_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_location(spark, purpose))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
