@@ -1,15 +1,17 @@
 import json
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import files_in, rows_of
+from tests.support import assert_same_rows, files_in, rows_of
 from tests.tables import category_json, csv_text, snapshot, write_tables
 from trendlens.cli import main
+from trendlens.operators import ranking
 from trendlens.plans import catalog, jobs
-from trendlens.plans.published import ENTRY_SCHEMAS, digest_documents
+from trendlens.plans.published import ENTRY_SCHEMAS, digest_documents, read_pages
 from trendlens.plans.publishing import Layout, lay_out, publish_reports, resume_reports
 
 _VIDEO = {"title": "노래 🌵", "channel_title": "c", "category_id": "1", "tags": "pop", "likes": 9}
@@ -78,6 +80,39 @@ def test_pages_from_the_command_line(command, tmp_path):
     assert days == {1: [150_000], 2: [160_000]}
 
 
+def test_a_run_is_resumed_only_in_its_own_format(spark, awkward_dir, command, tmp_path):
+    inputs = replace(jobs.archive_inputs(spark, awkward_dir), omit_nulls=True)
+    resume_reports(inputs, f"{tmp_path}/out", Layout.ROWS, [catalog.CATEGORY_BEST_RATIO])
+    begun = files_in(tmp_path / "out")
+    same = ["--resume", "--layout", "rows", "--omit-nulls"]
+    for other in (same[:1], same[:3], [*same, "--page-size", "5"]):
+        with pytest.raises(ValueError, match="begun in the format 'rows-no-nulls'"):
+            main([*command, *other])
+    with pytest.raises(ValueError, match="not 'entries-no-nulls'"):
+        resume_reports(inputs, f"{tmp_path}/out", Layout.ENTRIES)
+    assert files_in(tmp_path / "out") == begun
+    main([*command, *same])
+    (video,) = lines_of(catalog.LONGEST_TRENDING, tmp_path / "out")
+    assert "description" not in video and video["latest_likes"] == 9
+
+
+def test_published_pages_are_bounded_and_rebuild_the_lists_of_hot_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "LARGE_GROUP_ROWS", 20)
+    rows = [snapshot("hot", n % 5, n, **_VIDEO) for n in range(60)]
+    rows += [snapshot(f"v{n // 2}", n % 2, 100_000 + n, **_VIDEO) for n in range(60)]
+    rows += [snapshot(f"w{n}", n, n, channel_title=f"c{n}", tags=f"t{n}") for n in range(60)]
+    inputs = jobs.archive_inputs(spark, write_tables(tmp_path / "data", rows))
+    publish_reports(replace(inputs, page_size=7), f"{tmp_path}/out", Layout.ROWS)
+    for report in catalog.REPORTS[:5]:
+        rebuilt = defaultdict(list)
+        for *entry, items, _ in read_pages(spark, report, f"{tmp_path}/out").sort("page").collect():
+            assert 0 < len(items) <= 7
+            rebuilt[tuple(entry)] += items
+        assert max(map(len, rebuilt.values())) >= 30
+        whole = report.compute(inputs).collect()
+        assert_same_rows([(*entry, items) for entry, items in rebuilt.items()], whole)
+
+
 def test_nothing_is_written_if_one_report_exists(command, tmp_path):
     Path(catalog.CATEGORY_BEST_RATIO.folder(f"{tmp_path}/out")).mkdir(parents=True)
     with pytest.raises(FileExistsError, match=catalog.CATEGORY_BEST_RATIO.name):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, session_with
 from tests.tables import day, frame
 from trendlens.functions.ordering import asc, desc
+from trendlens.operators import ranking
 from trendlens.operators.counters import counter_growth
 from trendlens.operators.intervals import merge_spans
 from trendlens.operators.joins import join_null_safe
@@ -48,6 +49,11 @@ def rows(spark):
     return frame(session, "name score id", ROWS).repartition(5)
 
 
+@pytest.fixture(params=[0, 500, ranking.LARGE_GROUP_ROWS], ids=["all", "one", "none"])
+def large_groups(request, monkeypatch):
+    monkeypatch.setattr(ranking, "LARGE_GROUP_ROWS", request.param)
+
+
 def test_top_k(rows):
     expected = [(position, *row) for position, row in enumerate(best_first(ROWS)[:7], 1)]
     assert rows_of(top_k(rows, ORDER, 7)) == expected
@@ -64,7 +70,7 @@ def test_first_per_group(rows):
     assert_same_rows(first_per_group(rows, ["name"], ORDER).collect(), expected)
 
 
-def test_rank_all_numbers_and_sums_groups_across_slices(rows):
+def test_rank_all_numbers_and_sums_groups_across_slices(rows, large_groups):
     expected = [
         (*row, position, len(group), sum(member[2] for member in group))
         for group in groups().values()
@@ -91,7 +97,7 @@ def test_lists_are_ordered(rows):
         assert values[name] == sorted(row[1] for row in group if row[1] is not None)
 
 
-def test_pages_make_up_the_whole_list(rows):
+def test_pages_make_up_the_whole_list(rows, large_groups):
     items = RecordList("items", ["score", "id"], ORDER)
     pages = nest(rows, ["name"], items, [F.expr("count(*) AS n")], page_size=100)
     joined, expected = defaultdict(list), groups()
@@ -102,6 +108,12 @@ def test_pages_make_up_the_whole_list(rows):
     assert joined == {name: [row[1:] for row in group] for name, group in expected.items()}
 
 
+def test_null_values_open_no_pages(spark):
+    values = frame(spark, "k v", [("some", "A"), ("some", None), *[("none", None)] * 3])
+    pages = nest(values, ["k"], ValueList("all", "v"), page_size=1)
+    assert rows_of(pages) == [("none", 1, ()), ("some", 1, ("A",))]
+
+
 def test_document_of_nothing_is_an_empty_list(rows):
     assert rows_of(to_document(rows.limit(0), RecordList("all", ["id"], ORDER))) == [((),)]
 

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from trendlens.plans.publishing import Layout, publish_from_files
 from trendlens.registry import find_jobs
 from trendlens.sources.categories import read_category_file
+from trendlens.sources.csv_text import Escape
 from trendlens.storage.json_lines import write_json_lines
 from trendlens.streaming import intake, rankings, videos
 
@@ -54,6 +55,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     reports.add_argument("--page-size", type=int, help="with --layout rows: entries per list page")
     reports.add_argument("--resume", action="store_true", help="finish a run that was stopped")
+    reports.add_argument(
+        "--escape",
+        choices=[escape.value for escape in Escape],
+        default=Escape.DOUBLED.value,
+        help="how the CSV writes a quote inside a quoted field (default: doubled)",
+    )
+    reports.add_argument("--omit-nulls", action="store_true", help="leave null fields out")
     reports.set_defaults(command=_publish)
 
     listing = commands.add_parser("list", help="list the jobs that `run` knows")
@@ -92,6 +100,8 @@ def _publish(arguments: argparse.Namespace) -> None:
         Layout(arguments.layout),
         arguments.page_size,
         arguments.resume,
+        Escape(arguments.escape),
+        arguments.omit_nulls,
     )
 
 

@@ -55,7 +55,8 @@ def nest(
 
     A list has to fit into one row. Where it may not, pass `page_size`: a group then takes as many
     rows as it needs, numbered in a column `page` and built by different tasks. The pages in order
-    make up the whole list, and each of them carries the aggregates of the whole group.
+    make up the whole list, and each of them carries the aggregates of the whole group. Only an
+    empty list has an empty page.
     """
     if page_size is None:
         return rows.groupBy(*keys).agg(*aggregates, items.aggregate(rows))
@@ -63,7 +64,11 @@ def nest(
         raise ValueError("page_size must be at least 1")
 
     ranked = rank_all(rows, keys, items.order, position="_place")
-    paged = ranked.withColumn(PAGE, F.expr(f"(_place - 1) DIV {page_size} + 1"))
+    page = F.expr(f"(_place - 1) DIV {page_size} + 1")
+    if isinstance(items, ValueList):
+        # Nulls rank last and are never listed, so they must not open pages.
+        page = F.when(ranked[items.column].isNull(), 1).otherwise(page)
+    paged = ranked.withColumn(PAGE, page)
     pages = paged.groupBy(*keys, PAGE).agg(items.aggregate(paged))
     if not aggregates:
         return pages

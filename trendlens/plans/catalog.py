@@ -18,6 +18,8 @@ class Inputs:
     snapshots: DataFrame
     categories: DataFrame
     page_size: int | None = None
+    # Whether published JSON leaves out the fields that are null.
+    omit_nulls: bool = False
 
 
 @dataclass(frozen=True)

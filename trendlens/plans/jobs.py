@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.plans import catalog, reports
 from trendlens.plans.catalog import Inputs, Report
-from trendlens.plans.published import digest_documents, read_entries
-from trendlens.plans.publishing import Layout, publish_from_files, publish_report
+from trendlens.plans.published import digest_documents, digest_pages, read_entries
+from trendlens.plans.publishing import Layout, publish_from_files, publish_report, publish_reports
 from trendlens.sources.market_files import restore_category_files, restore_snapshot_files
 from trendlens.sources.tables import read_categories, read_snapshots
 from trendlens.storage.workspace import new_location
@@ -95,6 +95,26 @@ def run_channels_by_views_paged(spark: SparkSession, data_dir: str) -> DataFrame
     return catalog.CHANNELS_BY_VIEWS.compute(archive_inputs(spark, data_dir, PAGE_SIZE))
 
 
+def run_period_top_tags_once_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag report that counts a video once, with each list of videos in pages."""
+    snapshots = read_snapshots(spark, data_dir)
+    return reports.period_top_tags(snapshots, count_once=True, page_size=PAGE_SIZE)
+
+
+def run_channels_by_days_once_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels with most trending days over all videos, with each list of videos in pages."""
+    return reports.channels_by_days_once(read_snapshots(spark, data_dir), page_size=PAGE_SIZE)
+
+
+def run_all_reports_paged(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the archive's six reports in lines of bounded size, and list those pages."""
+    output_dir = output_dir or new_location(spark, "reports")
+    publish_reports(archive_inputs(spark, data_dir, PAGE_SIZE), output_dir, Layout.ROWS)
+    return digest_pages(spark, output_dir)
+
+
 def run_all_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, names_from: str = "xa"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.functions.calendar import utc_date
+from trendlens.operators.nesting import PAGE
 from trendlens.plans import catalog
 from trendlens.plans.catalog import Report
 from trendlens.storage.json_lines import read_json_lines
@@ -95,3 +96,30 @@ def digest_documents(spark: SparkSession, output_dir: str) -> DataFrame:
         for report in catalog.REPORTS
     )
     return reduce(DataFrame.union, digests)
+
+
+def read_pages(spark: SparkSession, report: Report, output_dir: str) -> DataFrame:
+    """The rows of a report that was published in pages. One without a long list has only page 1."""
+    schema = report.to_rows(read_entries(spark, report, output_dir)).schema.add(PAGE, "long")
+    return read_json_lines(spark, report.folder(output_dir), schema).fillna({PAGE: 1})
+
+
+def digest_pages(spark: SparkSession, output_dir: str) -> DataFrame:
+    """For every line of the six reports in pages: report, section, position, page and items.
+
+    The section is the period or category within which a report ranks, if it does.
+    """
+    digests = []
+    for report in catalog.REPORTS:
+        pages = read_pages(spark, report, output_dir)
+        sizes = (f"size({name})" for name, kind in pages.dtypes if kind.startswith("array"))
+        digests.append(
+            pages.selectExpr(
+                f"'{report.name}' AS report",
+                f"string({next(iter(report.group_by), 'NULL')}) AS section",
+                "position",
+                PAGE,
+                f"bigint({next(sizes, 1)}) AS items",
+            )
+        )
+    return reduce(DataFrame.union, digests)

@@ -1,11 +1,12 @@
 """Jobs that publish the reports as JSON, each in a folder `<report>.json` of its own.
 
-A published report is never overwritten.
+A published report is never overwritten, and all reports of one output folder have one format.
 """
 
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from enum import Enum
 from functools import partial
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.concurrency import run_together
 from trendlens.plans.catalog import REPORTS, Inputs, Report
 from trendlens.sources.categories import read_category_file
+from trendlens.sources.csv_text import Escape
 from trendlens.sources.snapshot_csv import read_snapshot_csv
 from trendlens.sources.snapshots import type_snapshots
 from trendlens.storage.filesystem import Folder
@@ -21,6 +23,7 @@ from trendlens.storage.json_lines import write_json_lines
 from trendlens.storage.workspace import store
 
 UNFINISHED_FOLDER = "_unfinished"
+FORMAT_FOLDER = "_format"
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +51,9 @@ def lay_out(report: Report, inputs: Inputs, layout: Layout) -> DataFrame:
 def publish_report(report: Report, inputs: Inputs, output_dir: str, layout: Layout) -> None:
     """Compute and write one report; fail if its folder exists."""
     require_unpublished(inputs.snapshots.sparkSession, output_dir, [report])
-    write_json_lines(lay_out(report, inputs, layout), report.folder(output_dir))
+    _record_format(inputs, output_dir, layout)
+    lines = lay_out(report, inputs, layout)
+    write_json_lines(lines, report.folder(output_dir), omit_nulls=inputs.omit_nulls)
     _log.info("published %s", report.folder(output_dir))
 
 
@@ -75,9 +80,11 @@ def resume_reports(
     """Publish, in order, the reports that an earlier run didn't finish, and return them.
 
     The folders alone tell what is finished. What a stopped attempt left behind is moved below
-    `_unfinished`, where it can be inspected and no reader of the reports will find it.
+    `_unfinished`, where it can be inspected and no reader of the reports will find it. Resuming
+    in another format than the earlier run's is an error.
     """
     spark = inputs.snapshots.sparkSession
+    _record_format(inputs, output_dir, layout)
     published = []
     for report in reports:
         folder = Folder(spark, report.folder(output_dir))
@@ -101,15 +108,15 @@ def require_unpublished(spark: SparkSession, output_dir: str, reports: Sequence[
 
 
 def read_inputs(
-    spark: SparkSession, snapshot_csv: str, category_json: str, page_size: int | None = None
+    spark: SparkSession, snapshot_csv: str, category_json: str, escape: Escape = Escape.DOUBLED
 ) -> Inputs:
     """Inputs from a CSV file or folder and a category document.
 
     The CSV is parsed and typed once, into Parquet, from which each report reads only its columns.
     """
     categories = read_category_file(spark, category_json)
-    snapshots = type_snapshots(read_snapshot_csv(spark, snapshot_csv)).drop("file_name")
-    return Inputs(store(snapshots, "typed-snapshots"), categories, page_size)
+    snapshots = type_snapshots(read_snapshot_csv(spark, snapshot_csv, escape=escape))
+    return Inputs(store(snapshots.drop("file_name"), "typed-snapshots"), categories)
 
 
 def publish_from_files(
@@ -120,18 +127,38 @@ def publish_from_files(
     layout: Layout = Layout.DOCUMENT,
     page_size: int | None = None,
     resume: bool = False,
+    escape: Escape = Escape.DOUBLED,
+    omit_nulls: bool = False,
 ) -> None:
     """The whole batch job: snapshot CSV files and a category JSON file in, six reports out.
 
     The options and the output folders are checked before the CSV is read.
     """
-    _require_rows_for_pages(layout, page_size)
+    _format_marker(spark, output_dir, layout, page_size, omit_nulls)
     if not resume:
         require_unpublished(spark, output_dir, REPORTS)
     elif all(Folder(spark, report.folder(output_dir)).is_finished() for report in REPORTS):
         return
     publish = resume_reports if resume else publish_reports
-    publish(read_inputs(spark, snapshot_csv, category_json, page_size), output_dir, layout)
+    inputs = read_inputs(spark, snapshot_csv, category_json, escape)
+    publish(replace(inputs, page_size=page_size, omit_nulls=omit_nulls), output_dir, layout)
+
+
+def _record_format(inputs: Inputs, output_dir: str, layout: Layout) -> None:
+    spark = inputs.snapshots.sparkSession
+    _format_marker(spark, output_dir, layout, inputs.page_size, inputs.omit_nulls).create()
+
+
+def _format_marker(
+    spark: SparkSession, output_dir: str, layout: Layout, page_size: int | None, omit_nulls: bool
+) -> Folder:
+    """The empty folder whose name records a format. Fails if the output already has another."""
+    _require_rows_for_pages(layout, page_size)
+    wanted = layout.value + f"-in-pages-of-{page_size}" * bool(page_size) + "-no-nulls" * omit_nulls
+    markers = Folder(spark, f"{output_dir}/{FORMAT_FOLDER}")
+    if others := set(markers.glob("*")) - {wanted}:
+        raise ValueError(f"{output_dir} was begun in the format '{min(others)}', not '{wanted}'")
+    return markers.child(wanted)
 
 
 def _require_rows_for_pages(layout: Layout, page_size: int | None) -> None:

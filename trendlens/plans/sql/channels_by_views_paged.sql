@@ -1,11 +1,6 @@
-WITH winners AS (
-    SELECT row_number() OVER (ORDER BY sum(views) DESC, channel_title) AS position,
-           channel_title AS channel_name, min(trending_date) AS start_date,
-           max(trending_date) AS end_date, CAST(sum(views) AS BIGINT) AS total_views,
-           list({'video_id': video_id, 'views': views} ORDER BY video_id) AS videos
-    FROM peaks GROUP BY channel_title
-    QUALIFY position <= 20
-)
-SELECT * EXCLUDE (videos, skipped), videos[skipped + 1:skipped + 1000] AS videos_views,
+SELECT * EXCLUDE (skipped) REPLACE (videos_views[skipped + 1:skipped + 1000] AS videos_views),
        skipped // 1000 + 1 AS page
-FROM (SELECT *, unnest(range(0, len(videos), 1000)) AS skipped FROM winners)
+FROM (
+    SELECT *, unnest(range(0, greatest(len(videos_views), 1), 1000)) AS skipped
+    FROM $channels_by_views
+)

@@ -2,8 +2,10 @@
 
 The statements lie in the `sql` folder of the job's own package. They read the input tables as
 views under their names, and may use the common tables in `sources/sql/common_tables.sql`.
+`$name` stands for the result of another statement of the same package.
 """
 
+import re
 from importlib.resources import files
 
 
@@ -19,4 +21,5 @@ def sql_definition(package: str, name: str) -> str:
 
 
 def _read(package: str, name: str) -> str:
-    return (files("trendlens") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (files("trendlens") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"(?<=FROM )\$(\w+)", lambda other: f"(\n{_read(package, other[1])}\n)", text)

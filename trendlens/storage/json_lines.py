@@ -8,15 +8,17 @@ from pyspark.sql.types import StructType
 from trendlens.storage.filesystem import WRITE_SUCCESS_MARKER
 
 
-def write_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_json_lines(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), omit_nulls: bool = False
+) -> None:
     """Write one line per row into a new folder; fail if the folder exists.
 
-    Dates are written as yyyy-MM-dd and timestamps in UTC. Nulls are written out.
+    Dates are written as yyyy-MM-dd and timestamps in UTC. Nulls are written, unless omitted.
     """
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.options(timeZone="UTC", ignoreNullFields=False, **WRITE_SUCCESS_MARKER).json(path)
+    writer.options(timeZone="UTC", ignoreNullFields=omit_nulls, **WRITE_SUCCESS_MARKER).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
