@@ -21,7 +21,8 @@ CLASHING = (
 def frame(spark: SparkSession, rows: list, schema: str = "doc_id long, text string") -> DataFrame:
     """Rows in three partitions, with extra columns that an operator must not trip over."""
     table = spark.createDataFrame(rows, schema).coalesce(3)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    extra = [name for name in CLASHING if name not in table.columns]
+    return table.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def words_of(text: str | None) -> list[str]:

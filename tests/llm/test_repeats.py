@@ -69,8 +69,8 @@ def test_passages_too_common_for_one_bucket(spark):
     rng = random.Random(5)
     passages = [" ".join(random_words(rng, count)) for count in (3, 4, 12, 30)]
     texts = (
-        " ".join([*random_words(rng, 3), rng.choice(passages)[rng.randint(0, 5) :], str(number % 7)])
-        for number in range(400)
+        " ".join([*random_words(rng, 3), rng.choice(passages)[rng.randint(0, 5) :], str(n % 7)])
+        for n in range(400)
     )
     rows = [(rng.randint(-100, 300), text) for text in texts]
     result = remove_repeats(frame(spark, rows), window=17, bucket_bytes=3000)

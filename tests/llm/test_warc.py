@@ -64,7 +64,8 @@ def test_damage_is_reported():
 
 def test_package_of_another_writer(spark, tmp_path):
     # A made-up capture: not gzipped, sent in chunks, and indexed in two gzip members.
-    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhe\r\n3;x\r\nllo\r\n0\r\n\r\n"
+    chunks = b"2\r\nhe\r\n3;x\r\nllo\r\n0\r\n\r\n"
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks
     record = (
         b"WARC/1.0\r\nwarc-type: response\r\nContent-Type:\r\n application/http\r\n"
         b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)

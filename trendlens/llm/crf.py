@@ -39,7 +39,8 @@ def gradients(
     by_score[labels, np.arange(len(labels))] -= 1
 
     inner = np.flatnonzero(~first)
-    left, right, weights = (before * own)[:, inner - 1], (own * after)[:, inner], np.exp(transitions)
+    left, right = (before * own)[:, inner - 1], (own * after)[:, inner]
+    weights = np.exp(transitions)
     by_transition = weights * (left / (left * (weights @ right)).sum(axis=0) @ right.T)
     np.subtract.at(by_transition, (labels[inner - 1], labels[inner]), 1)
     return by_score, by_transition

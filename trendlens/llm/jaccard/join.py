@@ -70,7 +70,9 @@ def similar_pairs(documents: DataFrame, rule: Similarity = Similarity()) -> Data
     with scratch_space(documents.sparkSession, "jaccard") as scratch:
         texts, sets, spokes = _index(documents, rule, scratch)
         members = spokes.selectExpr("hub", "explode(array(hub, node)) AS node").distinct()
-        roles = members.selectExpr("*", "explode(array(true, false)) AS is_probe", "false AS joined")
+        roles = members.selectExpr(
+            "*", "explode(array(true, false)) AS is_probe", "false AS joined"
+        )
         links = _compare(roles, sets, rule, spanning=False).where("a < b").distinct()
         for end in "ab":
             links = links.join(texts.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end)

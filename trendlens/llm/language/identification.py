@@ -23,7 +23,9 @@ HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 # Divided among the languages, since a slice needs some numbers per word and language.
 _SLICE_BYTES = 8 << 20
-_FIELDS = "lang_pred string, score double, segments array<struct<lang: string, start: long, end: long>>"
+_FIELDS = """
+    lang_pred string, score double, segments array<struct<lang: string, start: long, end: long>>
+"""
 
 
 def train_languages(
@@ -65,7 +67,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_column(texts, "text", lambda own: _judge(own, shared.value), _FIELDS, slice_bytes)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The whole rows in which one known language has at least `min_score` of the words."""
     rows = documents.select(F.struct("*").alias("doc_id"), "text")
     judged = identify_languages(rows, model)
@@ -84,9 +88,9 @@ def _judge(texts: pa.Array, model: LanguageModel) -> list[pa.Array]:
         shares /= np.maximum(np.diff(words.offsets), 1)
 
     starts, lengths = runs(words.texts, labels)
+    bounds = words.numbers[starts], words.numbers[starts + lengths - 1] + 1
     segments = pa.StructArray.from_arrays(
-        [names.take(labels[starts]), words.numbers[starts], words.numbers[starts + lengths - 1] + 1],
-        ["lang", "start", "end"],
+        [names.take(labels[starts]), *bounds], ["lang", "start", "end"]
     )
     return [
         names.take(shares.argmax(axis=0)),

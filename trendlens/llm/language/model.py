@@ -47,7 +47,8 @@ class LanguageModel:
 
     def _scores(self, words: Words, by_letter: list, by_word: list) -> np.ndarray:
         distinct = [
-            np.add.reduceat(sum(map(own.take, by_letter)), words.starts) + sum(map(own.take, by_word))
+            np.add.reduceat(sum(map(own.take, by_letter)), words.starts)
+            + sum(map(own.take, by_word))
             for own in self.weights
         ]
         return np.stack(distinct).take(words.occurrences, axis=1)

@@ -21,7 +21,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 
 _PLAN_SCHEMA = """
     pattern array<string>, pattern_size long, bins long,
-    stretches array<struct<source: string, source_size: long, target: double, low: long, high: long>>
+    stretches array<struct<source string, source_size long, target double, low long, high long>>
 """
 
 

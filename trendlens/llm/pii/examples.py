@@ -27,7 +27,7 @@ _FORMS = {
         "2XXX:XXXX:XXX:XXXX:XXXX:XXXX:XX:XXXX",
         "2XXX:XXX:XXXX::XXXX:XXX",
     ],
-    "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"],
+    "card": [separator.join(["####"] * 4) for separator in ("", " ", "-", ".")],
     "phone": [
         "+# (###) ###-####",
         "+## ## ########",

@@ -51,7 +51,8 @@ class Anchors(KeyScheme):
 
         pieces = np.cumsum(is_first[starts]) - 1
         windows = np.minimum(np.append(starts[1:], limits[-1]), limits[pieces]) - starts
-        found = records(self.occurrence_type, keys, nodes[pieces], starts - offsets[pieces], windows)
+        starts -= offsets[pieces]
+        found = records(self.occurrence_type, keys, nodes[pieces], starts, windows)
         return found.compress(windows > 0)
 
     def _of_windows(self, data: np.ndarray) -> np.ndarray:

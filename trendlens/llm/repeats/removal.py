@@ -32,7 +32,9 @@ _VERDICTS = "digest binary, doc_id long, start long, end long, undecided binary"
 _CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, bucket_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, window: int = 50, bucket_bytes: int = 1 << 18
+) -> DataFrame:
     """For each row: doc_id, n_bytes, the removed `spans` and the `kept` bytes.
 
     A byte of the UTF-8 text goes if it lies in `window` bytes that a row with a smaller doc_id
@@ -44,9 +46,9 @@ def remove_repeats(documents: DataFrame, window: int = 50, bucket_bytes: int = 1
     if not HASHED_BYTES <= window <= MAX_WINDOW:
         raise ValueError(f"window must be between {HASHED_BYTES} and {MAX_WINDOW} bytes")
     documents = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    texts = distinct_texts(documents.where(f"doc_id IS NOT NULL AND octet_length(text) >= {window}"))
+    judged = documents.where(f"doc_id IS NOT NULL AND octet_length(text) >= {window}")
     with scratch_space(documents.sparkSession, "repeats") as scratch:
-        pieces = _stored(_pieces(texts, window), scratch)
+        pieces = _stored(_pieces(distinct_texts(judged), window), scratch)
         spans = reduce(DataFrame.union, _repeated_spans(pieces, window, bucket_bytes, scratch))
         listed = spans.groupBy("digest").agg(F.expr("collect_list(struct(start, end)) AS spans"))
         firsts = pieces.where("start = 0").selectExpr("digest", "doc_id AS first_id")
@@ -83,7 +85,8 @@ def _repeated_spans(
     anchors = Anchors(window, max(window // 2 // HASHED_BYTES, 1) * HASHED_BYTES)
     while True:
         passages = _bucketed_passages(pieces, anchors, bucket_bytes, scratch).groupBy("bucket")
-        verdicts = scratch.store(passages.applyInArrow(lambda rows: _judge(rows, window), _VERDICTS))
+        verdicts = passages.applyInArrow(lambda rows: _judge(rows, window), _VERDICTS)
+        verdicts = scratch.store(verdicts)
         yield verdicts.where("undecided IS NULL").select("digest", "start", "end")
         undecided = verdicts.where("undecided IS NOT NULL").withColumnRenamed("undecided", "text")
         if undecided.isEmpty():
@@ -147,7 +150,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each text's spans where they touch, and take them out."""
     for batch in bounded(batches, "text", _SLICE_BYTES):
         joined, offsets, kept, sizes = [], [0], [], []
-        for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        for text, spans in zip(texts, batch["spans"].to_pylist()):
             parts, done = [], 0
             for start, end in sorted((span["start"], span["end"]) for span in spans or ()):
                 if start > done or not parts:

@@ -169,7 +169,7 @@ def _parcels(items: np.ndarray, routes: np.ndarray, buckets: int) -> pa.Table:
     items["node"] = steps
     cells = items.view(np.uint8).reshape(len(items), items.itemsize)
     compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(cells[start:end].T.tobytes()) for start, end in zip(starts, starts + lengths)]
+    parcels = [compress(cells[at : at + length].T.tobytes()) for at, length in zip(starts, lengths)]
     return pa.table(
         {"bucket": targets[starts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
     )

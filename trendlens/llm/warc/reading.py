@@ -81,7 +81,10 @@ def read_records(index: DataFrame) -> DataFrame:
     ranges = ranges.repartition(_task_count(index), "package", stretch)
     ordered = ranges.sortWithinPartitions("package", "offset")
     return map_batches(ordered, _fetch, from_arrow_schema(_RECORDS)).withColumns(
-        {"page_id": F.col("page_id").try_cast("long"), "payload_bytes": F.expr("bigint(len(payload))")}
+        {
+            "page_id": F.col("page_id").try_cast("long"),
+            "payload_bytes": F.length("payload").cast("long"),
+        }
     )
 
 
@@ -93,7 +96,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     borrowed = [name for name in ("payload", "payload_bytes") if name in records.columns]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where("record_type = 'response'").dropDuplicates(["record_id"])
-    targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *borrowed)
+    targets = responses.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", *borrowed
+    )
     revisits = records.where(is_revisit).drop(*borrowed).join(targets, "refers_to_record", "left")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
