@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import frame, random_words
 from tests.support import assert_same_rows, rows_of
+from trendlens.llm import shared_keys
 from trendlens.llm.jaccard import join
 from trendlens.llm.jaccard.sets import Similarity
 from trendlens.llm.tables import read_table
@@ -62,8 +63,9 @@ def test_sample(spark, sample_dir):
     assert_same_rows(components(join.run_near_duplicates(spark, sample_dir)), expected)
 
 
-def test_chains_near_the_threshold_in_many_tiles(spark, monkeypatch):
+def test_chains_near_the_threshold_in_many_tiles_and_hops(spark, monkeypatch):
     monkeypatch.setattr(join, "LANE_SHINGLES", 4000)
+    monkeypatch.setattr(shared_keys, "MAX_FAN_OUT", 2)
     rows, rule = drifting_families(1), Similarity(3, 80)
     result = join.near_duplicates(frame(spark, rows), rule)
     assert_same_rows(components(result), by_all_pairs(rows, rule))

@@ -166,4 +166,4 @@ def _compare(roles: DataFrame, sets: DataFrame, rule: Similarity, spanning: bool
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group among those that share 85% of their 4-word shingles."""
     documents = read_table(spark, data_dir, "documents")
-    return near_duplicates(documents, Similarity(words=4, percent=85))
+    return near_duplicates(documents, Similarity(words=4, percent=85)).drop("representative_id")

@@ -9,14 +9,14 @@ goes never depends on how a task's rows were batched, so any task can be repeate
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trendlens.llm.arrays import offsets_of, runs, scramble
@@ -25,6 +25,10 @@ from trendlens.llm.scratch import Scratch
 
 _SLICE_BYTES = 4 << 20
 _BUCKET_KEYS = 500_000
+# With more buckets than this, parcels would be too small to pay, so they travel in several hops.
+MAX_FAN_OUT = 16_384
+# Nodes are numbered through, so those of a slice agree but for this many bits.
+_NEIGHBOUR_BITS = 11
 # A key is frequent if one slice holds it this often. The most frequent are broadcast.
 _FREQUENT_IN_SLICE = 4
 _MAX_FREQUENT_KEYS = 250_000
@@ -65,25 +69,30 @@ def find_shared(
     texts = texts.select("node", "text")
     census = scratch.store(map_batches(texts, lambda batches: _census(batches, scheme), _CENSUS))
     frequent = spark.sparkContext.broadcast(_most_frequent(census))
-    buckets = bucket_count(census, "size", _BUCKET_KEYS)
+    network = _Network.of(bucket_count(census, "size", _BUCKET_KEYS))
+
+    def address(found: np.ndarray) -> np.ndarray:
+        return np.where(frequent.value.find(found) >= 0, found["node"], found["key"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in _occurrences(batches, scheme):
-            routes = np.where(frequent.value.find(found) >= 0, found["node"], found["key"])
-            yield from _parcels(found, routes, buckets).to_batches()
+            origins = scramble(found["node"] >> _NEIGHBOUR_BITS)
+            yield from network.parcels(found, address(found), origins).to_batches()
 
     def answer(parcels: pa.Table) -> pa.Table:
         found = _opened(parcels, scheme.occurrence_type)
         others = found.compress(frequent.value.find(found) < 0)
         tallies = frequent.value, _Tally.of(others, at_least=2)
         replies = np.concatenate([tally.replies(found, scheme) for tally in tallies])
-        return _parcels(replies, replies["node"], buckets)
+        return network.parcels(replies, replies["node"], parcels["bucket"][0].as_py())
 
     def receive(parcels: pa.Table) -> pa.Table:
         return scheme.rows(_opened(parcels, scheme.reply_type))
 
-    answers = map_batches(texts, send, _PARCELS).groupBy("bucket").applyInArrow(answer, _PARCELS)
-    return census.drop("frequent"), answers.groupBy("bucket").applyInArrow(receive, scheme.schema)
+    by_key = network.deliver(map_batches(texts, send, _PARCELS), scheme.occurrence_type, address)
+    answers = by_key.applyInArrow(answer, _PARCELS)
+    by_node = network.deliver(answers, scheme.reply_type, lambda replies: replies["node"])
+    return census.drop("frequent"), by_node.applyInArrow(receive, scheme.schema)
 
 
 def bucket_count(rows: DataFrame, weight: str, per_bucket: int) -> int:
@@ -93,6 +102,41 @@ def bucket_count(rows: DataFrame, weight: str, per_bucket: int) -> int:
     return max(3 * partitions, math.ceil(total / per_bucket))
 
 
+class _Network(NamedTuple):
+    """Buckets numbered with `hops` digits. Each hop settles one more digit of the destination."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def of(cls, buckets: int) -> "_Network":
+        hops = max(math.ceil(math.log(buckets, MAX_FAN_OUT)), 1)
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    def parcels(
+        self, items: np.ndarray, addresses: np.ndarray, origins: np.ndarray | int, hop: int = 1
+    ) -> pa.Table:
+        settled, buckets = self.fan_out**hop, self.fan_out**self.hops
+        targets = scramble(addresses) % settled
+        if settled < buckets:
+            targets += origins % buckets // settled * settled
+        return _packed(items, targets.astype(np.min_scalar_type(buckets)))
+
+    def deliver(self, parcels: DataFrame, dtype: np.dtype, address: Callable) -> GroupedData:
+        """Pass the parcels of the first hop on to their destinations."""
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            def forward(arrived: pa.Table) -> pa.Table:
+                items = _opened(arrived, dtype)
+                return self.parcels(items, address(items), arrived["bucket"][0].as_py(), hop)
+
+            return forward
+
+        for hop in range(2, self.hops + 1):
+            parcels = parcels.groupBy("bucket").applyInArrow(relay(hop), _PARCELS)
+        return parcels.groupBy("bucket")
+
+
 class _Tally(NamedTuple):
     """Keys that several nodes have, with how often they occur and the smallest of those nodes."""
 
@@ -158,9 +202,8 @@ def _most_frequent(census: DataFrame) -> _Tally:
     return _Tally(pd.Index(keys), counts, owners)
 
 
-def _parcels(items: np.ndarray, routes: np.ndarray, buckets: int) -> pa.Table:
+def _packed(items: np.ndarray, targets: np.ndarray) -> pa.Table:
     """One parcel per bucket. Steps between nodes and bytes laid out by rank compress well."""
-    targets = (scramble(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     items, targets = items.take(order), targets[order]
     starts, lengths = runs(targets)
