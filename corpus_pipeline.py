@@ -16,9 +16,10 @@ from trendlens.llm.tables import read_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or have no language in half of their words.
+    """Drop texts that are null, have no letter, or have no language in 40% of their words.
 
-    The languages are learned from the rows that have a `lang`; without any, no row stays.
+    The languages are learned from the rows that have a `lang`; without any, all texts with a letter
+    stay.
     """
     return keep_identified(docs, train_languages(docs))
 

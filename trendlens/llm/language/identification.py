@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
+_HAS_LETTER = r"text RLIKE r'\p{L}'"
 # Divided among the languages, since a slice needs some numbers per word and language.
 _SLICE_BYTES = 8 << 20
 _FIELDS = """
@@ -36,7 +37,7 @@ def train_languages(
     The sample is bounded: `per_language` documents at most, and of each an excerpt of at most
     `excerpt_chars` characters. It doesn't depend on how the rows are partitioned.
     """
-    labelled = documents.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+    labelled = documents.where("lang IS NOT NULL").where(_HAS_LETTER)
     counts = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
@@ -68,12 +69,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4
 ) -> DataFrame:
-    """The whole rows in which one known language has at least `min_score` of the words."""
-    rows = documents.select(F.struct("*").alias("doc_id"), "text")
-    judged = identify_languages(rows, model)
-    return judged.where((F.col("score") >= min_score) & (F.col("score") > 0)).select("doc_id.*")
+    """The whole rows that have a letter, and one language in at least `min_score` of their words.
+
+    The default lets a text in two languages pass. A model that knows none rejects no such text.
+    """
+    lettered = documents.where(_HAS_LETTER)
+    if not model.languages:
+        return lettered
+    judged = identify_languages(lettered.select(F.struct("*").alias("doc_id"), "text"), model)
+    return judged.where(F.col("score") >= min_score).select("doc_id.*")
 
 
 def _judge(texts: pa.Array, model: LanguageModel) -> list[pa.Array]:
