@@ -90,6 +90,18 @@ def test_only_touched_partitions_are_replaced(spark, tmp_path):
     assert before.items() <= files_in(tmp_path).items()
 
 
+def test_only_the_partitions_in_use_are_read_and_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], partition="length(k)", max_commits=2)
+    table.add(frame(spark, "k n", [("cold", 0), ("a", 0)]), 0)
+    for number in (1, 2, 3):
+        table.add(frame(spark, "k n", [("a", number)]), number)
+    assert rows_of(table.read()) == [("a", 3), ("cold", 0)]
+    assert len(list(tmp_path.glob("*/part=4"))) == 1
+    looked_up = table.read(matching=frame(spark, "k", [("a",)]))
+    assert [Path(path).parent.name for path in looked_up.inputFiles()] == ["part=1"] * 2
+    assert [Path(folder).name[:17] for folder in table.superseded()] == ["commit=0000000001"]
+
+
 def test_keys_are_replaced_whole_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_commits=2)
     batches = [

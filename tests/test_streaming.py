@@ -13,6 +13,7 @@ from tests.tables import FEED, csv_text, day, frame, snapshot
 from trendlens.cli import main
 from trendlens.sources.tables import read_categories
 from trendlens.sql_definitions import sql_definition
+from trendlens.storage.versioned import VersionedTable
 from trendlens.streaming import intake, rankings, videos
 
 NOW = datetime(2024, 6, 1, tzinfo=timezone.utc)
@@ -90,6 +91,53 @@ def test_a_crash_between_two_tables_is_repaired(session, tmp_path, deliver, monk
     assert rows_of(job.read()) == [(1, "c", day(3), day(5), 31, 2)]
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "name", ["weekly_top_category", "channels_by_views", "trending_streaks", "view_surges"]
+)
+def test_a_batch_reads_little_of_a_long_history(spark, tmp_path_factory, name):
+    inbox, home = (tmp_path_factory.mktemp(f"long-{name}-{use}") for use in ("inbox", "job"))
+    job = FEED_JOBS[name](
+        session_with(spark, {"spark.sql.shuffle.partitions": "1"}),
+        str(home),
+        *([frame(spark, "id title", [("1", "Songs")])] if "category" in name else []),
+    )
+
+    def arrive(week, *days):
+        rows = [
+            snapshot(f"v{week}", 7 * week + n, 200_000 << n, channel_title=f"c{week}")
+            | {"delivery_id": 7 * week + n, "received_at": NOW}
+            for n in days
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, FEED), inbox / f"{week}-{days[0]}.parquet")
+
+    for week in range(30):
+        arrive(week, 2, 3)
+    job.catch_up(job.watch(str(inbox), files_per_batch=1))
+
+    opened = set()
+    for table in (table for table in vars(job).values() if isinstance(table, VersionedTable)):
+
+        def noting_scan(folders, scan=table._scan):
+            opened.update((rows := scan(folders)).inputFiles())
+            return rows
+
+        table._scan = noting_scan
+    arrive(29, 4)
+    job.catch_up(job.watch(str(inbox)))
+    assert len(list(home.rglob("*.parquet"))) >= 30
+    assert 0 < len([path for path in opened if "commit=0000000030" not in path]) <= 5
+
+
+def test_a_leader_that_falls_makes_room_for_an_unchanged_channel(session, tmp_path, deliver):
+    job = rankings.ChannelsByViews(session, f"{tmp_path}/job", limit=1)
+    deliver(job, snapshot("a", 0, 10, channel_title="c"), snapshot("b", 9, 8, channel_title="d"))
+    deliver(job, snapshot("x", None, -5, channel_title="c"))
+    assert rows_of(job.read(), "channel_name", "total_views") == [("d", 8)]
+    deliver(job, snapshot("x", 40, 1, channel_title="c"))
+    assert rows_of(job.read()) == [(1, "c", day(0), day(40), 11, 2)]
+
+
 def test_a_late_day_joins_two_streaks(session, tmp_path, deliver):
     job = videos.TrendingStreaks(session, f"{tmp_path}/job")
     deliver(job, snapshot("a", 0, 1), snapshot("a", 2, 9), snapshot("b", 0))

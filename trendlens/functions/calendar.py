@@ -12,6 +12,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def week_number(day: str) -> str:
+    """SQL for the number of the week that holds a date, counted from 1970."""
+    return f"int((unix_date({day}) + 3) div 7)"
+
+
 def week_end(monday: Column | str) -> Column:
     """The Sunday that ends the week starting on `monday`."""
     return F.date_add(monday, 6)

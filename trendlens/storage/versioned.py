@@ -62,16 +62,11 @@ class VersionedTable:
 
         The table never deletes anything; this is the list for whoever enforces its retention.
         """
-        finished = self._finished()
-        needed = self.commits(before=finished[-1].number) if finished else []
-        folders = Folder(self.spark, self.path).glob("commit=*") if needed else []
-        return [f"{self.path}/{name}" for name in folders if _parse(name).number < needed[0].number]
-
-    def compact(self) -> None:
-        """Write the table as it is into one full commit, under the number of its latest."""
-        commits = self.commits()
-        if len(commits) > 1:
-            self._write(self.read(), self._new_folder(commits[-1].number, full=True))
+        last = max((commit.number for commit in self._finished()), default=0)
+        needed = {commit.number for commit in self.commits(before=last)}
+        commits = map(_parse, Folder(self.spark, self.path).glob("commit=*"))
+        spare = (c for c in commits if c.number < last and c.number not in needed)
+        return [f"{self.path}/{commit.folder}" for commit in spare]
 
     def _finished(self) -> list[Commit]:
         markers = Folder(self.spark, self.path).glob(f"commit=*/{SUCCESS_MARKER}")
@@ -141,11 +136,12 @@ class DatePartitionedTable(VersionedTable):
         writer.options(**WRITE_SUCCESS_MARKER).parquet(folder)
 
 
-class KeyedTable(VersionedTable):
-    """A table in which added rows replace all earlier rows of their keys.
+class PartitionedLog(VersionedTable):
+    """A growing table of which readers and compaction open only the partitions that they need.
 
-    A commit holds only its own rows, and readers pick each key's newest. The table is compacted
-    whenever they would have to merge more than `max_commits` commits.
+    `partition` is an SQL expression that gives each row one of a limited number of integers. A
+    partition that is spread over more than `max_commits` commits is rewritten into a full commit,
+    which here stands only for the partitions in it.
     """
 
     def __init__(
@@ -153,31 +149,92 @@ class KeyedTable(VersionedTable):
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
+        partition: str = "0",
         max_commits: int = 24,
     ):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.partition = partition
         self.max_commits = max_commits
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of every key, or of the keys that occur in `matching`."""
-        commits = self.commits(before)
-        rows = self._scan([commit.folder for commit in commits])
-        if matching is not None and commits:
-            wanted = matching.selectExpr(*self.keys).distinct()
-            rows = join_null_safe(rows, wanted, self.keys, "left_semi")
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.drop("commit", "_age")
+    def read(self, before: int | None = None, only: Collection[int] | None = None) -> DataFrame:
+        """The current rows of every partition, or `only` of some."""
+        return self._current(self._scan_partitions(before, only))
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
 
     def add(self, rows: DataFrame, number: int | None = None) -> bool:
         added = super().add(rows, number)
-        if len(self.commits()) > self.max_commits:
-            self.compact()
+        holders = self._holders(None)
+        scattered = {part for part in holders if len(holders[part]) > self.max_commits}
+        if scattered:
+            folder = self._new_folder(self._finished()[-1].number, full=True)
+            self._write(self.read(only=scattered), folder)
         return added
 
+    def replace(self, rows: DataFrame, number: int | None = None) -> bool:
+        raise TypeError("a partitioned log can only be added to")
+
+    def commits(self, before: int | None = None) -> list[Commit]:
+        return sorted({commit for commits in self._holders(before).values() for commit in commits})
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """What counts of the stored rows, each of which names its `commit`."""
+        return stored.drop("commit")
+
+    def _holders(self, before: int | None) -> dict[int, list[Commit]]:
+        """The commits that make up each partition, oldest first."""
+        finished = {c for c in self._finished() if before is None or c.number < before}
+        folders = Folder(self.spark, self.path).glob("commit=*/part=*")
+        places = (folder.split("/part=") for folder in folders)
+        holders: dict[int, list[Commit]] = {}
+        for commit, part in sorted((_parse(folder), int(part)) for folder, part in places):
+            if commit in finished:
+                holders[part] = [commit] if commit.full else [*holders.get(part, []), commit]
+        return holders
+
+    def _scan_partitions(self, before: int | None, only: Collection[int] | None) -> DataFrame:
+        holders = self._holders(before)
+        wanted = holders.keys() if only is None else holders.keys() & only
+        return self._scan([f"{c.folder}/part={part}" for part in wanted for c in holders[part]])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return super()._scan(folders).drop("part")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        placed.write.partitionBy("part").options(**WRITE_SUCCESS_MARKER).parquet(folder)
+
+
+class KeyedTable(PartitionedLog):
+    """A table in which added rows replace all earlier rows of their keys.
+
+    A commit holds only its own rows, and readers pick each key's newest. A key must therefore
+    stay in one partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
+        self.keys = list(keys)
+
+    def read(
+        self,
+        before: int | None = None,
+        only: Collection[int] | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows of every key, or of the keys that occur in `matching`."""
+        if matching is None or not self.commits(before):
+            return super().read(before, only)
+        stored = self._scan_partitions(before, self.partitions_of(matching))
+        wanted = matching.selectExpr(*self.keys).distinct()
+        return self._current(join_null_safe(stored, wanted, self.keys, "left_semi"))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
+        aged = stored.withColumn("_age", F.rank().over(newest_first))
+        return aged.where("_age = 1").drop("commit", "_age")
+
 
 def _parse(folder: str) -> Commit:
     number, kind, _attempt = folder.removeprefix("commit=").split("-")

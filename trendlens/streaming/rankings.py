@@ -2,13 +2,14 @@
 
 Spark's state holds one small aggregate per video, built from minima and maxima, so resent and late
 deliveries need no special care. A batch hands on only the aggregates that it touched, and the
-stored totals and rankings are adjusted by those instead of being computed anew.
+stored totals and rankings are adjusted by those instead of being computed anew. What they replace
+is looked up in the weeks that they concern, so a batch doesn't get dearer as the history grows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.calendar import period_end, week_end
+from trendlens.functions.calendar import period_end, week_end, week_number
 from trendlens.functions.ordering import sortable
 from trendlens.operators.joins import join_null_safe
 from trendlens.operators.ranking import top_k
@@ -62,6 +63,7 @@ class WeeklyTopCategory(LiveJob):
             f"{path}/gains",
             f"video_id string, {keys}, views bigint",
             ["video_id", *self._WEEK_CATEGORY],
+            partition=week_number("start_date"),
         )
         self.tallies = VersionedTable(self.spark, f"{path}/tallies", f"{keys}, {_TALLY_SCHEMA}")
         self.winners = VersionedTable(
@@ -118,6 +120,7 @@ class PeriodTopTags(LiveJob):
             f"{path}/counts",
             "start_date date, tag string, number_of_videos bigint",
             ["tag", "start_date"],
+            partition="unix_date(start_date)",
         )
         self.leaders = VersionedTable(
             self.spark,
@@ -149,19 +152,28 @@ class ChannelsByViews(LiveJob):
 
     # A channel is tallied by the date of its peaks, so its first and last survive a peak moving.
     _CHANNEL_DAY = ["channel_title", "trending_date"]
+    _CHANNEL_VIDEO = ["channel_title", "video_id"]
+    _WEEK = f"coalesce({week_number('trending_date')}, -1)"
+    _CHANNEL_BUCKETS = 32
 
     def __init__(self, spark: SparkSession, path: str, limit: int = 20):
         super().__init__(spark, path)
         self.limit = limit
         keys = "channel_title string, trending_date date"
+        # Every peak that a video has had, filed under its week, with all `weeks` it was seen in.
         self.peaks = KeyedTable(
             self.spark,
             f"{path}/peaks",
-            f"video_id string, {keys}, views bigint",
-            ["video_id", "channel_title"],
+            f"video_id string, {keys}, views bigint, week int, weeks array<int>",
+            [*self._CHANNEL_VIDEO, "week"],
+            partition="week",
         )
         self.tallies = KeyedTable(
-            self.spark, f"{path}/tallies", f"{keys}, {_TALLY_SCHEMA}", ["channel_title"]
+            self.spark,
+            f"{path}/tallies",
+            f"{keys}, {_TALLY_SCHEMA}",
+            ["channel_title"],
+            partition=f"pmod(hash(channel_title), {self._CHANNEL_BUCKETS})",
         )
         self.leaders = VersionedTable(
             self.spark,
@@ -173,9 +185,13 @@ class ChannelsByViews(LiveJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
             type_snapshots(stream)
-            .groupBy(*self.peaks.keys)
-            .agg(F.expr("max(struct(views, trending_date)) AS peak"))
-            .selectExpr(*self.peaks.keys, "peak.*")
+            .groupBy(*self._CHANNEL_VIDEO)
+            .agg(
+                F.expr("max(struct(views, trending_date)) AS peak"),
+                F.expr(f"collect_set({self._WEEK}) AS weeks"),
+            )
+            .selectExpr(*self._CHANNEL_VIDEO, "peak.*", "weeks")
+            .withColumn("week", F.expr(self._WEEK))
         )
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
@@ -184,19 +200,44 @@ class ChannelsByViews(LiveJob):
         tallies = _adjust_tallies(
             self.tallies.read(before=batch_id, matching=changes),
             self._CHANNEL_DAY,
-            removed=self.peaks.read(before=batch_id, matching=changes),
+            removed=self._former_peaks(changes, batch_id),
             added=changes,
         )
         self.tallies.add(tallies, batch_id)
-        channels = self.tallies.read().groupBy("channel_title")
-        totals = channels.agg(
+
+        contenders = changed = self._totals(self.tallies.read_added(batch_id))
+        if self.leaders.commits(before=batch_id):
+            leaders = self.leaders.read(before=batch_id)
+            leaders = leaders.withColumnRenamed("channel_name", "channel_title")
+            contenders = _overlay(leaders, changed, ["channel_title"])
+            # Only a leader that falls, by a negative counter, makes room for an unchanged channel.
+            former = leaders.selectExpr("channel_title", "total_views AS former_views")
+            compared = join_null_safe(changed, former, ["channel_title"])
+            if not compared.where("total_views < former_views").isEmpty():
+                contenders = self._totals(self.tallies.read())
+        leaders = top_k(contenders, steps.MOST_VIEWED_CHANNEL, self.limit)
+        self.leaders.replace(leaders.withColumnRenamed("channel_title", "channel_name"), batch_id)
+
+    def _former_peaks(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The peaks that the changed videos had before. Peaks only rise, so the highest is it."""
+        weeks = {row.week for row in changes.selectExpr("explode(weeks) week").distinct().collect()}
+        stored = self.peaks.read(before=batch_id, only=weeks)
+        videos = changes.select(*self._CHANNEL_VIDEO)
+        return (
+            join_null_safe(stored, videos, self._CHANNEL_VIDEO, "left_semi")
+            .groupBy(*self._CHANNEL_VIDEO)
+            .agg(F.expr("max(struct(views, trending_date)) AS peak"))
+            .select("channel_title", "peak.*")
+        )
+
+    @staticmethod
+    def _totals(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("channel_title").agg(
             F.expr("min(trending_date) AS start_date"),
             F.expr("max(trending_date) AS end_date"),
             F.expr("sum(views) FILTER (WHERE videos_with_views > 0) AS total_views"),
             F.expr("sum(videos) AS videos"),
         )
-        leaders = top_k(totals, steps.MOST_VIEWED_CHANNEL, self.limit)
-        self.leaders.replace(leaders.withColumnRenamed("channel_title", "channel_name"), batch_id)
 
     def read(self) -> DataFrame:
         return self.leaders.read()

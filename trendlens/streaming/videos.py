@@ -1,16 +1,15 @@
 """Following single videos through the feed: their state, their streaks and their surges."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.calendar import week_number
 from trendlens.operators.intervals import merge_spans
 from trendlens.operators.joins import join_null_safe
 from trendlens.operators.threshold_join import join_at_least
 from trendlens.plans import steps
 from trendlens.sources.snapshots import COUNTERS, type_snapshots
-from trendlens.storage.versioned import KeyedTable, VersionedTable
+from trendlens.storage.versioned import KeyedTable, PartitionedLog, VersionedTable
 from trendlens.streaming.live_job import LiveJob, record
 
 
@@ -55,11 +54,28 @@ class LatestVideoState(LiveJob):
         return self.table.read()
 
 
+def _as_streaks(spans: DataFrame) -> DataFrame:
+    streaks = merge_spans(spans, ["video_id"], [F.expr("max(peak_views) AS peak_views")])
+    length = "datediff(end_date, start_date) + 1L AS streak_days"
+    return streaks.selectExpr("video_id", "start_date", "end_date", length, "peak_views")
+
+
+class _StreakTable(PartitionedLog):
+    """Streaks by the week of their end. They only grow, so a newer one absorbs those it outgrew."""
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return _as_streaks(stored)
+
+    def ending_from(self, week: int, before: int) -> DataFrame:
+        """All stored spans that end in a week or later."""
+        return self._scan_partitions(before, {w for w in self._holders(before) if w >= week})
+
+
 class TrendingStreaks(LiveJob):
     """Keeps each video's unbroken runs of days. A late day that fills a gap joins two runs.
 
-    The stored streaks are all the state there is: a batch merges its days into the streaks of the
-    videos it mentions and replaces those.
+    The stored streaks are all the state there is: a batch merges its days into those streaks of
+    its videos that didn't end before its earliest day.
     """
 
     output_mode = "append"
@@ -70,7 +86,9 @@ class TrendingStreaks(LiveJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = KeyedTable(self.spark, f"{path}/streaks", self._SCHEMA, ["video_id"])
+        self.table = _StreakTable(
+            self.spark, f"{path}/streaks", self._SCHEMA, partition=week_number("end_date")
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return steps.dated(type_snapshots(stream)).selectExpr(
@@ -81,12 +99,11 @@ class TrendingStreaks(LiveJob):
         days = changes.groupBy("video_id", "start_date", "end_date").agg(
             F.expr("max(views) AS peak_views")
         )
-        known = self.table.read(before=batch_id, matching=changes).drop("streak_days")
-        streaks = merge_spans(
-            known.unionByName(days), ["video_id"], [F.expr("max(peak_views) AS peak_views")]
-        )
-        length = "datediff(end_date, start_date) + 1L AS streak_days"
-        self.table.add(streaks.selectExpr("*", length), batch_id)
+        week = changes.selectExpr(week_number("min(trending_date) - 1")).first()[0]
+        if week is not None:
+            recent = self.table.ending_from(week, before=batch_id).select(*days.columns)
+            known = recent.join(days.select("video_id"), "video_id", "left_semi")
+            self.table.add(_as_streaks(known.unionByName(days)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -115,10 +132,11 @@ class ViewSurges(LiveJob):
         super().__init__(spark, path)
         self.factor = factor
         self.min_views = min_views
-        self.readings = VersionedTable(
+        self.readings = PartitionedLog(
             self.spark,
             f"{path}/readings",
             "delivery_id bigint, video_id string, trending_date date, views bigint",
+            partition="unix_date(trending_date)",
         )
         self.table = VersionedTable(self.spark, f"{path}/alerts", self._SCHEMA)
 
@@ -126,11 +144,10 @@ class ViewSurges(LiveJob):
         return steps.dated(type_snapshots(stream)).where("views > 0")
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
-        days = changes.agg(F.collect_set("trending_date")).first()[0]
-        nearby = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
-        known = self.readings.read(before=batch_id).where(F.col("trending_date").isin(nearby))
+        nearby = {day + step for day in self.readings.partitions_of(changes) for step in (-1, 0, 1)}
+        known = self.readings.read(before=batch_id, only=nearby)
         unseen = join_null_safe(changes.distinct(), known, self.columns, "left_anti")
-        self.readings.add(unseen.sortWithinPartitions("trending_date"), batch_id)
+        self.readings.add(unseen, batch_id)
 
         new = self.readings.read_added(batch_id)
         old = join_null_safe(known, new.select("video_id").distinct(), ["video_id"], "left_semi")
