@@ -96,7 +96,7 @@ def test_a_run_is_resumed_only_in_its_own_format(spark, awkward_dir, command, tm
     assert "description" not in video and video["latest_likes"] == 9
 
 
-def test_published_pages_are_bounded_and_rebuild_the_lists_of_hot_keys(spark, tmp_path, monkeypatch):
+def test_bounded_pages_rebuild_the_lists_of_hot_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ranking, "LARGE_GROUP_ROWS", 20)
     rows = [snapshot("hot", n % 5, n, **_VIDEO) for n in range(60)]
     rows += [snapshot(f"v{n // 2}", n % 2, 100_000 + n, **_VIDEO) for n in range(60)]

@@ -97,7 +97,8 @@ def test_the_edges_of_a_large_graph_stay_in_place(as_if_large, monkeypatch):
     scores = graph.page_rank(links, iterations=2)
     # Each iteration sends the state to the edges, and partial sums back to the nodes.
     assert len(shuffles(scores)) == 4
-    assert executed_plan(scores).count("Bucketed: true") == 2 and "Sort" not in executed_plan(scores)
+    plan = executed_plan(scores)
+    assert plan.count("Bucketed: true") == 2 and "Sort" not in plan
 
 
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(as_if_large):

@@ -120,4 +120,5 @@ class _Network:
         if self._is_small:
             return self._edges.join(F.broadcast(state.drop("neighbours")), "neighbour")
         laned = state.selectExpr("*", f"explode(sequence(0, {self._lanes} - 1)) AS lane")
-        return self._edges.join(laned.drop("neighbours").hint("shuffle_hash"), ["neighbour", "lane"])
+        laned = laned.drop("neighbours").hint("shuffle_hash")
+        return self._edges.join(laned, ["neighbour", "lane"])

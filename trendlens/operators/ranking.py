@@ -70,7 +70,8 @@ def rank_all(
         one_group = rows.selectExpr("*", "0 AS _group")
         return _rank_in_slices(one_group, ["_group"], order, sums, position).drop("_group")
     rows = checkpoint(rows)
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {LARGE_GROUP_ROWS}")
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    sizes = sizes.where(f"_rows > {LARGE_GROUP_ROWS}")
     if sizes.isEmpty():
         return _rank_in_windows(rows, keys, order, sums, position)
     largest = F.broadcast(sizes.orderBy(F.desc("_rows"), *keys).limit(_MAX_LARGE_GROUPS))

@@ -20,7 +20,9 @@ class Escape(Enum):
     BACKSLASH = "backslash"
 
 
-def parse_csv(files: DataFrame, columns: Sequence[str], escape: Escape = Escape.DOUBLED) -> DataFrame:
+def parse_csv(
+    files: DataFrame, columns: Sequence[str], escape: Escape = Escape.DOUBLED
+) -> DataFrame:
     """Replace each row's `content`, CSV text with a header, by a row of `columns` per record.
 
     Columns are picked by name from each text's own header, and one that it lacks is an error that
@@ -42,13 +44,15 @@ def parse_csv(files: DataFrame, columns: Sequence[str], escape: Escape = Escape.
     placed = named.where(F.assert_true(F.size(missing) == 0, complaint).isNull()).select(
         "*", F.explode(F.array(places.cast("array<int>"))).alias("_places")
     )
+    records = f"posexplode(regexp_extract_all(content, r'{record}++', 0))"
     picked = (f"try_element_at(_fields, _places[{n}]) AS _{n}" for n in range(len(columns)))
+    values = (f"{_value(f'_{n}', escape)} AS `{name}`" for n, name in enumerate(columns))
     return (
-        placed.selectExpr(*others, "_places", f"posexplode(regexp_extract_all(content, r'{record}++', 0))")
+        placed.selectExpr(*others, "_places", records)
         .where("pos > 0")
         .selectExpr(*others, "_places", f"explode(array({_fields('col', escape)})) AS _fields")
         .selectExpr(*others, *picked)
-        .selectExpr(*others, *(f"{_value(f'_{n}', escape)} AS `{name}`" for n, name in enumerate(columns)))
+        .selectExpr(*others, *values)
     )
 
 

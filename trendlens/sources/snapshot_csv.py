@@ -51,7 +51,9 @@ def read_csv_records(
     large = files.where(needs_cutting).selectExpr("_metadata.file_path AS file", "length AS size")
     if not large.isEmpty():
         parts = parts.union(split_into_parts(large, block_bytes, escape))
-    texts = parts.select(source_file_name("file").alias("file_name"), F.col("content").cast("string"))
+    texts = parts.select(
+        source_file_name("file").alias("file_name"), F.col("content").cast("string")
+    )
     return parse_csv(texts, columns, escape)
 
 
@@ -70,7 +72,9 @@ def parse_snapshot_csv(files: DataFrame) -> DataFrame:
     return parse_csv(files, SNAPSHOT_COLUMNS)
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream with the `path` of each file that arrives in a folder. It opens none of them."""
     reader = spark.readStream.format("binaryFile").schema(_FILES_SCHEMA)
     return reader.options(**watch_options(files_per_batch)).load(folder).select("path")
