@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.documents import ascii_lower, select_rows, text_or_empty
 from trendlens.llm.scratch import Scratch, keep, scratch_space
 from trendlens.llm.tables import read_table
+from trendlens.operators.joins import join_null_safe
 
 # A bucket with more blocks than this has its copies merged before it is sorted.
 _CROWDED_BLOCKS = 256
@@ -40,7 +41,7 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame
     groups = members.groupBy("level", "name").agg(
         F.expr("max(struct(doc_id, row)) AS keeper"), F.expr("count(*) AS group_size")
     )
-    return members.join(groups, ["level", "name"]).selectExpr(
+    return join_null_safe(members, groups, ["level", "name"]).selectExpr(
         "doc_id",
         "keeper.doc_id AS keep_id",
         "group_size",
