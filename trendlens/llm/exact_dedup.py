@@ -53,8 +53,8 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
     key = F.struct("doc_id", F.xxhash64("text").alias("version"))
-    verdicts = exact_duplicates(documents.select(key.alias("doc_id"), "text"))
-    kept = verdicts.where("kept").selectExpr("doc_id AS key", "1 AS copies")
+    groups = exact_duplicates(documents.select(key.alias("doc_id"), "text"))
+    kept = groups.where("kept").selectExpr("doc_id AS key", "1 AS copies")
     return select_rows(documents, key, kept)
 
 
