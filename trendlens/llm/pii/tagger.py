@@ -25,7 +25,8 @@ _WINDOWS_AT_ONCE = 512
 _CHARACTERS_PER_STEP = 4096
 _SHORT_WINDOW = 64
 # In training the true label has to win with this handicap (Gimpel and Smith, 2010).
-_WANTED_LEAD = 2.0
+_WANTED_LEAD = 3.5
+# Longer gradients are cut to this length.
 _STEEPEST = 100
 
 
