@@ -6,11 +6,13 @@ through PyArrow's file systems.
 """
 
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +24,7 @@ from trendlens.llm.batches import map_batches
 from trendlens.llm.warc import zip_directory
 from trendlens.llm.warc.records import GZIP_WINDOW, parse_record, payload_digest
 from trendlens.llm.warc.zip_directory import BadPackage
+from trendlens.sources.raw_files import ARROW_SCHEME
 
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _STRETCH_BYTES = 4 << 20
@@ -47,11 +50,15 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a location as Hadoop writes it, which escapes nothing."""
     if location.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location.replace("%", "%25").replace(" ", "%20"))
+    return fs.FileSystem.from_uri(re.sub(*ARROW_SCHEME, quote(location, safe=":/@")))
 
 
 def list_packages(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each file that a path or glob matches, as a `package`."""
+    """Each file that a path or glob matches, as a `package`.
+
+    For a folder that `write_packages` made, read its manifest instead, which leaves out what
+    failed tasks left behind.
+    """
     files = spark.read.format("binaryFile").load(pattern)
     return files.select(F.col("path").alias("package"))
 
