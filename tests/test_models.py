@@ -182,6 +182,17 @@ def test_suggested_tags_are_new_varied_and_adopted(spark, folders, data):
         assert len({row[2] for row in rows}) >= 2 * len({tag for _, tag in baseline})
 
 
+def test_held_out_tags_change_no_suggestion(spark, sample_dir):
+    snapshots = read_snapshots(spark, sample_dir)
+    (last,) = snapshots.dropna(subset=["channel_title", "tags"]).agg(F.max("trending_date")).first()
+    swapped = F.expr(f"IF(datediff(DATE '{last}', trending_date) < 60, reverse(tags), tags)")
+    honest, blind = (
+        rows_of(recommendations.recommend_channel_tags(rows))
+        for rows in (snapshots, snapshots.withColumn("tags", swapped))
+    )
+    assert [row[:3] for row in blind] == [row[:3] for row in honest] and blind != honest
+
+
 def test_planted_topics_are_found_and_followed(spark):
     themes = ["goal keeper penalty league", "dough oven yeast crust", "tempo chord guitar riff"]
     rows = [
@@ -198,10 +209,32 @@ def test_planted_topics_are_found_and_followed(spark):
     assert [share for _, share in shares] == pytest.approx([2 / 15, 5 / 15, 8 / 15] * 2)
 
 
+def test_a_topic_is_found_among_the_rarest_of_many_words(spark):
+    common = [" ".join(f"{theme}{n}" for n in range(2500)) for theme in "ab"]
+    rows = [snapshot(f"common{n}", 0, description=common[n % 2]) for n in range(20)]
+    rows += [snapshot(f"rare{n}", 0, description="zither zydeco") for n in range(3)]
+    found = topics.video_topics(typed_frame(spark, rows), topics=3)
+    assert set(rows_of(found.where("video_id LIKE 'rare%'"), "top_terms")) == {("zither zydeco",)}
+
+
+def test_a_reworded_video_keeps_its_earlier_topic_for_its_earlier_days(spark):
+    rows = [snapshot(f"v{n}", 0, title="dough oven") for n in range(3)]
+    rows += [snapshot(f"v{n}", day, title="chord riff") for n in range(3) for day in (1, 2, 30)]
+    snapshots = typed_frame(spark, rows)
+    shares = topics.topic_shares(snapshots, topics.video_topics(snapshots, topics=2))
+    assert [row[1:] for row in rows_of(shares, "start_date", "top_terms", "video_days")] == [
+        ("chord riff", 6),
+        ("dough oven", 3),
+        ("chord riff", 3),
+    ]
+
+
 def test_topics_refine_the_categories_that_they_never_saw(spark, large_dir):
     own = {video: category_id for video, category_id, *_ in exact(large_dir, FIRST_ROWS)}
     found = rows_of(topics.video_topics(read_snapshots(spark, large_dir)), "video_id", "topic")
-    assert [video for video, _ in found] == sorted(own)
+    wordings = "SELECT DISTINCT video_id, coalesce(COLUMNS('^(title|tags|description)$'), '')"
+    worded = exact(large_dir, f"{wordings} FROM dated")
+    assert [video for video, _ in found] == sorted(video for video, *_ in worded)
     by_topic = defaultdict(Counter)
     for video, topic in found:
         by_topic[topic][own[video]] += 1

@@ -16,8 +16,9 @@ from trendlens.storage.workspace import store
 
 SHARES = [f"share_{day}" for day in range(1, 6)]
 
-_GRID_STEPS = 25
-_SUMMARY_POINTS = 20_000
+# The iterations end when no centre moves further than this.
+_SETTLED = 1e-5
+_MAX_ITERATIONS = 300
 
 
 def first_week_curves(snapshots: DataFrame) -> DataFrame:
@@ -45,33 +46,19 @@ def first_week_curves(snapshots: DataFrame) -> DataFrame:
 def cluster_view_curves(snapshots: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
     """Each video's curve with the number of its `cluster`, from 0, by k-means.
 
-    The iterations work on a weighted summary whose size doesn't depend on the number of videos.
-    The best of several restarts then assigns every curve.
+    Every restart iterates over all curves until its centres have settled, and the tightest wins.
     """
     curves = store(first_week_curves(snapshots), "view-curves")
-    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
-    cells = store(_grid_cells(curves), "curve-cells")
-    occupied, videos = cells.agg(F.count("*"), F.sum("videos")).first()
-    if occupied < 2:
+    if not curves.agg(F.min(F.array(*SHARES)) < F.max(F.array(*SHARES))).first()[0]:
         return curves.selectExpr("*", "0L AS cluster")
-
-    # k-means picks its first centres without regard to weight, so full cells become several points.
-    points = assembler.transform(cells).selectExpr(
-        "features", "videos", f"int(ceil(videos / {videos} * {_SUMMARY_POINTS})) AS n"
-    )
-    points = points.selectExpr("features", "explode(array_repeat(videos / n, n)) AS weight")
-    attempts = [KMeans(k=clusters, weightCol="weight", seed=seed) for seed in range(restarts)]
-    models = run_together(cells.sparkSession, [partial(kmeans.fit, points) for kmeans in attempts])
+    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(curves)
+    attempts = [
+        KMeans(k=clusters, tol=_SETTLED, maxIter=_MAX_ITERATIONS, seed=seed)
+        for seed in range(restarts)
+    ]
+    models = run_together(curves.sparkSession, [partial(kmeans.fit, points) for kmeans in attempts])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(assembler.transform(curves))
-    return assigned.selectExpr("video_id", *SHARES, "bigint(prediction) AS cluster")
-
-
-def _grid_cells(curves: DataFrame) -> DataFrame:
-    """The number of `videos` and their mean curve in each cell of a grid over the shares."""
-    cell = [F.expr(f"floor({name} * {_GRID_STEPS}) AS {name}_step") for name in SHARES]
-    means = [F.expr(f"avg({name}) AS {name}") for name in SHARES]
-    return curves.groupBy(*cell).agg(F.expr("count(*) AS videos"), *means)
+    return best.transform(points).selectExpr("video_id", *SHARES, "bigint(prediction) AS cluster")
 
 
 def run_cluster_view_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Forecasting a video's view counter for the next day from how it has grown so far.
 
 The model is a linear regression of tomorrow's growth, in logarithms, on the growth of the last two
-readings and the video's age.
+readings and the video's age. It minimises the absolute error, so counters that jump or fall
+don't lead it astray.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -15,11 +16,14 @@ from trendlens.sources.tables import read_snapshots
 from trendlens.storage.workspace import store
 
 _FEATURES = {
-    "pace": "coalesce(last_pace, 0)",
-    "pace_before": "coalesce(previous_pace, 0)",
+    # A fall is a correction and says something else than a rise, so each has its own weight.
+    "pace": "greatest(last_pace, 0)",
+    "fall": "least(last_pace, 0)",
+    "pace_before": "greatest(previous_pace, 0)",
+    "fall_before": "least(previous_pace, 0)",
     # The slower of two days ignores a single spike.
-    "steady_pace": "coalesce(least(last_pace, previous_pace), 0)",
-    "fading_pace": "least(coalesce(try_divide(pace * pace, previous_pace), 0), steady_pace)",
+    "steady_pace": "greatest(least(last_pace, previous_pace), 0)",
+    "fading_pace": "least(coalesce(try_divide(pace * pace, pace_before), 0), steady_pace)",
     "is_first_day": "double(age = 0)",
     "is_second_day": "double(age = 1)",
     "second_day_pace": "is_second_day * pace",
@@ -30,7 +34,7 @@ _NEGLIGIBLE_ERROR = 0.005
 
 
 def forecast_next_day_views(
-    snapshots: DataFrame, test_days: int = 28, reweightings: int = 1
+    snapshots: DataFrame, test_days: int = 28, reweightings: int = 6
 ) -> DataFrame:
     """For each video and each of the last `test_days`, the next day's actual and forecast views.
 
@@ -46,15 +50,10 @@ def forecast_next_day_views(
         "trending_date",
         "views",
         "next_views",
-        (F.exp(_plausible(growth)) * F.col("views")).alias("predicted_views"),
+        (F.exp(growth) * F.col("views")).alias("predicted_views"),
     )
 
 
-def _plausible(growth: Column) -> Column:
-    """Daily growth limited to what an honest counter does: it neither falls nor triples."""
-    return F.when(growth < 0, 0.0).when(growth > 1, 1.0).otherwise(growth)
-
-
 def _daily_features(snapshots: DataFrame) -> DataFrame:
     timeline = steps.video_timeline()
     elapsed = F.datediff("trending_date", F.lag("trending_date").over(timeline))
@@ -65,7 +64,7 @@ def _daily_features(snapshots: DataFrame) -> DataFrame:
         .where("views > 0")
         .withColumns(
             {
-                "last_pace": _plausible(pace),
+                "last_pace": pace,
                 "age": F.datediff("trending_date", F.min("trending_date").over(timeline)),
                 "next_views": F.when(until_next == 1, F.lead("views").over(timeline)),
             }
@@ -88,7 +87,7 @@ def _fit(training: DataFrame, reweightings: int) -> Column:
     examples = (
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
         .transform(training)
-        .withColumn("label", _plausible(F.expr("ln(next_views / views)")))
+        .withColumn("label", F.expr("ln(next_views / views)"))
     )
     regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
     weight = F.lit(1.0)

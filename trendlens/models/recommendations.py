@@ -1,24 +1,27 @@
 """Suggesting tags to channels from the tags of their peers.
 
-A channel joins the circles of a few tags that are typical of it, and is offered what the other
-members of those circles use. Channels are never compared one by one, so the work is proportional
-to the number of channel-tag pairs.
+Channels are clustered into peer groups by all of their tags, and each is offered what the rest of
+its group uses most. Channels are never compared one by one, nor scored against every tag, so the
+work is proportional to the number of channel-tag pairs.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.ordering import asc, desc
+from trendlens.models.clustering import cluster_bags
 from trendlens.models.features import with_days_ago
-from trendlens.operators.joins import join_null_safe
 from trendlens.operators.ranking import rank_all, top_k_per_group
 from trendlens.plans import steps
 from trendlens.sources.tables import read_snapshots
 from trendlens.storage.workspace import store
 
 _PAIR = ["channel_title", "tag"]
-# A few imagined members of average taste keep a small circle from overrating its quirks.
-_IMAGINED_MEMBERS = 5
+_MIN_MEAN_GROUP_SIZE = 12
+# The group of all channels, whose ranking makes up what a channel's peers can't offer.
+_EVERYONE = -1
 
 
 def recommend_channel_tags(
@@ -42,71 +45,46 @@ def recommend_channel_tags(
 
 
 def suggest_tags(
-    usage: DataFrame, limit: int, min_channels: int, circles: int = 8, offers: int = 20
+    usage: DataFrame, limit: int, min_channels: int, max_groups: int = 64
 ) -> DataFrame:
     """Rank new tags for each channel, given the `count` of its uses of each tag.
 
-    A channel joins up to `circles` circles, each of which offers its `offers` most common tags.
-    If that leaves it short, the most popular of all the tags it hasn't used make up the number.
+    The number of peer groups grows with the root of the number of channels, up to `max_groups`.
     """
-    popularity = usage.groupBy("tag").agg(F.expr("count(*) AS channels"))
-    candidates = store(popularity.where(f"channels >= {min_channels}"), "candidate-tags")
-    used = usage.join(candidates, "tag")
-    channels = usage.select("channel_title").distinct()
-
-    offered = _peer_offers(used, channels.count(), circles, offers).join(used, _PAIR, "left_anti")
-    best_first = desc("score") + asc("tag")
-    chosen = store(top_k_per_group(offered, ["channel_title"], best_first, limit), "chosen-tags")
-
-    short = channels.join(chosen.where(f"position = {limit}"), "channel_title", "left_anti")
-    short = store(short, "short-channels")
-    taken = used.selectExpr(*_PAIR).union(chosen.selectExpr(*_PAIR))
-    extra = _popular_untaken(short, taken, candidates, limit)
-    return top_k_per_group(
-        chosen.drop("position").unionByName(extra), ["channel_title"], best_first, limit
-    )
-
-
-def _peer_offers(used: DataFrame, all_channels: int, circles: int, offers: int) -> DataFrame:
-    """Each channel's offers, scored by the summed share of its circles' members that use them."""
-    typical = used.selectExpr("*", f"ln(1 + count) * ln({all_channels} / channels) AS weight")
-    memberships = top_k_per_group(typical, ["channel_title"], desc("weight") + asc("tag"), circles)
-    memberships = store(memberships.selectExpr("channel_title", "tag AS circle"), "tag-circles")
-    profiles = (
-        memberships.join(used, "channel_title")
-        .groupBy("circle", "tag", "channels")
-        .agg(F.expr("count(*) AS members"))
-        .selectExpr("*", f"members + {_IMAGINED_MEMBERS} * channels / {all_channels} AS support")
-    )
-    # Every member uses the circle's own tag, so the highest support tells the circle's size.
-    size = f"max(support) OVER (PARTITION BY circle) + {_IMAGINED_MEMBERS}"
-    common = top_k_per_group(profiles, ["circle"], desc("support") + asc("tag"), offers)
-    shares = common.selectExpr("circle", "tag", f"support / ({size}) AS share")
-    offered = join_null_safe(memberships, shares, ["circle"])
-    # Whole numbers add up the same in any order, so equal scores stay equal.
-    return offered.groupBy(*_PAIR).agg(F.expr("sum(bigint(share * 1e9)) AS score"))
-
-
-def _popular_untaken(
-    channels: DataFrame, taken: DataFrame, candidates: DataFrame, limit: int
+    popularity = store(usage.groupBy("tag").agg(F.expr("count(*) AS channels")), "tag-popularity")
+    all_channels = usage.select("channel_title").distinct().count()
+    groups = min(math.isqrt(all_channels), all_channels // _MIN_MEAN_GROUP_SIZE, max_groups) or 1
+    # A tag counts once more for every doubling of its uses.
+    repeated = F.collect_list(F.expr("array_repeat(tag, 1 + int(log2(count)))"))
+    bags = usage.groupBy("channel_title").agg(F.flatten(repeated).alias("words"))
+    peers = store(cluster_bags(bags, groups, popularity.count()), "peer-groups")
+    members = peers.selectExpr("channel_title", f"explode(array(cluster, {_EVERYONE})) AS cluster")
+
+    candidates = popularity.where(f"channels >= {min_channels}")
+    used = usage.join(members, "channel_title")
+    tastes = used.groupBy("cluster", "tag").count().join(candidates, "tag")
+    # Adding the taste of an average group keeps a small one from overrating its quirks.
+    tastes = tastes.selectExpr("cluster", "tag", f"count + channels / {groups} AS support")
+    ranking = store(rank_all(tastes, ["cluster"], desc("support") + asc("tag")), "group-tags")
+
+    offers = _first_untaken(members, used, ranking, limit).groupBy(*_PAIR)
+    placed = offers.agg(F.expr(f"min(struct(cluster = {_EVERYONE}, position)) AS place"))
+    return top_k_per_group(placed, ["channel_title"], asc("place"), limit)
+
+
+def _first_untaken(
+    members: DataFrame, used: DataFrame, ranking: DataFrame, limit: int
 ) -> DataFrame:
-    """At least the `limit` most popular tags that each channel hasn't taken, scored below zero.
+    """At least the first `limit` tags that a channel hasn't used, in each of its groups' rankings.
 
-    In the ranking of all candidates they lie at the top or closely behind a taken one.
+    They lie at the top of the ranking or closely behind a used one.
     """
-    ranking = rank_all(candidates, [], desc("channels") + asc("tag")).select("tag", "position")
-    taken_places = store(
-        taken.join(channels, "channel_title", "left_semi")
-        .join(ranking, "tag")
-        .select("channel_title", "position")
-        .union(channels.selectExpr("channel_title", "0L")),
-        "taken-places",
-    )
-    behind = taken_places.selectExpr(
-        "channel_title", f"explode(sequence(position + 1, position + {limit})) AS position"
-    )
-    free = behind.subtract(taken_places).join(ranking, "position")
-    return free.selectExpr(*_PAIR, "-position AS score")
+    place = ["channel_title", "cluster", "position"]
+    taken = used.join(ranking, ["cluster", "tag"]).select(*place)
+    taken = store(taken.union(members.selectExpr("*", "0L")), "taken-places")
+    following = F.expr(f"explode(sequence(position + 1, position + {limit}))")
+    behind = taken.withColumn("position", following)
+    return behind.subtract(taken).join(ranking, ["cluster", "position"]).select(*place, "tag")
 
 
 def run_recommend_channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:

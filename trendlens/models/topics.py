@@ -1,104 +1,81 @@
 """Topics finer than the categories, found in the videos' text, and their share of the chart."""
 
-import math
-
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.calendar import PERIOD_DAYS
 from trendlens.functions.ordering import asc, desc
+from trendlens.models.clustering import cluster_bags
 from trendlens.models.features import words
-from trendlens.operators.ranking import first_per_group
+from trendlens.operators.ranking import top_k_per_group
 from trendlens.plans import steps
 from trendlens.sources.tables import read_snapshots
 from trendlens.storage.workspace import store
 
+_TEXTS = ["title", "tags", "description"]
+_VERSION = ["video_id", "text_id"]
 # A word tells videos apart only if a few have it and most don't.
 _MIN_VIDEOS_PER_WORD = 3
 _MAX_SHARE_PER_WORD = 0.1
 
 
-def video_topics(
-    snapshots: DataFrame, topics: int = 60, vocabulary_size: int = 4096, top_terms: int = 8
-) -> DataFrame:
-    """Each video's `topic`, a number from 0, and the `top_terms` that describe that topic.
+def text_id() -> Column:
+    """What tells the wordings of one video apart: a hash of its title, tags and description."""
+    return F.xxhash64(*(F.coalesce(column, F.lit("")) for column in _TEXTS)).alias("text_id")
+
 
-    Videos are clustered by spherical k-means on the TF-IDF vectors of their latest title, tags and
-    description; one without any telling word has no topic. The model is `vocabulary_size` numbers
-    per topic, whatever the number of videos.
+def video_topics(snapshots: DataFrame, topics: int = 60, top_terms: int = 8) -> DataFrame:
+    """For every wording that a video had: video_id, text_id, its `topic` and that one's top_terms.
+
+    The wordings are clustered by the TF-IDF of all their telling words; one without any has no
+    topic. Topics are numbered from 0.
     """
-    texts = ["title", "tags", "description"]
-    latest = first_per_group(
-        steps.dated(snapshots).select("video_id", "trending_date", *texts),
-        ["video_id"],
-        desc("trending_date") + asc(*texts),
-    )
+    wordings = steps.dated(snapshots).select("video_id", *_TEXTS).fillna("").distinct()
     # A title and tags are chosen with more care than a description, so their words count extra.
-    terms = F.concat(F.array_distinct(words(*texts)), words("title", "tags"))
-    videos = store(latest.select("video_id", terms.alias("words")), "video-words")
-
-    vocabulary = _telling_words(videos, vocabulary_size)
-    if not vocabulary:
-        return videos.selectExpr("video_id", "bigint(NULL) AS topic", "string(NULL) AS top_terms")
-    vectors = store(_tf_idf(videos, vocabulary), "video-vectors")
-    centres, assigned = _cluster(vectors, topics)
-    names = np.array(list(vocabulary))
-    descriptions = [
-        " ".join(names[np.argsort(-centre)[: min(top_terms, np.count_nonzero(centre))]])
-        for centre in centres
-    ]
-    described = assigned.withColumn("top_terms", F.lit(descriptions)[F.col("topic")])
-    return videos.select("video_id").join(described, "video_id", "left")
-
-
-def _telling_words(videos: DataFrame, limit: int) -> dict[str, float]:
-    """The commonest words that tell videos apart, each with its inverse document frequency."""
-    all_videos = videos.count()
-    most = max(_MAX_SHARE_PER_WORD * all_videos, 10 * _MIN_VIDEOS_PER_WORD)
-    counts = videos.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    telling = counts.where(f"count BETWEEN {_MIN_VIDEOS_PER_WORD} AND {most}")
-    commonest = telling.orderBy(F.desc("count"), "word").take(limit)
-    return {word: math.log((all_videos + 1) / count) for word, count in commonest}
+    terms = F.concat(F.array_distinct(words(*_TEXTS)), words("title", "tags"))
+    texts = store(wordings.select("video_id", text_id(), terms.alias("words")), "video-words")
+    uses = texts.selectExpr(*_VERSION, "explode(words) AS word")
 
+    telling = store(_telling_words(uses, texts.select("video_id").distinct().count()), "words")
+    bags = uses.join(telling, "word").groupBy(*_VERSION).agg(F.collect_list("word").alias("words"))
+    clustered = cluster_bags(bags, topics, telling.count()).withColumnRenamed("cluster", "topic")
+    assigned = store(clustered, "text-topics")
+    names = _describe(uses.join(assigned, _VERSION), telling, top_terms)
+    described = assigned.join(names, "topic")
+    return texts.select(*_VERSION).join(described, _VERSION, "left")
 
-def _tf_idf(videos: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
-    """The vectors of the videos that have any word of the vocabulary."""
-    counting = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts")
-    weighting = ElementwiseProduct(
-        scalingVec=list(vocabulary.values()), inputCol="counts", outputCol="features"
-    )
-    counted = counting.transform(videos).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
-    return weighting.transform(counted).select("video_id", "features")
+
+def _telling_words(uses: DataFrame, all_videos: int) -> DataFrame:
+    """Every word that tells videos apart, with its inverse document frequency as `rarity`."""
+    most = max(_MAX_SHARE_PER_WORD * all_videos, 10 * _MIN_VIDEOS_PER_WORD)
+    counts = uses.groupBy("word").agg(F.expr("count(DISTINCT video_id) AS videos"))
+    telling = counts.where(f"videos BETWEEN {_MIN_VIDEOS_PER_WORD} AND {most}")
+    return telling.selectExpr("word", f"ln({all_videos + 1} / videos) AS rarity")
 
 
-def _cluster(vectors: DataFrame, topics: int) -> tuple[list[np.ndarray], DataFrame]:
-    """The centres of the topics, and each video's topic."""
-    # k-means fails on vectors that all point the same way.
-    directions = Normalizer(inputCol="features", outputCol="direction").transform(vectors)
-    first = directions.select("direction", F.xxhash64("direction").alias("hash")).first()
-    if directions.where(F.xxhash64("direction") != first.hash).isEmpty():
-        return [first.direction.toArray()], vectors.selectExpr("video_id", "0L AS topic")
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=10, seed=0).fit(vectors)
-    assigned = model.transform(vectors).selectExpr("video_id", "bigint(prediction) AS topic")
-    return model.clusterCenters(), assigned
+def _describe(uses: DataFrame, telling: DataFrame, top_terms: int) -> DataFrame:
+    """Each topic with its weightiest words."""
+    counts = uses.groupBy("topic", "word").count().join(telling, "word")
+    weights = counts.selectExpr("topic", "word", "count * rarity AS weight")
+    best = top_k_per_group(weights, ["topic"], desc("weight") + asc("word"), top_terms)
+    listed = "array_join(sort_array(collect_list(struct(position, word))).word, ' ') AS top_terms"
+    return best.groupBy("topic").agg(F.expr(listed))
 
 
 def topic_shares(
     snapshots: DataFrame, topics: DataFrame, period_days: int = PERIOD_DAYS
 ) -> DataFrame:
-    """Each topic's videos in each period, their days on the chart, and their share of all days."""
-    presence = (
-        steps.with_period(steps.dated(snapshots), period_days)
-        .groupBy("video_id", "start_date")
-        .agg(F.expr("size(collect_set(trending_date)) AS days"))
-    )
+    """Each topic's videos in each period, their days on the chart, and their share of all days.
+
+    A day counts for the topic of the wording that the video had then, or of one of them.
+    """
+    days = steps.dated(snapshots).groupBy("video_id", "trending_date")
+    worded = days.agg(F.min(text_id()).alias("text_id"))
     return (
-        presence.join(topics, "video_id")
+        steps.with_period(worded, period_days)
+        .join(topics, _VERSION)
         .groupBy("start_date", "topic", "top_terms")
-        .agg(F.expr("count(*) AS videos"), F.expr("sum(days) AS video_days"))
+        .agg(F.expr("count(DISTINCT video_id) AS videos"), F.expr("count(*) AS video_days"))
         .selectExpr("*", "video_days / sum(video_days) OVER (PARTITION BY start_date) AS share")
     )
 
