@@ -8,9 +8,16 @@ from pyspark.errors import AnalysisException
 from tests.awkward import TEXTS
 from tests.support import files_in, rows_of, session_with
 from tests.tables import day, frame
+from trendlens.storage.filesystem import Folder
 from trendlens.storage.json_lines import export_json_lines, write_json_lines
 from trendlens.storage.versioned import DatePartitionedTable, KeyedTable, VersionedTable
-from trendlens.storage.workspace import checkpoint, new_location, shared_folder, store
+from trendlens.storage.workspace import (
+    checkpoint,
+    new_location,
+    shared_folder,
+    store,
+    temporary_location,
+)
 
 SCHEMA = "k string, n bigint"
 
@@ -24,6 +31,16 @@ def test_intermediate_data_goes_to_the_configured_folder(spark, tmp_path):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_only_a_folder_made_for_the_purpose_is_removed(spark, tmp_path):
+    with pytest.raises(RuntimeError), temporary_location(spark, "x") as folder:
+        spark.range(3).write.parquet(f"{folder}/numbers")
+        raise RuntimeError
+    assert not Folder(spark, folder).exists()
+    with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).while_needed():
+        pass
+    assert tmp_path.exists()
+
+
 def lose_executors(spark):
     """Forget everything that executors hold: their shuffle outputs and cached blocks."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -9,13 +9,14 @@ numbers, such as a stream's batch ids, can repeat a write without effect.
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_null_safe
-from trendlens.storage.filesystem import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Folder
+from trendlens.storage.filesystem import WRITE_SUCCESS_MARKER, Folder
 
 
 class Commit(NamedTuple):
@@ -32,6 +33,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        # A finished commit never changes, so its folder is looked into only once.
+        self._seen_finished: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the commit with the number `before`."""
@@ -69,8 +72,13 @@ class VersionedTable:
         return [f"{self.path}/{commit.folder}" for commit in spare]
 
     def _finished(self) -> list[Commit]:
-        markers = Folder(self.spark, self.path).glob(f"commit=*/{SUCCESS_MARKER}")
-        return sorted(_parse(marker.split("/")[0]) for marker in markers)
+        root = Folder(self.spark, self.path)
+        self._seen_finished = {
+            folder
+            for folder in root.glob("commit=*")
+            if folder in self._seen_finished or root.child(folder).is_finished()
+        }
+        return sorted(map(_parse, self._seen_finished))
 
     def _commit(self, rows: DataFrame, number: int | None, full: bool) -> bool:
         taken = {commit.number for commit in self._finished()}
@@ -155,6 +163,7 @@ class PartitionedLog(VersionedTable):
         super().__init__(spark, path, schema)
         self.partition = partition
         self.max_commits = max_commits
+        self._partitions_in = cache(self._list_partitions)
 
     def read(self, before: int | None = None, only: Collection[int] | None = None) -> DataFrame:
         """The current rows of every partition, or `only` of some."""
@@ -184,15 +193,17 @@ class PartitionedLog(VersionedTable):
 
     def _holders(self, before: int | None) -> dict[int, list[Commit]]:
         """The commits that make up each partition, oldest first."""
-        finished = {c for c in self._finished() if before is None or c.number < before}
-        folders = Folder(self.spark, self.path).glob("commit=*/part=*")
-        places = (folder.split("/part=") for folder in folders)
         holders: dict[int, list[Commit]] = {}
-        for commit, part in sorted((_parse(folder), int(part)) for folder, part in places):
-            if commit in finished:
-                holders[part] = [commit] if commit.full else [*holders.get(part, []), commit]
+        for commit in self._finished():
+            if before is None or commit.number < before:
+                for part in self._partitions_in(commit):
+                    holders[part] = [commit] if commit.full else [*holders.get(part, []), commit]
         return holders
 
+    def _list_partitions(self, commit: Commit) -> list[int]:
+        folders = Folder(self.spark, f"{self.path}/{commit.folder}").glob("part=*")
+        return [int(folder.removeprefix("part=")) for folder in folders]
+
     def _scan_partitions(self, before: int | None, only: Collection[int] | None) -> DataFrame:
         holders = self._holders(before)
         wanted = holders.keys() if only is None else holders.keys() & only
