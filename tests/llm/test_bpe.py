@@ -52,6 +52,12 @@ def test_odd_texts(both):
     assert_agree(both, ODD_TEXTS)
 
 
+def test_a_full_memo_changes_nothing(both, monkeypatch):
+    monkeypatch.setattr("trendlens.llm.bpe.codec._MEMO_BYTES", 60)
+    for count in range(8):
+        assert_agree(both, [" ".join(f"word{number}," for number in range(count))])
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text() | st.text("aein'ts! \n"), min_size=1, max_size=4))
 def test_any_text(both, texts):

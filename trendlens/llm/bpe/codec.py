@@ -6,6 +6,7 @@ Token ids travel as binary values: little-endian unsigned 32-bit integers, as tr
 import json
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +24,10 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + index): byte for index, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
-_REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED = 48
+_MEMO_BYTES = 48 << 20
+_MEMO_CHUNKS = 256
+# No word holds a space in that spelling, so one in front marks an added token.
+_ADDED_MARK = " "
 
 
 def check_supported(definition: str) -> None:
@@ -44,6 +47,27 @@ def check_supported(definition: str) -> None:
         raise ValueError("only byte-level BPE with literally matched added tokens is supported")
 
 
+class _Memo:
+    """Remembers what a function from distinct strings to binaries gave, in bounded memory."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]):
+        self._function = function
+        self._known = pa.schema({"key": pa.string(), "value": pa.binary()}).empty_table()
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        if self._known.nbytes > _MEMO_BYTES:
+            self._known = self._known.schema.empty_table()
+        old = self._known.filter(pc.is_in(self._known["key"], keys))
+        unseen = keys.filter(pc.invert(pc.is_in(keys, old["key"].combine_chunks())))
+        new = pa.table([unseen, self._function(unseen)], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known, new])
+        if self._known["key"].num_chunks > _MEMO_CHUNKS:
+            self._known = self._known.combine_chunks()
+        found = pa.concat_tables([old, new])
+        places = pc.index_in(keys, found["key"].combine_chunks())
+        return found["value"].combine_chunks().take(places)
+
+
 class Codec:
     """The file's own normalizer and splitter make the words; merging and decoding happen here."""
 
@@ -63,7 +87,8 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode_text)
+        self._known_stretches = _Memo(self._encode_texts)
+        self._known_words = _Memo(self._encode_words)
 
         self._decodes_bytes = settings["decoder"] is not None
         names = {token: name for name, token in (model["vocab"] | self._added).items()}
@@ -75,13 +100,9 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. If white space only separates words, each is encoded just once."""
         if not self._drops_white_space:
-            return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
-        words, occurrences, offsets = split_words(texts)
-        encoded = [
-            self._remembered(word) if len(word) <= _LONGEST_REMEMBERED else self._encode_text(word)
-            for word in words.to_numpy(zero_copy_only=False)
-        ]
-        in_order = pa.array(encoded, pa.binary()).take(occurrences)
+            return self._encode_texts(texts)
+        stretches, occurrences, offsets = split_words(texts)
+        in_order = self._known_stretches(stretches).take(occurrences)
         return pc.binary_join(list_array(in_order, offsets), b"")
 
     def decode(self, encoded: pa.Array) -> pa.Array:
@@ -95,15 +116,25 @@ class Codec:
         texts = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        ids = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids += self._encoder.encode(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        words, offsets = [], [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            for part in self._added_pattern.split(text):
+                if part in self._added:
+                    words.append(_ADDED_MARK + part)
+                else:
+                    words += [word for word, _ in self._split(self._normalize(part))]
+            offsets.append(len(words))
+        distinct = pa.array(words, pa.string()).dictionary_encode()
+        in_order = self._known_words(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(list_array(in_order, offsets), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        lists = (
+            [self._added[word[1:]]] if word[0] == _ADDED_MARK else self._encoder.encode(word)
+            for word in words.to_numpy(zero_copy_only=False)
+        )
+        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in lists], pa.binary())
 
     def _bytes_of(self, name: str | None) -> bytes | None:
         if name is None:
