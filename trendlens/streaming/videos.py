@@ -99,7 +99,7 @@ class TrendingStreaks(LiveJob):
         days = changes.groupBy("video_id", "start_date", "end_date").agg(
             F.expr("max(views) AS peak_views")
         )
-        week = changes.selectExpr(week_number("min(trending_date) - 1")).first()[0]
+        week = changes.selectExpr(week_number("min(start_date) - 1")).first()[0]
         if week is not None:
             recent = self.table.ending_from(week, before=batch_id).select(*days.columns)
             known = recent.join(days.select("video_id"), "video_id", "left_semi")
