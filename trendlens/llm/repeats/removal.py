@@ -102,7 +102,7 @@ def _bucketed_passages(
 ) -> DataFrame:
     """The passages with shared anchors, their `bucket`, and whether their owner's are `split`."""
     _, places = find_shared(pieces, anchors, scratch)
-    places = scratch.store(places.withColumnRenamed("start", "offset"))
+    places = places.withColumnRenamed("start", "offset")
     buckets = bucket_count(places, "bytes", bucket_bytes)
     lanes = places.groupBy("owner").agg(F.expr(f"ceil(sum(bytes) / {bucket_bytes}) AS lanes"))
     return (

@@ -92,14 +92,14 @@ def find_shared(
     by_key = network.deliver(map_batches(texts, send, _PARCELS), scheme.occurrence_type, address)
     answers = by_key.applyInArrow(answer, _PARCELS)
     by_node = network.deliver(answers, scheme.reply_type, lambda replies: replies["node"])
-    return census.drop("frequent"), by_node.applyInArrow(receive, scheme.schema)
+    rows = by_node.applyInArrow(receive, scheme.schema)
+    return census.drop("frequent"), scratch.store(rows)
 
 
 def bucket_count(rows: DataFrame, weight: str, per_bucket: int) -> int:
-    """Enough buckets for each to get a bounded weight, and for each task to get several."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Enough buckets for each to get a bounded weight, and one for every task at least."""
     total = rows.agg(F.sum(weight)).first()[0] or 0
-    return max(3 * partitions, math.ceil(total / per_bucket))
+    return max(_task_count(rows), math.ceil(total / per_bucket))
 
 
 class _Network(NamedTuple):
@@ -133,8 +133,17 @@ class _Network(NamedTuple):
             return forward
 
         for hop in range(2, self.hops + 1):
-            parcels = parcels.groupBy("bucket").applyInArrow(relay(hop), _PARCELS)
-        return parcels.groupBy("bucket")
+            parcels = _by_bucket(parcels).applyInArrow(relay(hop), _PARCELS)
+        return _by_bucket(parcels)
+
+
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    """Buckets are few and alike in size, so dealing them in turn is more even than hashing."""
+    return parcels.repartitionById(_task_count(parcels), "bucket").groupBy("bucket")
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 class _Tally(NamedTuple):
