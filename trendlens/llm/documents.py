@@ -57,12 +57,17 @@ def select_rows(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFra
     Of rows with the same key, the one with the smallest doc_id stands for all. Every column is
     kept, whatever its name.
     """
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    labels = [F.col("row")[name] for name, kind in documents.dtypes if kind == "string"]
-    same_key = Window.partitionBy("key").orderBy(F.col("row.doc_id").asc_nulls_last(), *labels)
-    firsts = keyed.withColumn("number", F.row_number().over(same_key)).where("number = 1")
+    # Names longer than all of the documents' own cannot clash with them.
+    padding = "_" * max(map(len, documents.columns))
+    keyed, number, copies = (padding + name for name in ("key", "number", "copies"))
+    labels = [documents[at] for at, (_, kind) in enumerate(documents.dtypes) if kind == "string"]
+    same_key = Window.partitionBy(keyed).orderBy(F.asc_nulls_last("doc_id"), *labels)
+    wanted = chosen.where("copies > 0").selectExpr(f"key AS {keyed}", f"copies AS {copies}")
     return (
-        firsts.join(chosen.where("copies > 0"), "key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
+        documents.withColumn(keyed, key)
+        .withColumn(number, F.row_number().over(same_key))
+        .where(f"{number} = 1")
+        .join(wanted, keyed)
+        .withColumn(number, F.explode(F.sequence(F.lit(1), copies)))
+        .drop(keyed, number, copies)
     )
