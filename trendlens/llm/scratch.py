@@ -38,16 +38,23 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and open it.
+    """Write a new Parquet table and open it."""
+    with _prompt_shuffle_cleanup(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
-    Nothing can need the shuffle files of the write again, so Spark is told to drop them at once
-    instead of at some later garbage collection.
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection.
+
+    A session that has made this choice itself is left alone.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
