@@ -31,8 +31,9 @@ def by_lookup(rows, window):
         yield doc_id, len(text), spans, bytes(itertools.compress(text, stays))
 
 
+@pytest.mark.parametrize("stride", [1, 5])
 @pytest.mark.parametrize("depth", [1, 4, 9, 30])
-def test_merge_orders_all_rotations_and_finds_their_common_prefixes(depth):
+def test_merge_orders_all_rotations_and_finds_their_common_prefixes(depth, stride):
     rng = random.Random(depth)
     shards = [bytes(rng.choices(b"\0a\xff", k=size)) for size in (1, 50, 200)] + [b"aa" * 9] * 2
     transforms = [bwt.transform(np.frombuffer(shard, np.uint8), depth) for shard in shards]
@@ -41,10 +42,11 @@ def test_merge_orders_all_rotations_and_finds_their_common_prefixes(depth):
         for shard, transform in zip(shards, transforms)
         for start in transform.starts
     ]
-    rows, common = bwt.merge(transforms, depth)
+    rows, common = bwt.merge(transforms, depth, stride)
     merged = [heads[row] for row in rows]
     assert sorted(rows) == list(range(len(heads))) and merged == sorted(heads)
-    assert list(common) == [0, *(len(os.path.commonprefix(p)) for p in itertools.pairwise(merged))]
+    exact = [0, *(len(os.path.commonprefix(pair)) for pair in itertools.pairwise(merged))]
+    assert list(common) == [n if n == depth else n - n % stride for n in exact]
 
 
 def test_windows_across_the_border_of_two_shards():

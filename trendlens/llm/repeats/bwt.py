@@ -1,11 +1,12 @@
 """Finds repeated strings by merging the Burrows-Wheeler transforms of small shards.
 
 Only the shards are ever sorted. Their transforms are merged by refining an interleave (Holt and
-McMillan, 2014): after h passes the rows of all shards are in order by their first h bytes. The
-pass in which two neighbours part is the length of their common prefix (Egidi and Manzini, 2017).
+McMillan, 2014): each pass puts the rows of all shards in order by a longer prefix. The pass in
+which two neighbours part tells the length of their common prefix (Egidi and Manzini, 2017).
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,29 +39,46 @@ def transform(shard: np.ndarray, depth: int) -> Transform:
         ranks[starts] = offsets_of(keys[1:] != keys[:-1])
 
 
-def merge(transforms: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(
+    transforms: Sequence[Transform], depth: int, stride: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of some transforms, which are numbered through, without their texts.
 
     Returns the rows in order by their first `depth` bytes, and the length of each one's common
-    prefix with the row before, `depth` at most.
+    prefix with the row before. A pass takes in `stride` bytes, so a length below `depth` is
+    rounded down to a multiple of that. The stride and a row's number must fit into 8 bytes.
     """
     preceding = np.concatenate([part.preceding for part in transforms])
     size = len(preceding)
     # The row of the rotation that starts one byte earlier in the same shard.
-    earlier = np.empty(size, np.int32)
+    earlier = np.empty(size, np.intp)
     for part, offset in zip(transforms, offsets_of([len(part.starts) for part in transforms])):
         by_byte = np.argsort(part.preceding, kind="stable")
         earlier[offset + by_byte] = np.arange(offset, offset + len(by_byte))
 
-    rows, blocks = np.arange(size, dtype=np.int32), np.zeros(size, np.int32)
-    common = np.zeros(size, np.min_scalar_type(depth))
-    parted = np.diff(np.sort(preceding, kind="stable").astype(np.int16), prepend=-1) != 0
-    for _ in range(depth):
-        moves = np.argsort(preceding.take(rows), kind="stable")
-        rows, came_from = earlier.take(rows).take(moves), blocks.take(moves)
-        parted[1:] |= came_from[1:] != came_from[:-1]
-        common += ~parted
-        np.cumsum(parted, out=blocks)
+    @cache
+    def step_back(length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes before each row, at the top of a key, and the row that starts with them."""
+        keys, reached = np.zeros(size, np.uint64), np.arange(size)
+        for _ in range(length):
+            keys = keys >> 8 | preceding.take(reached).astype(np.uint64) << 56
+            reached = earlier.take(reached)
+        return keys, reached
+
+    place_bits = 64 - 8 * stride
+    rows, places = np.arange(size), np.arange(size, dtype=np.uint64)
+    parted, common = rows == 0, np.zeros(size, np.uint16)
+    for known in range(0, depth, stride):
+        length = min(stride, depth - known)
+        keys, reached = step_back(length)
+        keys = keys.take(rows) | places
+        keys.sort()
+        moves = (keys & (1 << place_bits) - 1).view(np.intp)
+        # Neighbours part if their first bytes differ, or later if they come from different blocks.
+        blocks = np.cumsum(parted, dtype=np.int32).take(moves) if known else keys >> place_bits
+        rows = reached.take(rows).take(moves)
+        parted[1:] |= blocks[1:] != blocks[:-1]
+        common += ~parted * np.uint16(length)
     return rows, common
 
 
@@ -69,15 +87,15 @@ def repeated_windows(text: np.ndarray, ages: np.ndarray, window: int) -> np.ndar
 
     Positions of age NO_WINDOW take no part. The last `window` - 1 must be among them.
     """
-    stride = SHARD_BYTES - window + 1
-    offsets = range(0, len(text) - window + 1, stride)
+    spacing = SHARD_BYTES - window + 1
+    offsets = range(0, len(text) - window + 1, spacing)
     transforms = [transform(text[offset : offset + SHARD_BYTES], window) for offset in offsets]
-    rows, common = merge(transforms, window)
+    rows, common = merge(transforms, window, (64 - (2 * len(text)).bit_length()) // 8)
 
     # A rotation that wraps around its shard stands for the last position, which is no window.
     positions = np.concatenate(
         [
-            np.where(part.starts < stride, offset + part.starts, len(text) - 1)
+            np.where(part.starts < spacing, offset + part.starts, len(text) - 1)
             for part, offset in zip(transforms, offsets)
         ]
     )[rows]
