@@ -1,7 +1,7 @@
 """A small bidirectional LSTM in NumPy that scores labels for every symbol of many windows.
 
-Both directions advance together as the first axis of each array, and the windows are the last,
-so that each step is a few long vector operations.
+The windows are the last axis of each array, so that a step is a few long vector operations on
+buffers that stay in the processor's cache.
 """
 
 from typing import NamedTuple
@@ -10,7 +10,7 @@ import numpy as np
 
 
 class _Step(NamedTuple):
-    """What back-propagation needs to know of one step."""
+    """What back-propagation needs to know of one step in one direction."""
 
     inputs: np.ndarray
     gates: np.ndarray
@@ -38,37 +38,61 @@ class BiLstm:
     def parameters(self) -> list[np.ndarray]:
         return [self._embedding, self._gates, self._output, self._bias]
 
-    def scores(self, symbols: np.ndarray, tape: list[_Step] | None = None) -> np.ndarray:
-        """From `symbols[place, window]` to `scores[place, label, window]`."""
+    def scores(
+        self, symbols: np.ndarray, tape: list[_Step] | None = None, margin: int = 0
+    ) -> np.ndarray:
+        """From `symbols[place, window]` to `scores[place, label, window]`, without the margins."""
+        end = len(symbols) - margin
+        scores = self._read(0, symbols[:end], tape)[margin:]
+        scores += self._read(1, symbols[::-1][:end], tape)[margin:][::-1]
+        scores += self._bias
+        return scores
+
+    def _read(self, direction: int, symbols: np.ndarray, tape: list[_Step] | None) -> np.ndarray:
+        """One direction's part of the scores.
+
+        A logistic gate is half of 1 + tanh. Gates and state are kept at twice their value, and
+        the weights that read the state are halved instead.
+        """
         size, (length, windows) = self._hidden, symbols.shape
-        inputs = np.zeros((2, self._gates.shape[2], windows), self._gates.dtype)
-        inputs[:, -1] = 1
-        cell = np.zeros_like(inputs[:, :size])
-        halves = np.empty((length, 2, len(self._bias), windows), inputs.dtype)
-        for step in range(length):
-            for direction, place in enumerate((step, -1 - step)):
-                self._embedding.take(symbols[place], 1, inputs[direction, size:-1], "clip")
-            gates = self._gates @ inputs
+        weights, output = self._gates[direction].copy(), self._output[direction] / 2
+        weights[:, :size] /= 2
+        inputs, gates, cell, squashed = (
+            _aligned_zeros(rows, windows) for rows in (weights.shape[1], 4 * size, size, size)
+        )
+        inputs[-1] = 1
+        hidden, embedded, logistic = inputs[:size], inputs[size:-1], gates[: 3 * size]
+        let_in, keep, let_out, candidate = self._split(gates)
+        scores = np.empty((length, len(output), windows), np.float32)
+        for place in range(length):
+            self._embedding.take(symbols[place], 1, embedded, "wrap")
+            np.matmul(weights, inputs, out=gates)
             np.tanh(gates, out=gates)
-            # The logistic function, as a shifted tanh.
-            gates[:, : 3 * size] += 1
-            gates[:, : 3 * size] *= 0.5
-            let_in, keep, let_out, candidate = self._split(gates)
-            cell_before, cell = cell, keep * cell
-            cell += let_in * candidate
-            squashed = np.tanh(cell)
+            logistic += 1
+            if tape is not None:
+                before = inputs.copy(), gates.copy(), cell.copy()
+            cell *= keep
+            let_in *= candidate
+            cell += let_in
+            cell *= 0.5
+            np.tanh(cell, out=squashed)
+            np.multiply(let_out, squashed, out=hidden)
+            np.matmul(output, hidden, out=scores[place])
             if tape is not None:
-                tape.append(_Step(inputs.copy(), gates, cell_before, squashed, let_out * squashed))
-            np.multiply(let_out, squashed, out=inputs[:, :size])
-            np.matmul(self._output, inputs[:, :size], out=halves[step])
-        return halves[:, 0] + halves[::-1, 1] + self._bias
+                tape.append(_Step(*before, squashed.copy(), hidden.copy()))
+        return scores
 
     def gradients(
         self, symbols: np.ndarray, tape: list[_Step], by_score: np.ndarray
     ) -> list[np.ndarray]:
         """The slope of a loss along each parameter, from its slope along the taped scores."""
-        size = self._hidden
-        inputs, gates, cell_before, squashed, hidden = map(np.stack, zip(*tape))
+        size, length = self._hidden, len(symbols)
+        inputs, gates, cell_before, squashed, hidden = (
+            np.array(list(zip(taped[:length], taped[length:]))) for taped in zip(*tape)
+        )
+        gates[:, :, : 3 * size] /= 2
+        inputs[:, :, :size] /= 2
+        hidden /= 2
         let_in, keep, let_out, candidate = self._split(gates)
         by_half = np.stack([by_score, by_score[::-1]], axis=1)
         by_hidden = self._output.swapaxes(1, 2) @ by_half
@@ -78,9 +102,9 @@ class BiLstm:
         by_gate[:, :, 3 * size :] *= 1 - candidate**2
 
         backwards = self._gates.swapaxes(1, 2).copy()
-        by_input = np.zeros((len(tape) + 1, *inputs.shape[1:]), inputs.dtype)
+        by_input = np.zeros((length + 1, *inputs.shape[1:]), inputs.dtype)
         by_cell = np.zeros_like(squashed[0])
-        for step in reversed(range(len(tape))):
+        for step in reversed(range(length)):
             by_state = by_hidden[step] + by_input[step + 1, :, :size]
             by_cell += by_state * hidden_by_cell[step]
             by_gate[step] *= np.concatenate([by_cell, by_cell, by_state, by_cell], axis=1)
@@ -102,3 +126,10 @@ class BiLstm:
     def _split(self, gates: np.ndarray) -> list[np.ndarray]:
         size = self._hidden
         return [gates[..., start : start + size, :] for start in range(0, 4 * size, size)]
+
+
+def _aligned_zeros(rows: int, columns: int) -> np.ndarray:
+    """A matrix that starts at a cache line, on which vector instructions are much faster."""
+    spare = np.zeros(rows * columns + 16, np.float32)
+    start = -spare.ctypes.data % 64 // spare.itemsize
+    return spare[start : start + rows * columns].reshape(rows, columns)

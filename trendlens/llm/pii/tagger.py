@@ -21,7 +21,8 @@ _ALPHABET = "\n 0" + string.ascii_lowercase + "@.-_+%()[]{}:,/=\"" + "é?"
 # Label 0 is ordinary text.
 _LABELS = 1 + len(KINDS)
 _CORE, _MARGIN = 256, 24
-_WINDOWS_AT_ONCE = 512
+# Whole cache lines, but no power of two, at which rows would compete for the same ones.
+_WINDOWS_AT_ONCE = 1008
 _CHARACTERS_PER_STEP = 4096
 _SHORT_WINDOW = 64
 # In training the true label has to win with this handicap (Gimpel and Smith, 2010).
@@ -92,7 +93,7 @@ class Tagger:
         places, kept = [], []
         for done in range(0, len(windows), _WINDOWS_AT_ONCE):
             batch = np.ascontiguousarray(windows[done : done + _WINDOWS_AT_ONCE].T, np.intp)
-            scores = self._network.scores(batch)[_MARGIN:-_MARGIN]
+            scores = self._network.scores(batch, margin=_MARGIN)
             doubt = (scores[:, 0] - scores[:, 1:].max(axis=1) <= clear_lead).T.ravel()
             padded = np.pad(doubt, reach, constant_values=True)
             for shift in range(2 * reach + 1):
