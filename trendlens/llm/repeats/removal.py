@@ -20,7 +20,7 @@ from trendlens.llm.documents import distinct_texts, text_digest, text_or_empty
 from trendlens.llm.repeats.anchors import HASHED_BYTES, Anchors
 from trendlens.llm.repeats.bwt import NO_WINDOW, repeated_windows
 from trendlens.llm.scratch import Scratch, keep, scratch_space
-from trendlens.llm.shared_keys import bucket_count, find_shared
+from trendlens.llm.shared_keys import bucket_count, by_bucket, find_shared
 from trendlens.llm.tables import read_table
 from trendlens.operators.joins import join_null_safe
 
@@ -28,7 +28,7 @@ MAX_WINDOW = 4096
 # Texts are cut into overlapping pieces of this many windows, so their length doesn't matter.
 _PIECE_WINDOWS = 8192
 _SLICE_BYTES = 4 << 20
-_VERDICTS = "digest binary, doc_id long, start long, end long, undecided binary"
+_FINDINGS = "digest binary, doc_id long, start long, end long, undecided binary"
 _CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -84,11 +84,11 @@ def _repeated_spans(
     """The spans that each pass finds, by the digest of their text."""
     anchors = Anchors(window, max(window // 2 // HASHED_BYTES, 1) * HASHED_BYTES)
     while True:
-        passages = _bucketed_passages(pieces, anchors, bucket_bytes, scratch).groupBy("bucket")
-        verdicts = passages.applyInArrow(lambda rows: _judge(rows, window), _VERDICTS)
-        verdicts = scratch.store(verdicts)
-        yield verdicts.where("undecided IS NULL").select("digest", "start", "end")
-        undecided = verdicts.where("undecided IS NOT NULL").withColumnRenamed("undecided", "text")
+        passages = by_bucket(_bucketed_passages(pieces, anchors, bucket_bytes, scratch))
+        found = passages.applyInArrow(lambda rows: _judge(rows, window), _FINDINGS)
+        found = scratch.store(found)
+        yield found.where("undecided IS NULL").select("digest", "start", "end")
+        undecided = found.where("undecided IS NOT NULL").withColumnRenamed("undecided", "text")
         if undecided.isEmpty():
             return
         # Whole windows as anchors shed the unique text around a common passage, and growing
@@ -104,12 +104,12 @@ def _bucketed_passages(
     _, places = find_shared(pieces, anchors, scratch)
     places = places.withColumnRenamed("start", "offset")
     buckets = bucket_count(places, "bytes", bucket_bytes)
-    lanes = places.groupBy("owner").agg(F.expr(f"ceil(sum(bytes) / {bucket_bytes}) AS lanes"))
+    lanes = places.groupBy("owner").agg(F.expr(f"ceil(2 * sum(bytes) / {bucket_bytes}) AS lanes"))
     return (
         join_null_safe(places, lanes, ["owner"])
         .join(pieces, "node")
         .selectExpr(
-            f"pmod(xxhash64(owner, pmod(hash(doc_id), lanes)), {buckets}) AS bucket",
+            f"int(pmod(hash(owner) + pmod(hash(doc_id), lanes), {buckets})) AS bucket",
             "lanes > 1 AS split",
             "digest",
             "doc_id",

@@ -133,13 +133,13 @@ class _Network(NamedTuple):
             return forward
 
         for hop in range(2, self.hops + 1):
-            parcels = _by_bucket(parcels).applyInArrow(relay(hop), _PARCELS)
-        return _by_bucket(parcels)
+            parcels = by_bucket(parcels).applyInArrow(relay(hop), _PARCELS)
+        return by_bucket(parcels)
 
 
-def _by_bucket(parcels: DataFrame) -> GroupedData:
+def by_bucket(rows: DataFrame) -> GroupedData:
     """Buckets are few and alike in size, so dealing them in turn is more even than hashing."""
-    return parcels.repartitionById(_task_count(parcels), "bucket").groupBy("bucket")
+    return rows.repartitionById(_task_count(rows), "bucket").groupBy("bucket")
 
 
 def _task_count(rows: DataFrame) -> int:
