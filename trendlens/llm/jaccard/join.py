@@ -21,7 +21,7 @@ from trendlens.llm.tables import read_table
 from trendlens.operators.graph import connected_components
 from trendlens.operators.joins import join_null_safe
 
-# The shingles on one side of a tile. A small set counts as `_LEAST_WEIGHT`, to limit their number.
+# The most shingles on one side of a tile. A small set counts as `_LEAST_WEIGHT` of them.
 LANE_SHINGLES = 200_000
 _LEAST_WEIGHT = 500
 
@@ -136,15 +136,22 @@ def _spanning_links(index: _Index, rule: Similarity, scratch: Scratch) -> DataFr
 def _compare(roles: DataFrame, sets: DataFrame, rule: Similarity, spanning: bool) -> DataFrame:
     """Links between each hub's probes and its other nodes. Both sides are cut into lanes."""
     weight = f"greatest(size, {_LEAST_WEIGHT})"
+    # The lighter the side that is copied to each lane, the narrower the lanes can afford to be.
+    width = f"least(greatest({{}}, {LANE_SHINGLES // 10}), {LANE_SHINGLES})"
     lanes = (
         roles.join(sets.select("node", "size"), "node")
         .groupBy("hub")
         .agg(
-            F.expr(f"ceil(sum(IF(is_probe, {weight}, 0)) / {LANE_SHINGLES}) AS probe_lanes"),
-            F.expr(f"ceil(sum(IF(is_probe, 0, {weight})) / {LANE_SHINGLES}) AS other_lanes"),
+            F.expr(f"sum(IF(is_probe, {weight}, 0)) AS probes"),
+            F.expr(f"sum(IF(is_probe, 0, {weight})) AS others"),
             F.expr("min(node) < max(node) AS several"),
         )
-        .where("probe_lanes > 0 AND other_lanes > 0 AND several")
+        .where("probes > 0 AND others > 0 AND several")
+        .selectExpr(
+            "hub",
+            f"ceil(probes / {width.format('others')}) AS probe_lanes",
+            f"ceil(others / {width.format('probes')}) AS other_lanes",
+        )
     )
     placed = join_null_safe(roles, lanes, ["hub"]).selectExpr(
         "hub",
