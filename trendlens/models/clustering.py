@@ -1,14 +1,35 @@
-"""Spherical k-means on bags of words, for a vocabulary of any size."""
+"""Spherical k-means on bags of words, for a vocabulary of any size.
 
+The centres are a stored table without their zeros. Tasks read it from the shared folder and a
+shuffle adds up the next one, so the driver gets only one number per cluster and iteration.
+"""
+
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.shipping import ship_library
+from trendlens.sources.raw_files import ARROW_SCHEME
 from trendlens.storage.workspace import store
 
-# The centres are broadcast, so they have at most this many numbers each.
+# Every task holds all centres, so they have at most this many numbers each.
 _MAX_DIMENSIONS = 1 << 18
+# Seeding holds about four dense vectors per cluster on the driver, so it hashes more coarsely.
+_MAX_SEED_DIMENSIONS = 1 << 15
+_MAX_ITERATIONS = 10
+# The cosine distance by which a centre may move and still count as settled.
+_TOLERANCE = 1e-4
+# The slot in which a cluster adds up its members' similarities to its previous centre.
+_AGREEMENT = -1
 
 
 def cluster_bags(bags: DataFrame, clusters: int, vocabulary_size: int) -> DataFrame:
@@ -18,20 +39,127 @@ def cluster_bags(bags: DataFrame, clusters: int, vocabulary_size: int) -> DataFr
     """
     others = [column for column in bags.columns if column != "words"]
     dimensions = min(max(2 * vocabulary_size, 1 << 10), _MAX_DIMENSIONS)
-    counting = HashingTF(numFeatures=dimensions, inputCol="words", outputCol="counts")
-    counted = store(counting.transform(bags).drop("words"), "word-counts")
-    if clusters < 2 or _all_alike(counted):
+    fine = coarse = HashingTF(numFeatures=dimensions, inputCol="words", outputCol="counts")
+    hashed = fine.transform(bags)
+    if dimensions > _MAX_SEED_DIMENSIONS:
+        coarse = HashingTF(numFeatures=_MAX_SEED_DIMENSIONS, inputCol="words", outputCol="coarse")
+        hashed = coarse.transform(hashed)
+    counted = store(hashed.drop("words"), "word-counts")
+    if clusters < 2 or _all_alike(counted, coarse.getOutputCol()):
         return counted.selectExpr(*others, "0L AS cluster")
-    # An empty bag keeps a word that all others have from weighing nothing.
-    nothing = counting.transform(bags.sparkSession.sql("SELECT array_remove(array(''), '') words"))
-    with_nothing = counted.select("counts").union(nothing.select("counts"))
-    vectors = IDF(inputCol="counts", outputCol="features").fit(with_nothing).transform(counted)
-    model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=0).fit(vectors)
-    return model.transform(vectors).selectExpr(*others, "bigint(prediction) AS cluster")
+
+    rough = _weigh(counted, coarse)
+    seeded = KMeans(k=clusters, distanceMeasure="cosine", maxIter=0, seed=0).fit(rough)
+    weighed = seeded.transform(rough)
+    if coarse is not fine:
+        weighed = _weigh(weighed.drop("features"), fine)
+    directions = Normalizer(inputCol="features", outputCol="direction").transform(weighed)
+    sparse = F.unwrap_udt("direction")
+    entries = [sparse["indices"].alias("slots"), sparse["values"].alias("weights")]
+    vectors = store(directions.select(*others, "prediction", *entries), "word-vectors")
+
+    ship_library(bags.sparkSession)
+    shape = (clusters, dimensions)
+    assign = partial(_assign, files=_fit_centres(vectors, shape).inputFiles(), shape=shape)
+    schema = vectors.selectExpr(*others, "0L AS cluster").schema
+    return vectors.drop("prediction").mapInArrow(assign, schema)
 
 
-def _all_alike(counted: DataFrame) -> bool:
+def _all_alike(counted: DataFrame, counts: str) -> bool:
     """Whether all vectors point the same way, on which k-means fails."""
-    directions = Normalizer(inputCol="counts", outputCol="direction").transform(counted)
+    directions = Normalizer(inputCol=counts, outputCol="direction").transform(counted)
     differ = F.min(F.xxhash64("direction")) < F.max(F.xxhash64("direction"))
     return not directions.agg(differ).first()[0]
+
+
+def _weigh(counted: DataFrame, counting: HashingTF) -> DataFrame:
+    """Add `features`, the TF-IDF vector of the counts that `counting` made."""
+    counts = counting.getOutputCol()
+    # An empty bag keeps a word that all others have from weighing nothing.
+    empty = counted.sparkSession.sql("SELECT array_remove(array(''), '') words")
+    with_nothing = counted.select(counts).union(counting.transform(empty).select(counts))
+    return IDF(inputCol=counts, outputCol="features").fit(with_nothing).transform(counted)
+
+
+def _fit_centres(vectors: DataFrame, shape: tuple[int, int]) -> DataFrame:
+    """The `weight` of each `cluster` in each `slot`, iterated from the seeds' `prediction`."""
+    centres, known = None, set()
+    members = vectors.select("prediction", "slots", "weights")
+    length = f"sqrt(sum(IF(slot = {_AGREEMENT}, 0, weight * weight)))"
+    move = F.expr(f"1 - sum(IF(slot = {_AGREEMENT}, weight, 0)) / {length}")
+    for _ in range(_MAX_ITERATIONS):
+        add_up = partial(_add_up, files=centres.inputFiles() if known else [], shape=shape)
+        parts = members.mapInArrow(add_up, "cluster bigint, slot bigint, weight double")
+        sums = parts.groupBy("cluster", "slot").agg(F.expr("sum(weight) AS weight"))
+        sums = store(sums, "centres")
+        moves = dict(sums.groupBy("cluster").agg(move).collect())
+        # A cluster that has lost all its members keeps its centre.
+        if deserted := known - moves.keys():
+            sums = store(sums.union(centres.where(F.col("cluster").isin(deserted))), "centres")
+        centres, known, members = sums, known | moves.keys(), members.drop("prediction")
+        if max(moves.values()) <= _TOLERANCE:
+            break
+    return centres
+
+
+def _add_up(
+    batches: Iterable[pa.RecordBatch], files: list[str], shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """A task's sum of the vectors of each cluster. Without centres, the `prediction` holds."""
+    centres = _read_centres(files, shape)
+    sums, agreement = np.zeros(shape), np.zeros(shape[0])
+    for batch in batches:
+        if files:
+            nearest, similarity = _nearest(batch, centres)
+            np.add.at(agreement, nearest, similarity)
+        else:
+            nearest = batch["prediction"].to_numpy()
+        sizes, slots, weights = _entries(batch)
+        np.add.at(sums, (np.repeat(nearest, sizes), slots), weights)
+    for cluster in np.flatnonzero(sums.any(axis=1)):
+        slots = np.flatnonzero(sums[cluster])
+        yield pa.record_batch(
+            {
+                "cluster": np.full(len(slots) + 1, cluster),
+                "slot": np.append(slots, _AGREEMENT),
+                "weight": np.append(sums[cluster, slots], agreement[cluster]),
+            }
+        )
+
+
+def _assign(
+    batches: Iterable[pa.RecordBatch], files: list[str], shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    centres = _read_centres(files, shape)
+    for batch in batches:
+        nearest, _ = _nearest(batch, centres)
+        yield batch.append_column("cluster", pa.array(nearest)).drop_columns(["slots", "weights"])
+
+
+def _nearest(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's most similar centre, the first of equal ones, and their cosine."""
+    sizes, slots, weights = _entries(batch)
+    starts = np.cumsum(sizes) - sizes
+    cosines = np.array([np.add.reduceat(centre[slots] * weights, starts) for centre in centres])
+    return cosines.argmax(axis=0), cosines.max(axis=0)
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many entries each vector has, and the slots and weights of all of them in a row."""
+    slots, weights = (batch[column].flatten().to_numpy() for column in ("slots", "weights"))
+    return batch["slots"].value_lengths().to_numpy(), slots.astype(np.intp), weights
+
+
+def _read_centres(files: list[str], shape: tuple[int, int]) -> np.ndarray:
+    """The stored centres as rows of length 1; zeros for a cluster that never had a member."""
+    centres = np.zeros(shape)
+    for uri in files:
+        filesystem, path = FileSystem.from_uri(re.sub(*ARROW_SCHEME, uri))
+        with filesystem.open_input_file(path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
+                clusters, slots, weights = (column.to_numpy() for column in batch.columns)
+                real = slots != _AGREEMENT
+                centres[clusters[real], slots[real]] = weights[real]
+    for centre in centres:
+        centre /= np.linalg.norm(centre) or 1
+    return centres
