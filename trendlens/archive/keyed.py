@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.calendar import week_start
 from trendlens.functions.ordering import asc, desc, sortable
 from trendlens.operators.ranking import first_per_group
+from trendlens.operators.repeated_keys import split_repeated
 from trendlens.plans import steps
 from trendlens.sources.snapshots import COUNTERS, SNAPSHOT_COLUMNS, TYPED_SCHEMA
 from trendlens.sources.tables import read_feed, read_snapshots
@@ -58,7 +59,8 @@ class KeyedArchive:
 
     def load(self, snapshots: DataFrame) -> None:
         """Start the table afresh, with the highest reading of each video and day."""
-        rows = first_per_group(steps.dated(snapshots), _KEY, _BEST_READING).selectExpr(
+        single, repeated = split_repeated(steps.dated(snapshots), _KEY)
+        rows = single.unionByName(first_per_group(repeated, _KEY, _BEST_READING)).selectExpr(
             *SNAPSHOT_COLUMNS,
             "timestamp(NULL) AS received_at",
             "bigint(NULL) AS delivery_id",
@@ -70,16 +72,17 @@ class KeyedArchive:
         """Replace or insert whole rows, in one commit that rewrites only the weeks they touch."""
         incoming = _with_week(steps.dated(deliveries)).withColumn("archived", F.lit(False))
         rows = self.table.read(only=self.table.partitions_of(incoming)).unionByName(incoming)
+        single, repeated = split_repeated(rows.drop("week"), _KEY)
         carried = [*_VALUES, "received_at", "delivery_id"]
         merged = (
-            rows.groupBy(*_KEY)
+            repeated.groupBy(*_KEY)
             .agg(
                 F.min(sortable(rows, _LAST_DELIVERY, carried)).alias("last"),
                 F.expr("any(archived) AS archived"),
             )
             .selectExpr(*_KEY, *(f"last.{column}" for column in carried), "archived")
         )
-        self.table.add(_with_week(merged))
+        self.table.add(_with_week(single.select(*merged.columns).union(merged)))
 
     def read(self) -> DataFrame:
         """The snapshots, each with the `outcome` of the merges and the delivery it came from."""

@@ -137,10 +137,14 @@ class DatePartitionedTable(VersionedTable):
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.sort_by:
+            # Sorted first, similar rows cross the shuffle side by side and compress far better.
+            # The filter keeps every row; without it, Spark drops a sort that a shuffle follows.
+            rows = rows.sortWithinPartitions(*self.sort_by).where("spark_partition_id() >= 0")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", self.partition_by)
         ordered = balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
-        writer = ordered.write.partitionBy(self.partition_by)
+        writer = ordered.write.partitionBy(self.partition_by).option("compression", "zstd")
         writer.options(**WRITE_SUCCESS_MARKER).parquet(folder)
 
 
