@@ -9,6 +9,7 @@ import pytest
 from tests.support import rows_of
 from tests.tables import snapshot, write_tables
 from trendlens.archive.keyed import run_upsert_feed
+from trendlens.models.recommendations import suggest_tags
 from trendlens.operators import repeated_keys
 
 VIDEOS, DAYS, LETTERS = 600, 14, 1000
@@ -54,3 +55,18 @@ def test_storing_the_archive_shuffles_a_fraction_of_its_text(spark, wordy_dir):
     stored, shuffled = with_shuffled_bytes(spark, run_upsert_feed, wordy_dir)
     assert rows_of(stored, "count(*)", "sum(length(description))") == [(VIDEOS * DAYS, TEXT_BYTES)]
     assert shuffled < 0.3 * TEXT_BYTES
+
+
+def test_suggesting_among_many_tags_collects_no_large_result(spark):
+    usage = spark.range(100_000).selectExpr(
+        "string(id % 200) AS channel_title",
+        "IF(id < 2000, concat(id % 20, '-', id div 200), string(id)) AS tag",
+        "1L AS count",
+    )
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set("spark.driver.maxResultSize", "16m")
+    try:
+        suggested = rows_of(suggest_tags(usage.coalesce(1), 5, 5), "channel_title", "position")
+    finally:
+        settings.remove("spark.driver.maxResultSize")
+    assert suggested == sorted((str(n), place) for n in range(200) for place in range(1, 6))
