@@ -1,5 +1,7 @@
 """How many bytes the jobs move and store, on made-up videos whose text repeats from day to day."""
 
+import gzip
+import json
 import random
 import string
 from pathlib import Path
@@ -11,6 +13,7 @@ from tests.tables import snapshot, write_tables
 from trendlens.archive.keyed import run_upsert_feed
 from trendlens.models.recommendations import suggest_tags
 from trendlens.operators import repeated_keys
+from trendlens.plans.step_tables import run_typed_json_export
 
 VIDEOS, DAYS, LETTERS = 600, 14, 1000
 TEXT_BYTES = VIDEOS * DAYS * LETTERS
@@ -70,3 +73,12 @@ def test_suggesting_among_many_tags_collects_no_large_result(spark):
     finally:
         settings.remove("spark.driver.maxResultSize")
     assert suggested == sorted((str(n), place) for n in range(200) for place in range(1, 6))
+
+
+def test_the_json_export_takes_a_fraction_of_its_text(spark, wordy_dir, tmp_path):
+    stored = run_typed_json_export(spark, wordy_dir, f"{tmp_path}/out")
+    assert rows_of(stored, "count(*)", "sum(length(description))") == [(VIDEOS * DAYS, TEXT_BYTES)]
+    files = [path.read_bytes() for path in tmp_path.glob("out/part-*")]
+    assert sum(map(len, files)) < 0.2 * TEXT_BYTES
+    lines = [json.loads(line) for file in files for line in gzip.decompress(file).splitlines()]
+    assert [list(line) for line in lines] == [stored.columns] * (VIDEOS * DAYS)

@@ -35,7 +35,7 @@ def publish_market_weeks(
         snapshots.withColumn("market", F.substring_index("file_name", "_videos_", 1)),
         read_market_categories(spark, category_folder),
     )
-    return export_json_lines(weeks, output_dir, partition_by=["market"])
+    return export_json_lines(weeks, output_dir, partition_by=["market"], gzip=False)
 
 
 def market_category_usage(records: DataFrame, categories: DataFrame) -> DataFrame:

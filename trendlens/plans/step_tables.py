@@ -56,7 +56,9 @@ def run_typed_json_export(
 ) -> DataFrame:
     """Write all snapshots as JSON Lines, typed as the reports see them, and read them back."""
     path = output_dir or new_location(spark, "typed-json")
-    return export_json_lines(read_snapshots(spark, data_dir), path)
+    # Next to each other, the days of a video compress to little more than their counters.
+    snapshots = read_snapshots(spark, data_dir).sortWithinPartitions("video_id", "trending_date")
+    return export_json_lines(snapshots, path)
 
 
 # Where snapshots belong

@@ -7,9 +7,16 @@ from pyspark.sql.types import StructType
 
 from trendlens.storage.filesystem import WRITE_SUCCESS_MARKER
 
+# A gzip file is read by a single task, so a large one is written as several.
+_LINES_PER_GZIP_FILE = 250_000
+
 
 def write_json_lines(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), omit_nulls: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    omit_nulls: bool = False,
+    gzip: bool = False,
 ) -> None:
     """Write one line per row into a new folder; fail if the folder exists.
 
@@ -18,6 +25,8 @@ def write_json_lines(
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if gzip:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=_LINES_PER_GZIP_FILE)
     writer.options(timeZone="UTC", ignoreNullFields=omit_nulls, **WRITE_SUCCESS_MARKER).json(path)
 
 
@@ -26,7 +35,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).options(timeZone="UTC", mode="FAILFAST").json(path)
 
 
-def export_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def export_json_lines(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), gzip: bool = True
+) -> DataFrame:
     """Write the rows into a new folder and return them as read back from it."""
-    write_json_lines(rows, path, partition_by)
+    write_json_lines(rows, path, partition_by, gzip=gzip)
     return read_json_lines(rows.sparkSession, path, rows.schema).selectExpr(*rows.columns)
