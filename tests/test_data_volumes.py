@@ -11,6 +11,7 @@ import pytest
 from tests.support import rows_of
 from tests.tables import snapshot, write_tables
 from trendlens.archive.keyed import run_upsert_feed
+from trendlens.archive.loading import run_load_typed_snapshots
 from trendlens.models.recommendations import suggest_tags
 from trendlens.operators import repeated_keys
 from trendlens.plans.step_tables import run_typed_json_export
@@ -82,3 +83,11 @@ def test_the_json_export_takes_a_fraction_of_its_text(spark, wordy_dir, tmp_path
     assert sum(map(len, files)) < 0.2 * TEXT_BYTES
     lines = [json.loads(line) for file in files for line in gzip.decompress(file).splitlines()]
     assert [list(line) for line in lines] == [stored.columns] * (VIDEOS * DAYS)
+
+
+def test_loading_by_day_moves_and_stores_less_than_its_text(spark, wordy_dir, tmp_path):
+    stored, shuffled = with_shuffled_bytes(spark, run_load_typed_snapshots, wordy_dir, tmp_path)
+    assert rows_of(stored, "count(*)", "sum(length(description))") == [(VIDEOS * DAYS, TEXT_BYTES)]
+    files = [path.stat().st_size for path in tmp_path.glob("accepted/*/*/part-*")]
+    assert len(files) == DAYS
+    assert shuffled < 0.3 * TEXT_BYTES and sum(files) < 0.7 * TEXT_BYTES

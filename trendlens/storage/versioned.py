@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.calendar import week_start
 from trendlens.operators.joins import join_null_safe
 from trendlens.storage.filesystem import WRITE_SUCCESS_MARKER, Folder
 
@@ -142,7 +143,9 @@ class DatePartitionedTable(VersionedTable):
             # The filter keeps every row; without it, Spark drops a sort that a shuffle follows.
             rows = rows.sortWithinPartitions(*self.sort_by).where("spark_partition_id() >= 0")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
+        # It goes by week, so that similar rows of neighbouring days are compressed together.
+        weekly = rows.withColumn("_week", week_start(self.partition_by))
+        balanced = weekly.hint("rebalance", "_week").drop("_week")
         ordered = balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
         writer = ordered.write.partitionBy(self.partition_by).option("compression", "zstd")
         writer.options(**WRITE_SUCCESS_MARKER).parquet(folder)
