@@ -3,6 +3,9 @@
 Channels are clustered into peer groups by all of their tags, and each is offered what the rest of
 its group uses most. Channels are never compared one by one, nor scored against every tag, so the
 work is proportional to the number of channel-tag pairs.
+
+Every join asks for a merge, because both sides grow with the archive. Spark judges a stored table
+by its compressed files, and would otherwise collect and broadcast millions of rows.
 """
 
 import math
@@ -39,7 +42,7 @@ def recommend_channel_tags(
         steps.explode_tags(texts.distinct()).groupBy(*_PAIR, "held_out").count(), "tag-usage"
     )
     suggested = suggest_tags(usage.where("NOT held_out"), limit, min_channels)
-    return suggested.join(usage.where("held_out"), _PAIR, "left").selectExpr(
+    return suggested.join(usage.where("held_out").hint("merge"), _PAIR, "left").selectExpr(
         "channel_title", "position", "tag", "held_out IS NOT NULL AS adopted"
     )
 
@@ -52,17 +55,19 @@ def suggest_tags(
     The number of peer groups grows with the root of the number of channels, up to `max_groups`.
     """
     popularity = store(usage.groupBy("tag").agg(F.expr("count(*) AS channels")), "tag-popularity")
-    all_channels = usage.select("channel_title").distinct().count()
+    sizes = store(usage.groupBy("channel_title").agg(F.expr("count(*) AS tags")), "channel-sizes")
+    all_channels = sizes.count()
     groups = min(math.isqrt(all_channels), all_channels // _MIN_MEAN_GROUP_SIZE, max_groups) or 1
     # A tag counts once more for every doubling of its uses.
     repeated = F.collect_list(F.expr("array_repeat(tag, 1 + int(log2(count)))"))
     bags = usage.groupBy("channel_title").agg(F.flatten(repeated).alias("words"))
-    peers = store(cluster_bags(bags, groups, popularity.count()), "peer-groups")
-    members = peers.selectExpr("channel_title", f"explode(array(cluster, {_EVERYONE})) AS cluster")
+    clustered = cluster_bags(bags, groups, popularity.count())
+    peers = store(clustered.join(sizes.hint("merge"), "channel_title"), "peer-groups")
+    members = peers.withColumn("cluster", F.expr(f"explode(array(cluster, {_EVERYONE}))"))
 
     candidates = popularity.where(f"channels >= {min_channels}")
-    used = usage.join(members, "channel_title")
-    tastes = used.groupBy("cluster", "tag").count().join(candidates, "tag")
+    used = usage.join(members.hint("merge"), "channel_title")
+    tastes = used.groupBy("cluster", "tag").count().join(candidates.hint("merge"), "tag")
     # Adding the taste of an average group keeps a small one from overrating its quirks.
     tastes = tastes.selectExpr("cluster", "tag", f"count + channels / {groups} AS support")
     ranking = store(rank_all(tastes, ["cluster"], desc("support") + asc("tag")), "group-tags")
@@ -77,14 +82,18 @@ def _first_untaken(
 ) -> DataFrame:
     """At least the first `limit` tags that a channel hasn't used, in each of its groups' rankings.
 
-    They lie at the top of the ranking or closely behind a used one.
+    They lie at the top of the ranking or closely behind a used one, and no further down than
+    `limit` plus the number of `tags` that the channel has used.
     """
     place = ["channel_title", "cluster", "position"]
-    taken = used.join(ranking, ["cluster", "tag"]).select(*place)
-    taken = store(taken.union(members.selectExpr("*", "0L")), "taken-places")
+    ranking = ranking.hint("merge")
+    in_reach = f"position <= tags + {limit}"
+    taken = used.join(ranking, ["cluster", "tag"]).select(*members.columns, "position")
+    taken = store(taken.where(in_reach).union(members.selectExpr("*", "0L")), "taken-places")
     following = F.expr(f"explode(sequence(position + 1, position + {limit}))")
-    behind = taken.withColumn("position", following)
-    return behind.subtract(taken).join(ranking, ["cluster", "position"]).select(*place, "tag")
+    behind = taken.withColumn("position", following).where(in_reach).select(*place)
+    free = behind.distinct().join(taken.hint("merge"), place, "anti")
+    return free.join(ranking, ["cluster", "position"]).select(*place, "tag")
 
 
 def run_recommend_channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:
